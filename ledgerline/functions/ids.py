@@ -70,6 +70,7 @@ def assign_dense_ids(
     id_col: str = "new_id",
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Number the rows ``last_id + 1, ...`` by ``order_cols`` (first column buckets).
 
@@ -77,7 +78,7 @@ def assign_dense_ids(
     ordering columns must identify a row uniquely for the ids to be
     deterministic.
     """
-    bucketed = with_bucket(df, order_cols[0], rows_per_bucket, max_buckets)
+    bucketed = with_bucket(df, order_cols[0], rows_per_bucket, max_buckets, n_rows)
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     ahead = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -91,3 +92,17 @@ def assign_dense_ids(
         .withColumn(id_col, (base + F.col("_offset") + F.row_number().over(within)).cast("bigint"))
         .drop("_bucket", "_offset")
     )
+
+
+def advance_counter(counters: DataFrame, table_name: str, new_last_id: int) -> DataFrame:
+    """The counters with ``table_name`` raised to ``new_last_id`` (added if absent).
+
+    A counter never goes back, so the stored value wins when it is larger.
+    """
+    others = counters.filter(F.col("table_name") != table_name)
+    current = counters.filter(F.col("table_name") == table_name).agg(F.max("last_id").alias("_old"))
+    raised = current.select(
+        F.lit(table_name).alias("table_name"),
+        F.greatest(F.coalesce("_old", F.lit(0)), F.lit(int(new_last_id))).cast("bigint").alias("last_id"),
+    )
+    return others.unionByName(raised)

@@ -40,3 +40,22 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_dir(spark)}/ledgerline/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(spark: SparkSession, job: str, outputs: dict, schemas: dict | None = None) -> dict:
+    """Write each DataFrame of ``outputs`` as Parquet, in order, under a new run folder.
+
+    Returns the written tables read back, so a caller's later actions read the
+    stored result instead of recomputing its lineage. Put the counters last:
+    a reader who finds them knows the tables before them are complete.
+    """
+    base = run_dir(spark, job)
+    out = {}
+    for name, df in outputs.items():
+        path = f"{base}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        reader = spark.read
+        if schemas and name in schemas:
+            reader = reader.schema(schemas[name])
+        out[name] = reader.parquet(path)
+    return out
