@@ -37,32 +37,54 @@ def _bucket_edges(df: DataFrame, order_col: str, n_buckets: int) -> list[float]:
     return edges
 
 
-def with_bucket(
+def bucket_edges(
     df: DataFrame,
     order_col: str,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
     n_rows: int | None = None,
-) -> DataFrame:
-    """Add ``_bucket``: buckets of consecutive ``order_col`` values of even size.
+) -> list[float]:
+    """Edges that cut ``order_col`` into buckets of about ``rows_per_bucket`` rows.
 
-    The bucket index never decreases as ``order_col`` grows (the comparison is
-    done on the value as a double, which preserves order), so sorting by
-    (bucket, order_col) is sorting by order_col.
+    Empty when one bucket is enough. The edges are approximate quantiles, so
+    buckets stay even however the values cluster.
     """
     n = df.count() if n_rows is None else n_rows
     n_buckets = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
     if n_buckets == 1:
-        return df.withColumn("_bucket", F.lit(0.0))
-    edges = _bucket_edges(df, order_col, n_buckets)
-    splits = [-math.inf, *edges, math.inf]
+        return []
+    return _bucket_edges(df, order_col, n_buckets)
+
+
+def bucketize(df: DataFrame, order_col: str, edges: list[float], out_col: str = "_bucket") -> DataFrame:
+    """Add ``out_col``, the index of the bucket of ``order_col`` between ``edges``.
+
+    The index never decreases as ``order_col`` grows (the comparison is done
+    on the value as a double, which preserves order), so sorting by
+    (bucket, order_col) is sorting by order_col.
+    """
+    if not edges:
+        return df.withColumn(out_col, F.lit(0.0))
     keyed = df.withColumn("_order_d", F.col(order_col).cast("double"))
     out = Bucketizer(
-        splits=splits, inputCol="_order_d", outputCol="_bucket", handleInvalid="keep"
+        splits=[-math.inf, *edges, math.inf], inputCol="_order_d", outputCol=out_col,
+        handleInvalid="keep",
     ).transform(keyed)
     return out.drop("_order_d")
 
 
+def with_bucket(
+    df: DataFrame,
+    order_col: str,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_buckets: int = MAX_BUCKETS,
+    n_rows: int | None = None,
+) -> DataFrame:
+    """Add ``_bucket``: buckets of consecutive ``order_col`` values of even size."""
+    edges = bucket_edges(df, order_col, rows_per_bucket, max_buckets, n_rows)
+    return bucketize(df, order_col, edges)
+
+
 def assign_dense_ids(
     df: DataFrame,
     order_cols: list[str],

@@ -189,3 +189,39 @@ def stock_decrement(spark: SparkSession, folder: str) -> DataFrame:
         {"products": S.PRODUCTS},
     )
     return written["products"].select("id", "stock")
+
+
+def orders_check_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Order requests admitted in arrival order while remaining stock covers them."""
+    from ledgerline.operators.stock import check_stock
+
+    shop = read_shop(spark, folder)
+    return check_stock(read_table(spark, folder, "order_requests"), shop.users, shop.products)
+
+
+def orders_place_checked(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrected placement: admitted requests only, weighted totals, stock lowered."""
+    from ledgerline.operators.stock import place_checked
+
+    shop = read_shop(spark, folder)
+    placed = place_checked(
+        read_table(spark, folder, "order_requests"), shop.users, shop.products, shop.counters
+    )
+    counters = I.advance_counter(
+        I.advance_counter(shop.counters, "orders", placed.orders_last_id),
+        "order_items",
+        placed.items_last_id,
+    )
+    written = publish(
+        spark,
+        "orders_place_checked",
+        {
+            "outcomes": placed.outcomes,
+            "orders": shop.orders.unionByName(placed.new_orders),
+            "order_items": shop.items.unionByName(placed.new_items),
+            "products": O.decrement_stock(shop.products, placed.new_items),
+            "counters": counters,
+        },
+        {"orders": S.ORDERS, "order_items": S.ORDER_ITEMS, "products": S.PRODUCTS},
+    )
+    return written["outcomes"]

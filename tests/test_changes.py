@@ -187,3 +187,56 @@ def test_registration_outcomes_daily(spark, small):
         want[key] = want.get(key, 0) + 1
     got = {(r.day, r.outcome): r.n for r in P.registration_outcomes_daily(spark, small).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_check_stock_equals_serial(spark, data_root, scale):
+    from ledgerline.operators.stock import check_stock
+
+    folder = f"{data_root}/{scale}"
+    shop = read_shop(spark, folder)
+    reqs = read_table(spark, folder, "order_requests")
+    users = {r.id for r in shop.users.select("id").collect()}
+    stock = {r.id: r.stock for r in shop.products.select("id", "stock").collect()}
+    want, _ = M.check_stock(users, stock, M.records(reqs.toPandas()))
+    got = {r.seq: r.outcome for r in check_stock(reqs, shop.users, shop.products).collect()}
+    assert got == want
+
+
+def test_check_stock_small_case(spark):
+    from ledgerline.operators.stock import check_stock
+
+    users = spark.createDataFrame([(1,)], "id bigint")
+    products = spark.createDataFrame([(5, 10, 1.0), (6, None, 2.0)], "id bigint, stock bigint, price double")
+    reqs = spark.createDataFrame(
+        [(1, 1, [(5, 8)]), (2, 1, [(5, 5)]), (3, 1, [(5, 2)]), (4, 1, [(6, 1)]), (5, 1, [(5, 0)])],
+        "seq bigint, user_id bigint, items array<struct<product_id:bigint,quantity:bigint>>",
+    ).withColumn("received_at", F.current_timestamp())
+    got = {r.seq: r.outcome for r in check_stock(reqs, users, products).collect()}
+    assert got == {1: "ok", 2: "insufficient_stock", 3: "ok", 4: "insufficient_stock", 5: "invalid_quantity"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_place_checked(spark, data_root, scale):
+    from ledgerline.operators.audits import order_totals
+    from ledgerline.operators.stock import place_checked
+
+    folder = f"{data_root}/{scale}"
+    shop = read_shop(spark, folder)
+    reqs = read_table(spark, folder, "order_requests")
+    users = {r.id for r in shop.users.select("id").collect()}
+    stock = {r.id: r.stock for r in shop.products.select("id", "stock").collect()}
+    want, remaining = M.check_stock(users, stock, M.records(reqs.toPandas()))
+    placed = place_checked(reqs, shop.users, shop.products, shop.counters)
+    got = {r.seq: r for r in placed.outcomes.collect()}
+    assert {k: v.outcome for k, v in got.items()} == want
+    ok = sorted(k for k, v in want.items() if v == "ok")
+    base = _last(shop, "orders")
+    assert [got[k].order_id for k in ok] == list(range(base + 1, base + 1 + len(ok)))
+    assert all(got[k].total is None for k, v in want.items() if v != "ok")
+    assert order_totals(placed.new_orders, placed.new_items).count() == 0
+    after = {r.id: r.stock for r in O.decrement_stock(shop.products, placed.new_items).collect()}
+    for pid, s in stock.items():
+        if s is not None:
+            assert after[pid] >= min(0, s)
+            assert after[pid] == remaining[pid]
