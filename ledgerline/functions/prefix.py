@@ -25,13 +25,26 @@ def exclusive_prefix_sums(
     order_col: str,
     values: dict[str, str],
     bucket_col: str = "_bucket",
+    single_bucket: bool = False,
 ) -> DataFrame:
     """Add, for each ``out: value`` pair, the sum of ``value`` over the key's earlier rows.
 
     Rows are ordered by ``order_col`` within a key (ties are not allowed);
     ``bucket_col`` must be a bucket index that never decreases with
-    ``order_col``.
+    ``order_col``. With ``single_bucket`` (all rows in one bucket, as on small
+    inputs) the bucket offsets are all zero and are not computed.
     """
+    earlier_rows = Window.partitionBy(key, bucket_col).orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    if single_bucket:
+        return df.select(
+            *df.columns,
+            *[
+                F.coalesce(F.sum(v).over(earlier_rows), F.lit(0)).alias(out)
+                for out, v in values.items()
+            ],
+        )
     totals = df.groupBy(key, bucket_col).agg(
         *[F.sum(v).alias(f"_bt_{out}") for out, v in values.items()]
     )
@@ -46,9 +59,6 @@ def exclusive_prefix_sums(
             for out in values
         ],
     )
-    earlier_rows = Window.partitionBy(key, bucket_col).orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
     within = df.select(
         "*",
         *[

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import ids as I
 from ledgerline.functions.prefix import exclusive_prefix_sums
 from ledgerline.operators import orders as O
-from ledgerline.sources.workspace import shared_dir
+from ledgerline.sources.workspace import materialize, run_dir
 
 OPEN, ADMITTED, REFUSED = 0, 1, 2
 
@@ -63,15 +63,13 @@ def settle_admissions(
     in ``stock``.
     """
     spark = demand.sparkSession
-    shared_dir(spark)
-    n_rows = demand.count()
-    edges = I.bucket_edges(demand, "seq", n_rows=n_rows)
-    lines = (
-        I.bucketize(demand, "seq", edges)
-        .join(stock, "product_id", "inner")
-        .checkpoint()
+    work = run_dir(spark, "stock_admission")
+    lines = materialize(demand.join(stock, "product_id", "inner"), f"{work}/lines")
+    edges = I.bucket_edges(lines, "seq")
+    lines = I.bucketize(lines, "seq", edges)
+    state = materialize(
+        lines.select("seq").distinct().withColumn("state", F.lit(OPEN)), f"{work}/state-0"
     )
-    state = lines.select("seq").distinct().withColumn("state", F.lit(OPEN)).checkpoint()
     open_left = state.count()
     rounds = 0
     while open_left > 0:
@@ -89,7 +87,11 @@ def settle_admissions(
             F.when(F.col("state") == ADMITTED, F.col("qty")).otherwise(F.lit(0)).alias("_lower"),
         )
         sums = exclusive_prefix_sums(
-            marked, "product_id", "seq", {"before_upper": "_upper", "before_lower": "_lower"}
+            marked,
+            "product_id",
+            "seq",
+            {"before_upper": "_upper", "before_lower": "_lower"},
+            single_bucket=not edges,
         )
         verdict = (
             sums.filter(F.col("state") == OPEN)
@@ -99,17 +101,16 @@ def settle_admissions(
                 F.bool_or(F.col("qty") + F.col("before_lower") > F.col("available")).alias("_sure_miss"),
             )
         )
-        state = (
-            state.join(verdict, "seq", "left")
-            .select(
+        state = materialize(
+            state.join(verdict, "seq", "left").select(
                 "seq",
                 F.when(F.col("state") != OPEN, F.col("state"))
                 .when(F.col("_sure_fit"), F.lit(ADMITTED))
                 .when(F.col("_sure_miss"), F.lit(REFUSED))
                 .otherwise(F.lit(OPEN))
                 .alias("state"),
-            )
-            .checkpoint()
+            ),
+            f"{work}/state-{rounds}",
         )
         open_left = state.filter(F.col("state") == OPEN).count()
     return state.select("seq", (F.col("state") == ADMITTED).alias("admitted"))
@@ -121,7 +122,10 @@ def check_stock(requests: DataFrame, users: DataFrame, products: DataFrame) -> D
     Outcomes: missing_field, unknown_user, unknown_product, invalid_quantity,
     insufficient_stock or ok. Stock starts at stored stock, NULL counting 0.
     """
-    verdicts = admission_verdicts(requests, users, products).checkpoint()
+    spark = requests.sparkSession
+    verdicts = materialize(
+        admission_verdicts(requests, users, products), f"{run_dir(spark, 'stock_admission')}/verdicts"
+    )
     candidates = verdicts.filter(F.col("outcome").isNull()).select("seq")
     demand = (
         O.request_lines(requests.join(candidates, "seq", "left_semi"))
@@ -152,13 +156,14 @@ def place_checked(
     """
     from ledgerline.functions import rules as R
 
-    outcomes = check_stock(requests, users, products).checkpoint()
+    work = run_dir(requests.sparkSession, "checked_placement")
+    outcomes = materialize(check_stock(requests, users, products), f"{work}/outcomes")
     admitted = outcomes.filter(F.col("outcome") == "ok").select("seq")
     n_ok = admitted.count()
     orders_last = I.counter_value(counters, "orders")
     numbered = I.assign_dense_ids(admitted, ["seq"], orders_last, "order_id", n_rows=n_ok)
     lines = O.priced_lines(requests.join(admitted, "seq", "left_semi"), products).join(numbered, "seq")
-    lines = lines.checkpoint()
+    lines = materialize(lines, f"{work}/lines")
     totals = lines.groupBy("seq").agg(
         F.sum(F.coalesce(R.line_amount("quantity", "unit_price"), F.lit(0))).alias("_total")
     )

@@ -14,7 +14,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -59,3 +59,14 @@ def publish(spark: SparkSession, job: str, outputs: dict, schemas: dict | None =
             reader = reader.schema(schemas[name])
         out[name] = reader.parquet(path)
     return out
+
+
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``folder`` and read it back.
+
+    This cuts lineage with one job (``checkpoint()`` computes its input twice
+    unless it is cached) and leaves the data on shared storage, so a lost
+    executor costs a re-read, not a recomputation.
+    """
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
