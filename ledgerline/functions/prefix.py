@@ -71,3 +71,31 @@ def exclusive_prefix_sums(
         *df.columns,
         *[(F.col(f"_bo_{out}") + F.col(f"_bw_{out}")).alias(out) for out in values],
     )
+
+
+def exclusive_prefix_max(
+    df: DataFrame, order_col: str, value_col: str, out: str, edges: list[float]
+) -> DataFrame:
+    """Add ``out``: the largest ``value_col`` over all rows with a smaller ``order_col``.
+
+    A global running maximum without a single-partition window: the rows are
+    cut into buckets of consecutive ``order_col`` (``edges``), a small table
+    of per-bucket maxima gives the maximum of all earlier buckets, and a window
+    partitioned by bucket gives the maximum earlier in the row's own bucket.
+    NULL when no earlier row exists.
+    """
+    from ledgerline.functions.ids import bucketize
+
+    bucketed = bucketize(df, order_col, edges, "_pb")
+    maxima = bucketed.groupBy("_pb").agg(F.max(value_col).alias("_bm"))
+    earlier_buckets = Window.orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = maxima.select("_pb", F.max("_bm").over(earlier_buckets).alias("_before_bucket"))
+    earlier_rows = Window.partitionBy("_pb").orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    within = bucketed.withColumn("_within", F.max(value_col).over(earlier_rows))
+    return (
+        within.join(F.broadcast(offsets), "_pb", "left")
+        .withColumn(out, F.greatest("_before_bucket", "_within"))
+        .drop("_pb", "_within", "_before_bucket")
+    )
