@@ -274,3 +274,77 @@ def set_statuses(orders: DataFrame, changes: DataFrame, strict: bool = False) ->
         outcomes=outcomes.select("seq", "order_id", "outcome"),
         table=merge_statuses(orders, latest_statuses(outcomes)),
     )
+
+
+# ---------------------------------------------------------------- whole product log
+
+_MIN_SEQ = -(2**63)
+
+
+def apply_product_log(products: DataFrame, changes: DataFrame, counters: DataFrame) -> Applied:
+    """Replay creates, replacements and deletes interleaved in seq order.
+
+    Ids are never reused (new ids come after the counter), so each product
+    id has one birth: the start for stored products, the create's seq for new
+    ones. A product survives unless a delete of its id comes after its birth;
+    its fields are those of the replacement with the highest seq, when that
+    comes after its birth (a replacement before a product exists changes
+    nothing). Deletes and replacements are first reduced to one row per id, so
+    a product that receives many requests costs no skew.
+    """
+    creates = changes.filter(F.col("action") == "create")
+    last_id = I.counter_value(counters, "products")
+    outcomes = product_creation_outcomes(creates, last_id)
+    born = (
+        outcomes.filter(F.col("outcome") == "ok")
+        .join(creates, "seq")
+        .select(
+            F.col("product_id").alias("id"),
+            "name",
+            F.coalesce("description", F.lit("")).alias("description"),
+            "price",
+            "stock",
+            F.coalesce("category", F.lit("")).alias("category"),
+            F.col("received_at").alias("created_at"),
+            F.col("seq").alias("_birth"),
+        )
+    )
+    catalog = products.withColumn("_birth", F.lit(_MIN_SEQ).cast("bigint")).unionByName(born)
+    deletes = (
+        _targets(changes, "delete")
+        .filter(F.col("product_id").isNotNull())
+        .groupBy(F.col("product_id").alias("id"))
+        .agg(F.max("seq").alias("_last_delete"))
+    )
+    body = F.struct(
+        F.col("name").alias("name"),
+        F.coalesce("description", F.lit("")).alias("description"),
+        F.col("price").alias("price"),
+        F.col("stock").alias("stock"),
+        F.coalesce("category", F.lit("")).alias("category"),
+    )
+    replaces = (
+        _targets(changes, "replace")
+        .filter(F.col("product_id").isNotNull())
+        .groupBy(F.col("product_id").alias("id"))
+        .agg(F.max_by(body, "seq").alias("_new"), F.max("seq").alias("_last_replace"))
+    )
+    survivors = catalog.join(deletes, "id", "left").filter(
+        F.col("_last_delete").isNull() | (F.col("_last_delete") < F.col("_birth"))
+    )
+    replaced = survivors.join(replaces, "id", "left")
+    hit = F.col("_last_replace").isNotNull() & (F.col("_last_replace") > F.col("_birth"))
+    table = replaced.select(
+        "id",
+        *[
+            F.when(hit, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
+            for c in ("name", "description", "price", "stock", "category")
+        ],
+        "created_at",
+    )
+    n_ok = outcomes.filter(F.col("outcome") == "ok").count()
+    return Applied(
+        outcomes=outcomes,
+        table=table,
+        counters=I.advance_counter(counters, "products", last_id + n_ok),
+    )

@@ -225,3 +225,18 @@ def orders_place_checked(spark: SparkSession, folder: str) -> DataFrame:
         {"orders": S.ORDERS, "order_items": S.ORDER_ITEMS, "products": S.PRODUCTS},
     )
     return written["outcomes"]
+
+
+def product_changes_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """The final catalog after replaying the whole product change log in seq order."""
+    shop = read_shop(spark, folder)
+    applied = C.apply_product_log(
+        shop.products, read_table(spark, folder, "product_changes"), shop.counters
+    )
+    written = publish(
+        spark,
+        "product_changes_apply",
+        {"products": applied.table, "counters": applied.counters},
+        {"products": S.PRODUCTS, "counters": S.COUNTERS},
+    )
+    return written["products"]

@@ -156,3 +156,26 @@ def check_stock(user_ids, stock, requests):
             else:
                 out[r["seq"]] = "insufficient_stock"
     return out, remaining
+
+
+def replay_products(catalog, changes, last_id):
+    """Serial replay of a product change log; returns {id: row} of survivors."""
+    current = {p["id"]: dict(p) for p in catalog}
+    for r in sorted(changes, key=lambda r: r["seq"]):
+        if r["action"] == "create":
+            if blank(r["name"]) or not r["has_price"]:
+                continue
+            last_id += 1
+            current[last_id] = {
+                "id": last_id, "name": r["name"], "description": r["description"] or "",
+                "price": r["price"], "stock": r["stock"], "category": r["category"] or "",
+                "created_at": r["received_at"],
+            }
+        elif r["action"] == "replace":
+            pid = parse_id(r["raw_id"])
+            if pid in current:
+                current[pid].update(name=r["name"], description=r["description"] or "", price=r["price"],
+                                    stock=r["stock"], category=r["category"] or "")
+        elif r["action"] == "delete":
+            current.pop(parse_id(r["raw_id"]), None)
+    return current, last_id

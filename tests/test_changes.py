@@ -240,3 +240,40 @@ def test_place_checked(spark, data_root, scale):
         if s is not None:
             assert after[pid] >= min(0, s)
             assert after[pid] == remaining[pid]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_product_log_replay_equals_serial(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    shop = read_shop(spark, folder)
+    changes = M.records(read_table(spark, folder, "product_changes").toPandas())
+    want, _ = M.replay_products(M.records(shop.products.toPandas()), changes, _last(shop, "products"))
+    got = {r.id: r.asDict() for r in P.product_changes_apply(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        for c in ("name", "description", "price", "stock", "category"):
+            assert got[k][c] == w[c], (k, c)
+
+
+def test_product_log_edge_cases(spark):
+    # A replace and delete that target a product created later in the same log.
+    products = spark.createDataFrame(
+        [(1, "A", "", 1.0, 1, "c", None)],
+        "id bigint, name string, description string, price double, stock bigint, category string, created_at timestamp",
+    )
+    counters = spark.createDataFrame([("products", 10)], "table_name string, last_id bigint")
+    log = spark.createDataFrame(
+        [
+            (1, "replace", "11", "early", None, 9.0, None, 9, None),
+            (2, "delete", "11", None, None, None, None, None, None),
+            (3, "create", None, "N", None, 2.0, True, 5, None),
+            (4, "replace", "11", "late", None, 3.0, None, 6, "x"),
+            (5, "delete", "1", None, None, None, None, None, None),
+            (6, "replace", "1", "gone", None, 1.0, None, 1, None),
+        ],
+        "seq bigint, action string, raw_id string, name string, description string, price double, "
+        "has_price boolean, stock bigint, category string",
+    ).withColumn("received_at", F.current_timestamp())
+    out = {r.id: r for r in C.apply_product_log(products, log, counters).table.collect()}
+    assert set(out) == {11}
+    assert (out[11].name, out[11].price, out[11].stock, out[11].category) == ("late", 3.0, 6, "x")
