@@ -22,15 +22,21 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import ids as I
 from ledgerline.functions import rules as R
+from ledgerline.sources.workspace import materialize, run_dir
 
 
 @dataclass(frozen=True)
 class Applied:
-    """The outcome of a batch: one row per request, the new table, the new counters."""
+    """The outcome of a batch: one row per request, the new table, the new counters.
+
+    For appending changes ``added`` holds just the appended rows, which is
+    what a writer stores; ``table`` is the stored table with them.
+    """
 
     outcomes: DataFrame
     table: DataFrame
     counters: DataFrame | None = None
+    added: DataFrame | None = None
 
 
 # ---------------------------------------------------------------- users
@@ -77,9 +83,16 @@ def register_users(
     counters: DataFrame,
     strict: bool = False,
 ) -> Applied:
-    """Apply a registration batch: outcomes, users with new accounts, advanced counter."""
+    """Apply a registration batch: outcomes, users with new accounts, advanced counter.
+
+    The outcomes are computed once and stored in the shared folder; the new
+    accounts and the counter are derived from the stored outcomes.
+    """
     last_id = I.counter_value(counters, "users")
-    outcomes = registration_outcomes(users, requests, last_id, strict)
+    outcomes = materialize(
+        registration_outcomes(users, requests, last_id, strict),
+        f"{run_dir(requests.sparkSession, 'registrations')}/outcomes",
+    )
     accepted = outcomes.filter(F.col("outcome") == "ok")
     new_rows = accepted.join(requests, "seq").select(
         F.col("user_id").alias("id"),
@@ -94,6 +107,7 @@ def register_users(
         outcomes=outcomes,
         table=users.unionByName(new_rows),
         counters=I.advance_counter(counters, "users", last_id + n_ok),
+        added=new_rows,
     )
 
 
@@ -158,12 +172,17 @@ def create_products(
     """Apply create requests: outcomes, catalog with new products, advanced counter."""
     creates = requests.filter(F.col("action") == "create")
     last_id = I.counter_value(counters, "products")
-    outcomes = product_creation_outcomes(creates, last_id, strict)
+    outcomes = materialize(
+        product_creation_outcomes(creates, last_id, strict),
+        f"{run_dir(requests.sparkSession, 'product_creations')}/outcomes",
+    )
     n_ok = outcomes.filter(F.col("outcome") == "ok").count()
+    added = new_product_rows(outcomes, creates)
     return Applied(
         outcomes=outcomes,
-        table=products.unionByName(new_product_rows(outcomes, creates)),
+        table=products.unionByName(added),
         counters=I.advance_counter(counters, "products", last_id + n_ok),
+        added=added,
     )
 
 
@@ -294,7 +313,10 @@ def apply_product_log(products: DataFrame, changes: DataFrame, counters: DataFra
     """
     creates = changes.filter(F.col("action") == "create")
     last_id = I.counter_value(counters, "products")
-    outcomes = product_creation_outcomes(creates, last_id)
+    outcomes = materialize(
+        product_creation_outcomes(creates, last_id),
+        f"{run_dir(changes.sparkSession, 'product_log')}/creations",
+    )
     born = (
         outcomes.filter(F.col("outcome") == "ok")
         .join(creates, "seq")

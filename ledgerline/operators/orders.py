@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import ids as I
 from ledgerline.functions import rules as R
 from ledgerline.operators.audits import order_line_sums
+from ledgerline.sources.workspace import materialize, run_dir
 
 
 def request_lines(requests: DataFrame) -> DataFrame:
@@ -108,15 +109,19 @@ def place_orders(
 
     The k-th ok request gets order id ``last + k`` (orders counter) and its
     lines get line ids by (seq, list position) after the order_items counter.
-    The priced lines are persisted because the verdicts, the id assignment
-    and the new lines all read them.
+    The priced lines and the verdicts are stored once in the shared folder,
+    because the verdicts, the id assignment and the new lines all read them.
     """
-    lines = priced_lines(requests, products).persist()
-    verdicts = placement_verdicts(requests, users, lines).persist()
+    work = run_dir(requests.sparkSession, "order_placement")
+    lines = materialize(priced_lines(requests, products), f"{work}/lines")
+    verdicts = materialize(placement_verdicts(requests, users, lines), f"{work}/verdicts")
     accepted = verdicts.filter(F.col("outcome") == "ok")
     n_ok = accepted.count()
     orders_last = I.counter_value(counters, "orders")
-    numbered = I.assign_dense_ids(accepted.select("seq"), ["seq"], orders_last, "order_id", n_rows=n_ok)
+    numbered = materialize(
+        I.assign_dense_ids(accepted.select("seq"), ["seq"], orders_last, "order_id", n_rows=n_ok),
+        f"{work}/order_ids",
+    )
     outcomes = verdicts.join(numbered, "seq", "left").select(
         "seq",
         "outcome",

@@ -34,8 +34,8 @@ def _register(spark: SparkSession, folder: str, strict: bool, job: str) -> DataF
     written = publish(
         spark,
         job,
-        {"outcomes": applied.outcomes, "users": applied.table, "counters": applied.counters},
-        {"users": S.USERS, "counters": S.COUNTERS},
+        {"outcomes": applied.outcomes, "new_users": applied.added, "counters": applied.counters},
+        {"new_users": S.USERS, "counters": S.COUNTERS},
     )
     return written["outcomes"]
 
@@ -66,8 +66,8 @@ def _create(spark: SparkSession, folder: str, strict: bool, job: str) -> DataFra
     written = publish(
         spark,
         job,
-        {"outcomes": applied.outcomes, "products": applied.table, "counters": applied.counters},
-        {"products": S.PRODUCTS, "counters": S.COUNTERS},
+        {"outcomes": applied.outcomes, "new_products": applied.added, "counters": applied.counters},
+        {"new_products": S.PRODUCTS, "counters": S.COUNTERS},
     )
     return written["outcomes"]
 
@@ -151,12 +151,11 @@ def _place(spark: SparkSession, folder: str, job: str) -> dict:
         job,
         {
             "outcomes": placed.outcomes,
-            "orders": shop.orders.unionByName(placed.new_orders),
-            "order_items": shop.items.unionByName(placed.new_items),
+            "new_orders": placed.new_orders,
             "new_order_items": placed.new_items,
             "counters": counters,
         },
-        {"orders": S.ORDERS, "order_items": S.ORDER_ITEMS, "new_order_items": S.ORDER_ITEMS},
+        {"new_orders": S.ORDERS, "new_order_items": S.ORDER_ITEMS},
     )
 
 
@@ -217,12 +216,12 @@ def orders_place_checked(spark: SparkSession, folder: str) -> DataFrame:
         "orders_place_checked",
         {
             "outcomes": placed.outcomes,
-            "orders": shop.orders.unionByName(placed.new_orders),
-            "order_items": shop.items.unionByName(placed.new_items),
+            "new_orders": placed.new_orders,
+            "new_order_items": placed.new_items,
             "products": O.decrement_stock(shop.products, placed.new_items),
             "counters": counters,
         },
-        {"orders": S.ORDERS, "order_items": S.ORDER_ITEMS, "products": S.PRODUCTS},
+        {"new_orders": S.ORDERS, "new_order_items": S.ORDER_ITEMS, "products": S.PRODUCTS},
     )
     return written["outcomes"]
 
