@@ -239,3 +239,40 @@ def product_changes_apply(spark: SparkSession, folder: str) -> DataFrame:
         {"products": S.PRODUCTS, "counters": S.COUNTERS},
     )
     return written["products"]
+
+
+def request_log_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Final shop state after replaying every request log merged in seq order.
+
+    Writes the final users, products, orders, order lines and counters, and
+    returns one row per table with its row count and counter.
+    """
+    from ledgerline.operators.replay import replay_logs
+
+    shop = read_shop(spark, folder)
+    final = replay_logs(
+        shop.users, shop.products, shop.orders, shop.items, shop.counters,
+        read_table(spark, folder, "registrations"),
+        read_table(spark, folder, "product_changes"),
+        read_table(spark, folder, "order_requests"),
+        read_table(spark, folder, "status_changes"),
+    )
+    written = publish(
+        spark,
+        "request_log_replay",
+        {
+            "order_outcomes": final.order_outcomes,
+            "users": final.users,
+            "products": final.products,
+            "orders": final.orders,
+            "order_items": final.items,
+            "counters": final.counters,
+        },
+    )
+    summary = None
+    for name in ("users", "products", "orders", "order_items"):
+        part = written[name].agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows"
+        )
+        summary = part if summary is None else summary.unionByName(part)
+    return summary.join(written["counters"], "table_name", "left").select("table_name", "rows", "last_id")

@@ -277,3 +277,74 @@ def test_product_log_edge_cases(spark):
     out = {r.id: r for r in C.apply_product_log(products, log, counters).table.collect()}
     assert set(out) == {11}
     assert (out[11].name, out[11].price, out[11].stock, out[11].category) == ("late", 3.0, 6, "x")
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_request_log_replay_equals_serial(spark, data_root, scale):
+    from ledgerline.operators.replay import replay_logs
+
+    folder = f"{data_root}/{scale}"
+    shop = read_shop(spark, folder)
+    logs = {n: read_table(spark, folder, n) for n in ("registrations", "product_changes", "order_requests", "status_changes")}
+    counters = {r.table_name: r.last_id for r in shop.counters.collect()}
+    want_users, want_catalog, want_orders, want_items, want_last = M.replay_all(
+        M.records(shop.users.toPandas()), M.records(shop.products.toPandas()), M.records(shop.orders.toPandas()),
+        None, counters, *[M.records(logs[n].toPandas()) for n in logs],
+    )
+    got = replay_logs(shop.users, shop.products, shop.orders, shop.items, shop.counters, *logs.values())
+    assert {r.id for r in got.users.collect()} == set(want_users)
+    prods = {r.id: r for r in got.products.collect()}
+    assert set(prods) == set(want_catalog)
+    assert all(prods[k].price == v["price"] and prods[k].stock == v["stock"] for k, v in want_catalog.items())
+    orders = {r.id: r for r in got.orders.collect()}
+    assert set(orders) == set(want_orders)
+    for k, v in want_orders.items():
+        assert orders[k].status == v["status"], k
+        assert orders[k].total == pytest.approx(v["total"], abs=1e-9) if v["total"] is not None else orders[k].total is None
+    new = sorted(tuple(r) for r in got.items.filter(F.col("id") > counters.get("order_items", 0)).collect())
+    assert new == sorted(want_items)
+    assert {r.table_name: r.last_id for r in got.counters.collect()} == want_last
+
+
+def test_request_log_replay_interleaving(spark):
+    """Made-up logs whose requests depend on earlier requests of other logs."""
+    from ledgerline.operators.replay import replay_logs
+
+    ts = "timestamp"
+    users = spark.createDataFrame([(1, "A", "a@x.io", "pw", "customer", None)],
+                                  f"id bigint, name string, email string, password string, role string, created_at {ts}")
+    products = spark.createDataFrame([(1, "P", "", 10.0, 5, "c", None), (2, "Q", "", 20.0, 5, "c", None)],
+                                     f"id bigint, name string, description string, price double, stock bigint, category string, created_at {ts}")
+    orders = spark.createDataFrame([], f"id bigint, user_id bigint, total double, status string, created_at {ts}")
+    items = spark.createDataFrame([], "id bigint, order_id bigint, product_id bigint, quantity bigint, unit_price double")
+    counters = spark.createDataFrame([("users", 1), ("products", 2), ("orders", 0), ("order_items", 0)],
+                                     "table_name string, last_id bigint")
+    now = F.current_timestamp()
+    regs = spark.createDataFrame([(5, "B", "b@x.io", "pw")], "seq bigint, name string, email string, password string") \
+        .withColumn("sent_at", now).withColumn("received_at", now)
+    changes = spark.createDataFrame(
+        [(2, "create", None, "N", None, 7.0, True, 1, None),      # product 3 exists from seq 2
+         (3, "replace", "1", "P2", None, 11.0, None, 5, None),    # product 1 costs 11 from seq 3
+         (8, "replace", "1", "P3", None, 12.0, None, 5, None),    # ... and 12 from seq 8
+         (9, "delete", "2", None, None, None, None, None, None)],  # product 2 gone from seq 9
+        "seq bigint, action string, raw_id string, name string, description string, price double, "
+        "has_price boolean, stock bigint, category string",
+    ).withColumn("sent_at", now).withColumn("received_at", now)
+    reqs = spark.createDataFrame(
+        [(4, 2, [(1, 1)]),            # user 2 registers only at seq 5: unknown_user
+         (6, 2, [(1, 1), (3, 2)]),    # ok at price 11 + 7
+         (7, 1, [(4, 1)]),            # product 4 never exists
+         (10, 1, [(2, 1)]),           # product 2 deleted at seq 9
+         (11, 1, [(1, 3)])],          # ok at price 12
+        "seq bigint, user_id bigint, items array<struct<product_id:bigint,quantity:bigint>>",
+    ).withColumn("sent_at", now).withColumn("received_at", now)
+    statuses = spark.createDataFrame([(1, "1", "shipped"), (12, "1", "delivered"), (13, "2", "")],
+                                     "seq bigint, raw_id string, status string") \
+        .withColumn("sent_at", now).withColumn("received_at", now)
+    got = replay_logs(users, products, orders, items, counters, regs, changes, reqs, statuses)
+    out = {r.seq: (r.outcome, r.bad_product_id, r.order_id, r.total) for r in got.order_outcomes.collect()}
+    assert out == {4: ("unknown_user", None, None, None), 6: ("ok", None, 1, 18.0),
+                   7: ("unknown_product", 4, None, None), 10: ("unknown_product", 2, None, None),
+                   11: ("ok", None, 2, 12.0)}
+    assert {r.id: r.status for r in got.orders.collect()} == {1: "delivered", 2: "pending"}
+    assert sorted(tuple(r) for r in got.items.collect()) == [(1, 1, 1, 1, 11.0), (2, 1, 3, 2, 7.0), (3, 2, 1, 3, 12.0)]
