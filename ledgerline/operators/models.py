@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import rules as R
+from ledgerline.sources.workspace import materialize, run_dir
 
 ORDER_FEATURES = (
     "n_lines",
@@ -73,14 +74,20 @@ def holdout(id_col: str = "id", every: int = 5) -> Column:
 
 
 def cancellation_scores(orders: DataFrame, items: DataFrame, seed: int = 7) -> DataFrame:
-    """``id, score``: estimated probability that each order ends up cancelled."""
-    feats = order_features(orders, items)
+    """``id, score``: estimated probability that each order ends up cancelled.
+
+    The features are stored once in the shared folder: boosting reads its
+    training set once per tree, and scoring reads it again.
+    """
+    feats = materialize(
+        order_features(orders, items), f"{run_dir(orders.sparkSession, 'cancellation_model')}/features"
+    )
     labelled = feats.filter(R.status_allowed("status")).withColumn(
         "label", R.flag(F.col("status") == "cancelled").cast("double")
     )
     train = labelled.filter(~holdout())
     assembler = VectorAssembler(inputCols=list(ORDER_FEATURES), outputCol="features")
-    gbt = GBTClassifier(maxIter=40, maxDepth=4, stepSize=0.1, seed=seed, featuresCol="features")
+    gbt = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.1, seed=seed, featuresCol="features")
     model = Pipeline(stages=[assembler, gbt]).fit(train)
     scored = model.transform(feats)
     return scored.select("id", vector_to_array("probability")[1].alias("score"))
@@ -120,18 +127,22 @@ def category_suggestions(products: DataFrame, seed: int = 7) -> DataFrame:
     """``id, suggested`` for products with a missing or unknown category, and for
     the held-out known products (to measure quality)."""
     known = known_categories(products).withColumn("_known", F.lit(True))
-    labelled = products.select(
-        "id",
-        F.concat_ws(" ", F.coalesce("name", F.lit("")), F.coalesce("description", F.lit(""))).alias("text"),
-        normalised_category().alias("cat"),
-    ).join(F.broadcast(known), "cat", "left")
+    # At most 1 / KNOWN_SHARE categories can be known, so the broadcast side is bounded.
+    labelled = materialize(
+        products.select(
+            "id",
+            F.concat_ws(" ", F.coalesce("name", F.lit("")), F.coalesce("description", F.lit(""))).alias("text"),
+            normalised_category().alias("cat"),
+        ).join(F.broadcast(known), "cat", "left"),
+        f"{run_dir(products.sparkSession, 'category_model')}/labelled",
+    )
     is_known = F.coalesce(F.col("_known"), F.lit(False))
     train = labelled.filter(is_known & ~holdout())
     indexer = StringIndexer(inputCol="cat", outputCol="label")
     tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 18)
+    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 14)
     idf = IDF(inputCol="tf", outputCol="features")
-    lr = LogisticRegression(maxIter=60, regParam=0.01, family="multinomial")
+    lr = LogisticRegression(maxIter=30, regParam=0.01, family="multinomial")
     model = Pipeline(stages=[indexer, tokens, tf, idf, lr]).fit(train)
     labels = model.stages[0].labels
     to_label = IndexToString(inputCol="prediction", outputCol="suggested", labels=labels)
