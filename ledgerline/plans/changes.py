@@ -31,13 +31,14 @@ def _register(spark: SparkSession, folder: str, strict: bool, job: str) -> DataF
     applied = C.register_users(
         shop.users, read_table(spark, folder, "registrations"), shop.counters, strict
     )
-    written = publish(
+    # The outcomes are already stored by register_users; write what derives from them.
+    publish(
         spark,
         job,
-        {"outcomes": applied.outcomes, "new_users": applied.added, "counters": applied.counters},
+        {"new_users": applied.added, "counters": applied.counters},
         {"new_users": S.USERS, "counters": S.COUNTERS},
     )
-    return written["outcomes"]
+    return applied.outcomes
 
 
 def users_register(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,13 +64,14 @@ def _create(spark: SparkSession, folder: str, strict: bool, job: str) -> DataFra
     applied = C.create_products(
         shop.products, read_table(spark, folder, "product_changes"), shop.counters, strict
     )
-    written = publish(
+    # The outcomes are already stored by create_products; write what derives from them.
+    publish(
         spark,
         job,
-        {"outcomes": applied.outcomes, "new_products": applied.added, "counters": applied.counters},
+        {"new_products": applied.added, "counters": applied.counters},
         {"new_products": S.PRODUCTS, "counters": S.COUNTERS},
     )
-    return written["outcomes"]
+    return applied.outcomes
 
 
 def products_create(spark: SparkSession, folder: str) -> DataFrame:

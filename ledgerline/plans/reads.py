@@ -8,7 +8,7 @@ from ledgerline import schema as S
 from ledgerline.operators import reads as Q
 from ledgerline.sources import export
 from ledgerline.sources.tables import read_shop, read_table
-from ledgerline.sources.workspace import run_dir
+from ledgerline.sources.workspace import materialize, run_dir
 
 def users_list(spark: SparkSession, folder: str) -> DataFrame:
     """All stored users without their passwords."""
@@ -47,12 +47,16 @@ def orders_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """Every order as a nested document, written as JSON with explicit nulls."""
+    """Every order as a nested document, written as JSON with explicit nulls.
+
+    The documents are computed once into Parquet; the JSON export is written
+    from that copy, which is also what the job returns.
+    """
     shop = read_shop(spark, folder)
-    docs = Q.orders_detail(shop.orders, shop.items, shop.products)
-    path = f"{run_dir(spark, 'orders_detail')}/documents"
-    export.write_json(docs, path)
-    return export.read_json(spark, path, Q.ORDER_DOC)
+    base = run_dir(spark, "orders_detail")
+    docs = materialize(Q.orders_detail(shop.orders, shop.items, shop.products), f"{base}/documents")
+    export.write_json(docs, f"{base}/documents_json")
+    return docs
 
 
 def orders_lookup_detail(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,3 +105,18 @@ def test_export_is_exact(spark, data_root, tmp_path):
         assert df.exceptAll(back[name]).count() == 0
     # Rerunning a complete export changes nothing.
     assert export_shop(spark, shop, target).count() == 5
+
+
+def test_json_keeps_explicit_nulls_and_microseconds(spark, tmp_path):
+    import datetime as dt
+
+    from ledgerline.sources.export import read_json, write_json
+
+    ts = dt.datetime(2024, 5, 1, 12, 0, 0, 123456)
+    df = spark.createDataFrame([(1, None, ts, "Sartén ñ “x”")], "id bigint, name string, at timestamp, t string")
+    path = str(tmp_path / "out")
+    write_json(df, path)
+    text = "".join(r.value for r in spark.read.text(path).collect())
+    assert '"name":null' in text
+    back = read_json(spark, path, df.schema).collect()
+    assert back == df.collect()
