@@ -81,6 +81,7 @@ def replay_logs(
     product_changes: DataFrame,
     order_requests: DataFrame,
     status_changes: DataFrame,
+    rows_per_bucket: int = I.ROWS_PER_BUCKET,
 ) -> Replayed:
     """The final shop state after all logs, merged by seq."""
     spark = users.sparkSession
@@ -122,7 +123,7 @@ def replay_logs(
 
     # Order requests: lines priced and checked as of their seq.
     lines = O.request_lines(order_requests)
-    edges = I.bucket_edges(lines, "seq")
+    edges = I.bucket_edges(lines, "seq", rows_per_bucket=rows_per_bucket)
     as_of = latest_event_before(lines, price_events, "product_id", edges)
     t = timeline.select(F.col("id").alias("product_id"), "birth", "death")
     priced = as_of.join(t, "product_id", "left").select(

@@ -56,6 +56,7 @@ def settle_admissions(
     demand: DataFrame,
     stock: DataFrame,
     max_rounds: int = 10_000,
+    rows_per_bucket: int = I.ROWS_PER_BUCKET,
 ) -> DataFrame:
     """``seq, admitted`` for every request of ``demand`` (seq, product_id, qty).
 
@@ -65,7 +66,7 @@ def settle_admissions(
     spark = demand.sparkSession
     work = run_dir(spark, "stock_admission")
     lines = materialize(demand.join(stock, "product_id", "inner"), f"{work}/lines")
-    edges = I.bucket_edges(lines, "seq")
+    edges = I.bucket_edges(lines, "seq", rows_per_bucket=rows_per_bucket)
     lines = I.bucketize(lines, "seq", edges)
     state = materialize(
         lines.select("seq").distinct().withColumn("state", F.lit(OPEN)), f"{work}/state-0"
@@ -116,7 +117,12 @@ def settle_admissions(
     return state.select("seq", (F.col("state") == ADMITTED).alias("admitted"))
 
 
-def check_stock(requests: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+def check_stock(
+    requests: DataFrame,
+    users: DataFrame,
+    products: DataFrame,
+    rows_per_bucket: int = I.ROWS_PER_BUCKET,
+) -> DataFrame:
     """``seq, outcome`` for every order request under stock admission.
 
     Outcomes: missing_field, unknown_user, unknown_product, invalid_quantity,
@@ -135,7 +141,7 @@ def check_stock(requests: DataFrame, users: DataFrame, products: DataFrame) -> D
     stock = products.select(
         F.col("id").alias("product_id"), F.coalesce("stock", F.lit(0)).alias("available")
     )
-    settled = settle_admissions(demand, stock)
+    settled = settle_admissions(demand, stock, rows_per_bucket=rows_per_bucket)
     return verdicts.join(settled, "seq", "left").select(
         "seq",
         F.coalesce(

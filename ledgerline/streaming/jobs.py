@@ -236,6 +236,7 @@ def _floor_to(ts: Column, seconds: int) -> Column:
 def order_requests_hourly(
     spark: SparkSession, folder: str, source: str | None = None, root: str | None = None,
     max_files_per_trigger: int | None = None, lateness_hours: int = 24,
+    rows_per_bucket: int = I.ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Requests, lines and distinct users per UTC hour of send time; late requests dropped.
 
@@ -269,7 +270,7 @@ def order_requests_hourly(
     def handle(batch: DataFrame, batch_id: int) -> None:
         carried = log.read("progress", "max_sent timestamp", before=batch_id).agg(F.max("max_sent")).first()[0]
         rows = batch.select("seq", "user_id", "items", "sent_at")
-        edges = I.bucket_edges(rows, "seq")
+        edges = I.bucket_edges(rows, "seq", rows_per_bucket=rows_per_bucket)
         marked = exclusive_prefix_max(rows, "seq", "sent_at", "_prior", edges)
         prior = F.greatest(F.col("_prior"), F.lit(carried).cast("timestamp")) if carried else F.col("_prior")
         late = prior.isNotNull() & (F.col("sent_at") < prior - limit)

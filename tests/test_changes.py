@@ -348,3 +348,50 @@ def test_request_log_replay_interleaving(spark):
                    11: ("ok", None, 2, 12.0)}
     assert {r.id: r.status for r in got.orders.collect()} == {1: "delivered", 2: "pending"}
     assert sorted(tuple(r) for r in got.items.collect()) == [(1, 1, 1, 1, 11.0), (2, 1, 3, 2, 7.0), (3, 2, 1, 3, 12.0)]
+
+
+def test_check_stock_with_many_buckets(spark, data_root):
+    """The bucketed prefix sums give the same admissions as one bucket."""
+    from ledgerline.operators.stock import check_stock
+
+    folder = f"{data_root}/sf0.001"
+    shop = read_shop(spark, folder)
+    reqs = read_table(spark, folder, "order_requests")
+    one = {r.seq: r.outcome for r in check_stock(reqs, shop.users, shop.products).collect()}
+    many = {r.seq: r.outcome for r in check_stock(reqs, shop.users, shop.products, rows_per_bucket=13).collect()}
+    assert many == one
+
+
+def test_prefix_sums_bucketed_equal_plain(spark):
+    from pyspark.sql import Window
+
+    from ledgerline.functions.ids import bucket_edges, bucketize
+    from ledgerline.functions.prefix import exclusive_prefix_max, exclusive_prefix_sums
+
+    df = spark.range(0, 3000).select(
+        (F.col("id") * 7919 % 100_003).alias("seq"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 11).alias("key"),
+        (F.col("id") % 17).alias("v"),
+    )
+    edges = bucket_edges(df, "seq", rows_per_bucket=97)
+    assert len(edges) > 10
+    got = exclusive_prefix_sums(bucketize(df, "seq", edges), "key", "seq", {"s": "v"})
+    w = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("s", F.coalesce(F.sum("v").over(w), F.lit(0)))
+    assert got.select("seq", "key", "v", "s").exceptAll(want.select("seq", "key", "v", "s")).count() == 0
+    gm = exclusive_prefix_max(df, "seq", "v", "m", edges)
+    wm = df.withColumn("m", F.max("v").over(Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)))
+    assert gm.select("seq", "m").exceptAll(wm.select("seq", "m")).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001"])
+def test_request_log_replay_many_buckets(spark, data_root, scale):
+    from ledgerline.operators.replay import replay_logs
+
+    folder = f"{data_root}/{scale}"
+    shop = read_shop(spark, folder)
+    logs = [read_table(spark, folder, n) for n in ("registrations", "product_changes", "order_requests", "status_changes")]
+    a = replay_logs(shop.users, shop.products, shop.orders, shop.items, shop.counters, *logs)
+    b = replay_logs(shop.users, shop.products, shop.orders, shop.items, shop.counters, *logs, rows_per_bucket=11)
+    assert a.order_outcomes.exceptAll(b.order_outcomes).count() == 0
+    assert a.items.exceptAll(b.items).count() == 0

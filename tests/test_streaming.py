@@ -148,3 +148,9 @@ def test_login_failure_bursts(spark, data_root, tmp_path, scale):
     src = split_log(folder, "login_attempts", str(tmp_path / "src"), 3)
     got = J.login_failure_bursts(spark, folder, source=src, root=str(tmp_path / "out"), max_files_per_trigger=1)
     assert {(r.email, r.window_start): r.failures for r in got.collect()} == want
+
+
+def test_hourly_with_many_buckets(spark, folder, tmp_path):
+    a = J.order_requests_hourly(spark, folder, root=str(tmp_path / "a"))
+    b = J.order_requests_hourly(spark, folder, root=str(tmp_path / "b"), rows_per_bucket=7)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
