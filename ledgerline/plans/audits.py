@@ -100,3 +100,9 @@ def audit_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of the declared keys and required columns."""
     shop = read_shop(spark, folder)
     return A.constraints(shop.users, shop.products, shop.orders, shop.items)
+
+
+def audit_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines whose frozen price differs from the product's current price."""
+    shop = read_shop(spark, folder)
+    return A.price_drift(shop.items, shop.products)
