@@ -14,6 +14,8 @@ from ledgerline import schema as S
 from ledgerline.functions import ids as I
 from ledgerline.operators import changes as C
 from ledgerline.operators import orders as O
+from ledgerline.operators.replay import replay_logs
+from ledgerline.operators.stock import check_stock, place_checked
 from ledgerline.sources.tables import read_shop, read_table
 from ledgerline.sources.workspace import publish
 
@@ -194,16 +196,12 @@ def stock_decrement(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_check_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Order requests admitted in arrival order while remaining stock covers them."""
-    from ledgerline.operators.stock import check_stock
-
     shop = read_shop(spark, folder)
     return check_stock(read_table(spark, folder, "order_requests"), shop.users, shop.products)
 
 
 def orders_place_checked(spark: SparkSession, folder: str) -> DataFrame:
     """Corrected placement: admitted requests only, weighted totals, stock lowered."""
-    from ledgerline.operators.stock import place_checked
-
     shop = read_shop(spark, folder)
     placed = place_checked(
         read_table(spark, folder, "order_requests"), shop.users, shop.products, shop.counters
@@ -249,8 +247,6 @@ def request_log_replay(spark: SparkSession, folder: str) -> DataFrame:
     Writes the final users, products, orders, order lines and counters, and
     returns one row per table with its row count and counter.
     """
-    from ledgerline.operators.replay import replay_logs
-
     shop = read_shop(spark, folder)
     final = replay_logs(
         shop.users, shop.products, shop.orders, shop.items, shop.counters,

@@ -8,6 +8,7 @@ import os
 
 import duckdb
 import pandas as pd
+import pytest
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
@@ -53,3 +54,11 @@ def assert_same(spark_df, expected: pd.DataFrame, ordered: bool = False):
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
         assert x == y, (x, y)
+
+
+def scale_dir(data_root: str, scale: str) -> str:
+    """The folder of one scale under the test data root; skips the test if it is absent."""
+    path = os.path.join(data_root, scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {scale} tables under {data_root}")
+    return path

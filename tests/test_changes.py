@@ -8,6 +8,7 @@ from ledgerline.plans import changes as P
 from ledgerline.sources.tables import read_shop, read_table
 
 import serial as M
+from helpers import scale_dir
 
 SCALES = ["sf0.001", "odd"]
 
@@ -19,7 +20,7 @@ def _last(shop, name):
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("strict", [False, True])
 def test_register_equals_serial(spark, data_root, scale, strict):
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     shop = read_shop(spark, folder)
     regs = read_table(spark, folder, "registrations")
     job = P.users_register_strict if strict else P.users_register
@@ -67,7 +68,7 @@ def test_register_edge_cases(spark):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_assign_ids_dense(spark, data_root, scale):
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     shop = read_shop(spark, folder)
     got = P.assign_ids(spark, folder).orderBy("seq").collect()
     base = _last(shop, "users")
@@ -83,7 +84,7 @@ def test_dense_ids_with_many_buckets(spark, medium):
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("strict", [False, True])
 def test_products_create_equals_serial(spark, data_root, scale, strict):
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     shop = read_shop(spark, folder)
     changes = read_table(spark, folder, "product_changes")
     job = P.products_create_strict if strict else P.products_create
@@ -94,7 +95,7 @@ def test_products_create_equals_serial(spark, data_root, scale, strict):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_replace_and_delete_equal_serial(spark, data_root, scale):
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     shop = read_shop(spark, folder)
     changes = M.records(read_table(spark, folder, "product_changes").toPandas())
     catalog = {p["id"]: p for p in M.records(shop.products.toPandas())}
@@ -123,7 +124,7 @@ def test_replace_and_delete_equal_serial(spark, data_root, scale):
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("strict", [False, True])
 def test_status_equals_serial(spark, data_root, scale, strict):
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     shop = read_shop(spark, folder)
     changes = read_table(spark, folder, "status_changes")
     want_out, want_status = M.set_status(M.records(shop.orders.toPandas()), M.records(changes.toPandas()), strict)
@@ -138,7 +139,7 @@ def test_status_equals_serial(spark, data_root, scale, strict):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_place_equals_serial(spark, data_root, scale):
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     shop = read_shop(spark, folder)
     reqs = read_table(spark, folder, "order_requests")
     users = {r.id for r in shop.users.select("id").collect()}
@@ -158,7 +159,7 @@ def test_place_equals_serial(spark, data_root, scale):
 def test_totals_and_stock(spark, data_root, scale):
     from ledgerline.operators.audits import order_totals
 
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     shop = read_shop(spark, folder)
     fixed = P.orders_total_weighted(spark, folder)
     assert fixed.count() == shop.orders.count()
@@ -193,7 +194,7 @@ def test_registration_outcomes_daily(spark, small):
 def test_check_stock_equals_serial(spark, data_root, scale):
     from ledgerline.operators.stock import check_stock
 
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     shop = read_shop(spark, folder)
     reqs = read_table(spark, folder, "order_requests")
     users = {r.id for r in shop.users.select("id").collect()}
@@ -221,7 +222,7 @@ def test_place_checked(spark, data_root, scale):
     from ledgerline.operators.audits import order_totals
     from ledgerline.operators.stock import place_checked
 
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     shop = read_shop(spark, folder)
     reqs = read_table(spark, folder, "order_requests")
     users = {r.id for r in shop.users.select("id").collect()}
@@ -244,7 +245,7 @@ def test_place_checked(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_product_log_replay_equals_serial(spark, data_root, scale):
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     shop = read_shop(spark, folder)
     changes = M.records(read_table(spark, folder, "product_changes").toPandas())
     want, _ = M.replay_products(M.records(shop.products.toPandas()), changes, _last(shop, "products"))
@@ -283,7 +284,7 @@ def test_product_log_edge_cases(spark):
 def test_request_log_replay_equals_serial(spark, data_root, scale):
     from ledgerline.operators.replay import replay_logs
 
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     shop = read_shop(spark, folder)
     logs = {n: read_table(spark, folder, n) for n in ("registrations", "product_changes", "order_requests", "status_changes")}
     counters = {r.table_name: r.last_id for r in shop.counters.collect()}
@@ -354,7 +355,7 @@ def test_check_stock_with_many_buckets(spark, data_root):
     """The bucketed prefix sums give the same admissions as one bucket."""
     from ledgerline.operators.stock import check_stock
 
-    folder = f"{data_root}/sf0.001"
+    folder = scale_dir(data_root, "sf0.001")
     shop = read_shop(spark, folder)
     reqs = read_table(spark, folder, "order_requests")
     one = {r.seq: r.outcome for r in check_stock(reqs, shop.users, shop.products).collect()}
@@ -388,7 +389,7 @@ def test_prefix_sums_bucketed_equal_plain(spark):
 def test_request_log_replay_many_buckets(spark, data_root, scale):
     from ledgerline.operators.replay import replay_logs
 
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     shop = read_shop(spark, folder)
     logs = [read_table(spark, folder, n) for n in ("registrations", "product_changes", "order_requests", "status_changes")]
     a = replay_logs(shop.users, shop.products, shop.orders, shop.items, shop.counters, *logs)

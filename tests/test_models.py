@@ -6,10 +6,12 @@ from ledgerline.operators import models as ML
 from ledgerline.plans import models as P
 from ledgerline.sources.tables import read_shop
 
+from helpers import scale_dir
+
 
 @pytest.mark.parametrize("scale", ["sf0.01"])
 def test_cancellation_heldout_auc(spark, data_root, scale):
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     shop = read_shop(spark, folder)
     scores = P.order_cancellation_model(spark, folder)
     assert scores.count() == shop.orders.count()
@@ -24,7 +26,7 @@ def test_cancellation_heldout_auc(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01"])
 def test_category_heldout_accuracy(spark, data_root, scale):
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     products = read_shop(spark, folder).products
     got = P.product_category_model(spark, folder)
     known = {r.cat for r in ML.known_categories(products).collect()}

@@ -5,12 +5,12 @@ from ledgerline.plans import audits as PA
 from ledgerline.plans import nightly as N
 from ledgerline.sources.tables import read_shop
 
-from helpers import assert_same, duck
+from helpers import assert_same, duck, scale_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_quarantine_matches_sql(spark, data_root, scale):
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     assert_same(N.quarantine_invalid_records(spark, folder), duck(folder, QUARANTINE_SQL))
 
 
@@ -27,7 +27,7 @@ def test_quarantine_clean_rows_break_nothing(spark, small):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_run_all_counts(spark, data_root, scale, tmp_path):
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     got = {r.audit_name: r.violations for r in N.audit_run_all(spark, folder).collect()}
     assert list(got) == list(N.ROW_AUDITS) or sorted(got) == sorted(N.ROW_AUDITS)
     for name in N.ROW_AUDITS:

@@ -5,7 +5,7 @@ from ledgerline.operators import reads as Q
 from ledgerline.plans import reads as P
 from ledgerline.sources.tables import read_shop
 
-from helpers import assert_same, duck
+from helpers import assert_same, duck, scale_dir
 
 CASES = [
     (P.users_list, Q.USERS_LIST_SQL),
@@ -24,7 +24,7 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_read_matches_sql(spark, data_root, scale, job, sql):
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     assert_same(job(spark, folder), duck(folder, sql))
 
 
@@ -50,7 +50,7 @@ def _brute_documents(shop):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_orders_detail_against_brute_force(spark, data_root, scale):
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     shop = read_shop(spark, folder)
     expected = _brute_documents(shop)
     got = P.orders_detail(spark, folder).collect()
@@ -79,7 +79,7 @@ def test_orders_lookup_detail(spark, small):
 def test_tables_export_round_trip(spark, data_root):
     from ledgerline.sources.export import read_export
 
-    folder = f"{data_root}/odd"
+    folder = scale_dir(data_root, "odd")
     report = {r.table_name: r.rows_written for r in P.tables_export(spark, folder).collect()}
     shop = read_shop(spark, folder)
     assert report == {
@@ -94,7 +94,7 @@ def test_tables_export_round_trip(spark, data_root):
 def test_export_is_exact(spark, data_root, tmp_path):
     from ledgerline.sources.export import export_shop, read_export
 
-    folder = f"{data_root}/odd"
+    folder = scale_dir(data_root, "odd")
     shop = read_shop(spark, folder)
     target = str(tmp_path / "export")
     export_shop(spark, shop, target)

@@ -6,6 +6,7 @@ import pytest
 from ledgerline.plans import sketches as P
 
 import serial as M
+from helpers import scale_dir
 
 
 def _items(spark, folder):
@@ -14,7 +15,7 @@ def _items(spark, folder):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_distinct_buyers_within_bounds(spark, data_root, scale):
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     items = _items(spark, folder)
     orders = {o["id"]: o["user_id"] for o in M.records(spark.read.parquet(f"{folder}/shop_orders.parquet").toPandas())}
     exact = {}
@@ -49,7 +50,7 @@ def test_sketch_path_for_large_counts(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_quantiles_rank_bounds(spark, data_root, scale):
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     values = {}
     for r in _items(spark, folder):
         if r["order_id"] is None:
@@ -68,7 +69,7 @@ def test_quantiles_rank_bounds(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_top_products(spark, data_root, scale):
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     units = {}
     for r in _items(spark, folder):
         if r["quantity"] is not None and r["quantity"] > 0 and r["product_id"] is not None:

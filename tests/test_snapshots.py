@@ -6,6 +6,7 @@ from ledgerline.plans import snapshots as P
 from ledgerline.sources import snapshots as SN
 
 import serial as M
+from helpers import scale_dir
 
 ALLOWED = M.ALLOWED
 
@@ -37,7 +38,7 @@ SCALES = ["sf0.001", "sf0.1", "odd"]
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_import_summary(spark, data_root, scale):
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     docs = _docs(spark, folder)
     want = {}
     for f, d in docs.items():
@@ -66,7 +67,7 @@ def test_truncated_body_is_quarantined(spark):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_snapshot_products(spark, data_root, scale):
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     want = []
     for f, d in _docs(spark, folder).items():
         if d is None:
@@ -81,7 +82,7 @@ def test_snapshot_products(spark, data_root, scale):
 def test_audit_snapshots(spark, data_root, scale):
     import re
 
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     want = {}
     for f, d in _docs(spark, folder).items():
         if d is None:
@@ -102,7 +103,7 @@ def test_audit_snapshots(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
 def test_consolidate(spark, data_root, scale):
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     docs = {f: d for f, d in _docs(spark, folder).items() if d is not None}
     got = {(r.table_name, r.file_name, r.old_id): r.new_id for r in P.snapshot_consolidate(spark, folder).collect()}
     for t in ("users", "products", "orders", "order_items"):

@@ -12,6 +12,7 @@ from ledgerline.sources.tables import read_shop, read_table
 from ledgerline.streaming import jobs as J
 
 import serial as M
+from helpers import scale_dir
 
 
 def split_log(folder, name, target, parts):
@@ -33,7 +34,7 @@ def as_dict(df, key="seq"):
 
 @pytest.fixture
 def folder(data_root):
-    return f"{data_root}/sf0.001"
+    return scale_dir(data_root, "sf0.001")
 
 
 def test_registrations_stream_equals_batch(spark, folder, tmp_path):
@@ -134,7 +135,7 @@ def test_order_requests_hourly(spark, folder, tmp_path, parts):
 
 @pytest.mark.parametrize("scale", ["sf0.01"])
 def test_login_failure_bursts(spark, data_root, tmp_path, scale):
-    folder = f"{data_root}/{scale}"
+    folder = scale_dir(data_root, scale)
     shop = read_shop(spark, folder)
     accounts = {(r.email, r.password) for r in shop.users.collect()}
     counts = {}
