@@ -95,16 +95,15 @@ def settle_admissions(
             {"before_upper": "_upper", "before_lower": "_lower"},
             single_bucket=not edges,
         )
-        verdict = (
-            sums.filter(F.col("state") == OPEN)
-            .groupBy("seq")
-            .agg(
-                F.bool_and(F.col("qty") + F.col("before_upper") <= F.col("available")).alias("_sure_fit"),
-                F.bool_or(F.col("qty") + F.col("before_lower") > F.col("available")).alias("_sure_miss"),
-            )
+        # Every request has at least one line, so the per-request aggregate of the
+        # lines carries every request's state: no join back to the state table.
+        verdict = sums.groupBy("seq").agg(
+            F.max("state").alias("state"),
+            F.bool_and(F.col("qty") + F.col("before_upper") <= F.col("available")).alias("_sure_fit"),
+            F.bool_or(F.col("qty") + F.col("before_lower") > F.col("available")).alias("_sure_miss"),
         )
         state = materialize(
-            state.join(verdict, "seq", "left").select(
+            verdict.select(
                 "seq",
                 F.when(F.col("state") != OPEN, F.col("state"))
                 .when(F.col("_sure_fit"), F.lit(ADMITTED))
