@@ -155,3 +155,46 @@ def test_hourly_with_many_buckets(spark, folder, tmp_path):
     a = J.order_requests_hourly(spark, folder, root=str(tmp_path / "a"))
     b = J.order_requests_hourly(spark, folder, root=str(tmp_path / "b"), rows_per_bucket=7)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_login_bursts_positive_case(spark, tmp_path):
+    """Made-up accounts and attempts: one burst of 6 failures, one window with only 4."""
+    import pyarrow as pa
+
+    shop = tmp_path / "shop"
+    spark.createDataFrame(
+        [(1, "A", "a@x.io", "right-password", "customer", dt.datetime(2024, 1, 1))],
+        "id bigint, name string, email string, password string, role string, created_at timestamp",
+    ).write.parquet(str(shop / "shop_users.parquet"))
+    for name, cols in [
+        ("shop_products", "id bigint, name string, description string, price double, stock bigint, category string, created_at timestamp"),
+        ("shop_orders", "id bigint, user_id bigint, total double, status string, created_at timestamp"),
+        ("order_items", "id bigint, order_id bigint, product_id bigint, quantity bigint, unit_price double"),
+        ("id_counters", "table_name string, last_id bigint"),
+    ]:
+        spark.createDataFrame([], cols).write.parquet(str(shop / f"{name}.parquet"))
+    base = dt.datetime(2025, 7, 1, 10, 0)
+    rows = []
+    for k in range(6):  # 6 failures between 10:01 and 10:06
+        rows.append((k + 1, "a@x.io", "wrong", base + dt.timedelta(minutes=1 + k)))
+    rows.append((7, "a@x.io", "right-password", base + dt.timedelta(minutes=7)))  # a success
+    for k in range(4):  # only 4 failures in the 10:15 window
+        rows.append((8 + k, "a@x.io", "wrong", base + dt.timedelta(minutes=16 + k)))
+    rows.append((12, "b@x.io", "", base + dt.timedelta(minutes=20)))  # missing field, not a failure
+    rows.append((13, "a@x.io", "wrong", base + dt.timedelta(hours=3)))
+    schema = pa.schema([("seq", pa.int64()), ("email", pa.string()), ("password", pa.string()),
+                        ("sent_at", pa.timestamp("us", tz="UTC")), ("received_at", pa.timestamp("us", tz="UTC"))])
+    src = tmp_path / "src"
+    src.mkdir()
+    for name, part, stamp in [("a", rows[:5], 1_700_000_000), ("b", rows[5:], 1_700_000_100)]:
+        cols = list(zip(*part))
+        table = pa.table([list(cols[0]), list(cols[1]), list(cols[2]), list(cols[3]), list(cols[3])], schema=schema)
+        pq.write_table(table, src / f"{name}.parquet")
+        os.utime(src / f"{name}.parquet", (stamp, stamp))
+    root = str(tmp_path / "out")
+    got = J.login_failure_bursts(spark, str(shop), source=str(src), root=root, max_files_per_trigger=1)
+    assert [(r.email, r.window_start, r.failures) for r in got.collect()] == [
+        ("a@x.io", dt.datetime(2025, 7, 1, 10, 0), 6)
+    ]
+    emitted = spark.read.parquet(f"{root}/bursts").collect()
+    assert [(r.email, r.failures) for r in emitted] == [("a@x.io", 6)]
