@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions import rules as R
+from ledgerline.sources.workspace import materialize, run_dir
 
 _TEXT = T.StringType()
 
@@ -171,30 +172,35 @@ def consolidate(parsed: DataFrame) -> Consolidated:
     the same mapping; a reference that matches nothing in its file becomes
     NULL.
     """
+    work = run_dir(parsed.sparkSession, "snapshot_consolidation")
+    parsed = materialize(parsed.filter("valid").select("file_name", "doc"), f"{work}/documents").withColumn(
+        "valid", F.lit(True)
+    )
     rows = {t: table_rows(parsed, t) for t in TABLE_FIELDS}
-    maps = []
-    for t, df in rows.items():
-        pairs = df.select("file_name", F.col("id").alias("old_id")).filter(
-            F.col("old_id").isNotNull()
-        ).distinct()
-        per_file = pairs.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
-        earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = per_file.select(
-            "file_name", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
-        )
-        within = Window.partitionBy("file_name").orderBy("old_id")
-        maps.append(
-            pairs.join(offsets, "file_name")
-            .select(
-                F.lit(t).alias("table_name"),
-                "file_name",
-                "old_id",
-                (F.col("_offset") + F.row_number().over(within)).cast("bigint").alias("new_id"),
-            )
-        )
-    id_map = maps[0]
-    for m in maps[1:]:
-        id_map = id_map.unionByName(m)
+    # Every table's (file, old id) pairs in one pipeline: one dedupe, one small
+    # per-(table, file) count table for the offsets, one numbering window.
+    pairs = None
+    for t in TABLE_FIELDS:
+        ids = rows[t].select(F.lit(t).alias("table_name"), "file_name", F.col("id").alias("old_id"))
+        pairs = ids if pairs is None else pairs.unionByName(ids)
+    pairs = pairs.filter(F.col("old_id").isNotNull()).distinct()
+    per_file = pairs.groupBy("table_name", "file_name").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("table_name").orderBy("file_name").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = per_file.select(
+        "table_name", "file_name", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    within = Window.partitionBy("table_name", "file_name").orderBy("old_id")
+    id_map = materialize(
+        pairs.join(offsets, ["table_name", "file_name"]).select(
+            "table_name",
+            "file_name",
+            "old_id",
+            (F.col("_offset") + F.row_number().over(within)).cast("bigint").alias("new_id"),
+        ),
+        f"{work}/id_map",
+    )
 
     def remap(df: DataFrame, col: str, table: str) -> DataFrame:
         m = id_map.filter(F.col("table_name") == table).select(
