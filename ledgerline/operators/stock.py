@@ -63,27 +63,32 @@ def settle_admissions(
 
     ``stock`` is (product_id, available). Every product of ``demand`` must be
     in ``stock``.
+
+    On inputs large enough to need several buckets, each round also retires
+    settled lines: a product's lines before its earliest open request can no
+    longer change, so their admitted units are folded into a per-product base
+    and the lines are dropped. Later rounds then work only on the lines that
+    can still matter.
     """
     spark = demand.sparkSession
     work = run_dir(spark, "stock_admission")
     lines = materialize(demand.join(stock, "product_id", "inner"), f"{work}/lines")
     edges = I.bucket_edges(lines, "seq", rows_per_bucket=rows_per_bucket)
-    lines = I.bucketize(lines, "seq", edges)
+    prune = bool(edges)
+    active = I.bucketize(lines, "seq", edges)
+    columns = active.columns
     state = materialize(
         lines.select("seq").distinct().withColumn("state", F.lit(OPEN)), f"{work}/state-0"
     )
+    base = None
     open_left = state.count()
     rounds = 0
     while open_left > 0:
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError(f"stock admission did not settle within {max_rounds} rounds")
-        marked = lines.join(state, "seq").select(
-            "seq",
-            "product_id",
-            "_bucket",
-            "qty",
-            "available",
+        marked = active.join(state, "seq").select(
+            *columns,
             "state",
             F.when(F.col("state") != REFUSED, F.col("qty")).otherwise(F.lit(0)).alias("_upper"),
             F.when(F.col("state") == ADMITTED, F.col("qty")).otherwise(F.lit(0)).alias("_lower"),
@@ -95,25 +100,56 @@ def settle_admissions(
             {"before_upper": "_upper", "before_lower": "_lower"},
             single_bucket=not edges,
         )
-        # Every request has at least one line, so the per-request aggregate of the
-        # lines carries every request's state: no join back to the state table.
+        if base is not None:
+            settled = F.coalesce(F.col("_base"), F.lit(0))
+            sums = sums.join(base, "product_id", "left").select(
+                *[c for c in sums.columns if c not in ("before_upper", "before_lower")],
+                (F.col("before_upper") + settled).alias("before_upper"),
+                (F.col("before_lower") + settled).alias("before_lower"),
+            )
         verdict = sums.groupBy("seq").agg(
             F.max("state").alias("state"),
             F.bool_and(F.col("qty") + F.col("before_upper") <= F.col("available")).alias("_sure_fit"),
             F.bool_or(F.col("qty") + F.col("before_lower") > F.col("available")).alias("_sure_miss"),
         )
-        state = materialize(
-            verdict.select(
-                "seq",
-                F.when(F.col("state") != OPEN, F.col("state"))
-                .when(F.col("_sure_fit"), F.lit(ADMITTED))
-                .when(F.col("_sure_miss"), F.lit(REFUSED))
-                .otherwise(F.lit(OPEN))
-                .alias("state"),
-            ),
-            f"{work}/state-{rounds}",
+        decided = verdict.select(
+            "seq",
+            F.when(F.col("state") != OPEN, F.col("state"))
+            .when(F.col("_sure_fit"), F.lit(ADMITTED))
+            .when(F.col("_sure_miss"), F.lit(REFUSED))
+            .otherwise(F.lit(OPEN))
+            .alias("state"),
         )
+        if prune:
+            # Requests whose lines were all retired keep their settled state.
+            decided = state.join(decided.withColumnRenamed("state", "_now"), "seq", "left").select(
+                "seq", F.coalesce("_now", "state").alias("state")
+            )
+        state = materialize(decided, f"{work}/state-{rounds}")
         open_left = state.filter(F.col("state") == OPEN).count()
+        if prune and open_left > 0:
+            current = active.join(state, "seq")
+            front = (
+                current.filter(F.col("state") == OPEN)
+                .groupBy("product_id")
+                .agg(F.min("seq").alias("_front"))
+            )
+            located = current.join(front, "product_id", "left")
+            retired = located.filter(F.col("_front").isNull() | (F.col("seq") < F.col("_front")))
+            gained = (
+                retired.filter(F.col("state") == ADMITTED)
+                .groupBy("product_id")
+                .agg(F.sum("qty").alias("_base"))
+            )
+            merged = gained if base is None else base.unionByName(gained)
+            base = materialize(
+                merged.groupBy("product_id").agg(F.sum("_base").alias("_base")),
+                f"{work}/base-{rounds}",
+            )
+            active = materialize(
+                located.filter(F.col("seq") >= F.col("_front")).select(*columns),
+                f"{work}/active-{rounds}",
+            )
     return state.select("seq", (F.col("state") == ADMITTED).alias("admitted"))
 
 

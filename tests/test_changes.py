@@ -396,3 +396,18 @@ def test_request_log_replay_many_buckets(spark, data_root, scale):
     b = replay_logs(shop.users, shop.products, shop.orders, shop.items, shop.counters, *logs, rows_per_bucket=11)
     assert a.order_outcomes.exceptAll(b.order_outcomes).count() == 0
     assert a.items.exceptAll(b.items).count() == 0
+
+
+@pytest.mark.parametrize("scale,bucket_rows", [("sf0.01", 997), ("odd", 101)])
+def test_check_stock_pruned_rounds_equal_serial(spark, data_root, scale, bucket_rows):
+    """With several buckets the rounds also retire settled lines; the outcomes stay serial."""
+    from ledgerline.operators.stock import check_stock
+
+    folder = scale_dir(data_root, scale)
+    shop = read_shop(spark, folder)
+    reqs = read_table(spark, folder, "order_requests")
+    users = {r.id for r in shop.users.select("id").collect()}
+    stock = {r.id: r.stock for r in shop.products.select("id", "stock").collect()}
+    want, _ = M.check_stock(users, stock, M.records(reqs.toPandas()))
+    got = {r.seq: r.outcome for r in check_stock(reqs, shop.users, shop.products, rows_per_bucket=bucket_rows).collect()}
+    assert got == want
