@@ -37,8 +37,11 @@ def latest_event_before(
     """For each row (``key``, ``seq``), add ``_event``: the event struct with the
     largest ``seq`` below the row's (events are ``key``, ``seq``, ``ev`` struct whose
     first field is its seq)."""
-    both = rows.withColumn("_is_row", F.lit(True)).withColumn("ev", F.lit(None).cast(events.schema["ev"].dataType)).unionByName(
-        events.withColumn("_is_row", F.lit(False)), allowMissingColumns=True
+    no_event = F.lit(None).cast(events.schema["ev"].dataType)
+    both = (
+        rows.withColumn("_is_row", F.lit(True))
+        .withColumn("ev", no_event)
+        .unionByName(events.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
     )
     bucketed = I.bucketize(both, "seq", edges, "_b")
     # Every (key, bucket) holding rows or events, with its latest event (NULL if none).
