@@ -370,3 +370,147 @@ def apply_product_log(products: DataFrame, changes: DataFrame, counters: DataFra
         table=table,
         counters=I.advance_counter(counters, "products", last_id + n_ok),
     )
+
+
+# ------------------------------------------------ SQL statements of the same results
+
+def _parsed(column: str = "raw_id") -> str:
+    return f"TRY_CAST(regexp_extract({column}, '^\\s*([+-]?[0-9]+)', 1) AS BIGINT)"
+
+
+def _counter(table: str) -> str:
+    return f"(SELECT coalesce(max(last_id), 0) FROM id_counters WHERE table_name = '{table}')"
+
+
+_BLANK_REGISTRATION = (
+    "name IS NULL OR name = '' OR email IS NULL OR email = '' OR password IS NULL OR password = ''"
+)
+
+
+def _registration_sql(strict: bool) -> str:
+    extra = (
+        "WHEN email NOT LIKE '%@%.%' THEN 'invalid_email' "
+        "WHEN length(password) < 8 THEN 'short_password' "
+        if strict
+        else ""
+    )
+    return f"""
+WITH r AS (
+  SELECT seq, email,
+         CASE WHEN {_BLANK_REGISTRATION} THEN 'missing_field' {extra}END AS rejected
+  FROM registrations),
+firsts AS (SELECT email, min(seq) AS seq FROM r WHERE rejected IS NULL GROUP BY email),
+accepted AS (SELECT f.seq FROM firsts f
+             WHERE NOT EXISTS (SELECT 1 FROM shop_users u WHERE u.email = f.email)),
+numbered AS (SELECT seq, {_counter('users')} + row_number() OVER (ORDER BY seq) AS user_id
+             FROM accepted)
+SELECT r.seq,
+       coalesce(r.rejected, CASE WHEN n.user_id IS NOT NULL THEN 'ok' ELSE 'duplicate_email' END)
+         AS outcome,
+       CAST(n.user_id AS BIGINT) AS user_id
+FROM r LEFT JOIN numbered n ON n.seq = r.seq
+"""
+
+
+USERS_REGISTER_SQL = _registration_sql(False)
+USERS_REGISTER_STRICT_SQL = _registration_sql(True)
+
+REGISTRATION_OUTCOMES_DAILY_SQL = f"""
+WITH o AS ({USERS_REGISTER_SQL})
+SELECT CAST(timezone('UTC', g.received_at) AS DATE) AS day, o.outcome, count(*) AS n
+FROM o JOIN registrations g ON g.seq = o.seq
+GROUP BY 1, 2
+"""
+
+ASSIGN_IDS_SQL = f"""
+SELECT seq, CAST({_counter('users')} + row_number() OVER (ORDER BY seq) AS BIGINT) AS id
+FROM registrations
+"""
+
+
+def _creation_sql(strict: bool) -> str:
+    extra = (
+        "WHEN NOT coalesce(price > 0, false) THEN 'invalid_price' "
+        "WHEN NOT coalesce(stock >= 0, false) THEN 'invalid_stock' "
+        if strict
+        else ""
+    )
+    return f"""
+WITH r AS (
+  SELECT seq,
+         CASE WHEN name IS NULL OR name = '' OR NOT coalesce(has_price, false)
+              THEN 'missing_field' {extra}END AS rejected
+  FROM product_changes WHERE action = 'create'),
+n AS (SELECT seq, {_counter('products')} + row_number() OVER (ORDER BY seq) AS product_id
+      FROM r WHERE rejected IS NULL)
+SELECT r.seq, coalesce(r.rejected, 'ok') AS outcome, CAST(n.product_id AS BIGINT) AS product_id
+FROM r LEFT JOIN n ON n.seq = r.seq
+"""
+
+
+PRODUCTS_CREATE_SQL = _creation_sql(False)
+PRODUCTS_CREATE_STRICT_SQL = _creation_sql(True)
+
+PRODUCTS_REPLACE_SQL = f"""
+WITH r AS (
+  SELECT {_parsed()} AS id, seq, name, coalesce(description, '') AS description, price, stock,
+         coalesce(category, '') AS category
+  FROM product_changes WHERE action = 'replace'),
+w AS (SELECT * FROM (SELECT r.*, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn
+                     FROM r WHERE id IS NOT NULL) WHERE rn = 1)
+SELECT p.id,
+       CASE WHEN w.id IS NOT NULL THEN w.name ELSE p.name END AS name,
+       CASE WHEN w.id IS NOT NULL THEN w.description ELSE p.description END AS description,
+       CASE WHEN w.id IS NOT NULL THEN w.price ELSE p.price END AS price,
+       CASE WHEN w.id IS NOT NULL THEN w.stock ELSE p.stock END AS stock,
+       CASE WHEN w.id IS NOT NULL THEN w.category ELSE p.category END AS category,
+       p.created_at
+FROM shop_products p LEFT JOIN w ON w.id = p.id
+"""
+
+PRODUCTS_DELETE_SQL = f"""
+SELECT id, name, description, price, stock, category, created_at FROM shop_products p
+WHERE NOT EXISTS (SELECT 1 FROM product_changes c
+                  WHERE c.action = 'delete' AND {_parsed('c.raw_id')} = p.id)
+"""
+
+PRODUCT_CHANGE_OUTCOMES_SQL = f"""
+WITH c AS (SELECT seq, action, {_parsed()} AS product_id FROM product_changes
+           WHERE action IN ('replace', 'delete'))
+SELECT seq, action, product_id,
+       CASE WHEN action = 'delete' THEN 'ok'
+            WHEN EXISTS (SELECT 1 FROM shop_products p WHERE p.id = c.product_id) THEN 'ok'
+            ELSE 'not_found' END AS outcome
+FROM c
+"""
+
+STATUS_CHANGE_OUTCOMES_SQL = f"""
+WITH s AS (SELECT seq, status, {_parsed()} AS order_id FROM status_changes)
+SELECT seq, order_id,
+       CASE WHEN status IS NULL OR status = '' THEN 'missing_field'
+            WHEN NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.id = s.order_id) THEN 'not_found'
+            ELSE 'ok' END AS outcome
+FROM s
+"""
+
+
+def _set_status_sql(strict: bool) -> str:
+    allowed = (
+        "AND status IN ('pending', 'processing', 'shipped', 'delivered', 'cancelled')"
+        if strict
+        else ""
+    )
+    return f"""
+WITH s AS (SELECT seq, status, {_parsed()} AS order_id FROM status_changes),
+v AS (SELECT * FROM s WHERE status IS NOT NULL AND status <> '' {allowed}
+        AND EXISTS (SELECT 1 FROM shop_orders o WHERE o.id = s.order_id)),
+w AS (SELECT order_id, arg_max(status, seq) AS new_status FROM v GROUP BY order_id)
+SELECT o.id, o.user_id, o.total,
+       CASE WHEN w.order_id IS NOT NULL THEN w.new_status ELSE o.status END AS status,
+       o.created_at
+FROM shop_orders o LEFT JOIN w ON w.order_id = o.id
+"""
+
+
+ORDERS_SET_STATUS_SQL = _set_status_sql(False)
+ORDERS_SET_STATUS_STRICT_SQL = _set_status_sql(True)

@@ -188,3 +188,12 @@ def decrement_stock(products: DataFrame, lines: DataFrame) -> DataFrame:
         "category",
         "created_at",
     )
+
+
+ORDERS_TOTAL_WEIGHTED_SQL = """
+WITH s AS (SELECT order_id, sum(quantity * CAST(unit_price AS DECIMAL(18,4))) AS computed
+           FROM order_items GROUP BY order_id)
+SELECT o.id, o.user_id, coalesce(CAST(s.computed AS DOUBLE), o.total) AS total, o.status,
+       o.created_at
+FROM shop_orders o LEFT JOIN s ON s.order_id = o.id
+"""

@@ -269,7 +269,7 @@ def dedupe_items(items: DataFrame) -> DataFrame:
 
 # ------------------------------------------------ SQL statements of the same results
 
-_PARSED_ID = r"TRY_CAST(regexp_extract(raw_id, '^\s*([+-]?[0-9]+)', 1) AS BIGINT)"
+PARSED_ID_SQL = r"TRY_CAST(regexp_extract(raw_id, '^\s*([+-]?[0-9]+)', 1) AS BIGINT)"
 
 USERS_LIST_SQL = "SELECT id, name, email, role, created_at FROM shop_users"
 
@@ -278,21 +278,21 @@ PRODUCTS_LIST_SQL = (
 )
 
 USERS_LOOKUP_SQL = f"""
-WITH k AS (SELECT seq, {_PARSED_ID} AS id FROM lookup_keys WHERE entity = 'user')
+WITH k AS (SELECT seq, {PARSED_ID_SQL} AS id FROM lookup_keys WHERE entity = 'user')
 SELECT k.seq, k.id, CASE WHEN u.id IS NULL THEN 'not_found' ELSE 'ok' END AS outcome,
        u.name, u.email, u.role, u.created_at
 FROM k LEFT JOIN shop_users u ON u.id = k.id
 """
 
 PRODUCTS_LOOKUP_SQL = f"""
-WITH k AS (SELECT seq, {_PARSED_ID} AS id FROM lookup_keys WHERE entity = 'product')
+WITH k AS (SELECT seq, {PARSED_ID_SQL} AS id FROM lookup_keys WHERE entity = 'product')
 SELECT k.seq, k.id, CASE WHEN p.id IS NULL THEN 'not_found' ELSE 'ok' END AS outcome,
        p.name, p.description, p.price, p.stock, p.category
 FROM k LEFT JOIN shop_products p ON p.id = k.id
 """
 
 LOOKUP_RESOLVE_SQL = f"""
-WITH k AS (SELECT seq, entity, {_PARSED_ID} AS id FROM lookup_keys),
+WITH k AS (SELECT seq, entity, {PARSED_ID_SQL} AS id FROM lookup_keys),
 known AS (SELECT 'user' AS entity, id FROM shop_users
           UNION ALL SELECT 'product', id FROM shop_products
           UNION ALL SELECT 'order', id FROM shop_orders)
