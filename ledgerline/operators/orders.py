@@ -197,3 +197,50 @@ SELECT o.id, o.user_id, coalesce(CAST(s.computed AS DOUBLE), o.total) AS total,
        o.created_at
 FROM shop_orders o LEFT JOIN s ON s.order_id = o.id
 """
+
+_PLACEMENT_SQL = """
+WITH l AS (
+  SELECT seq, pos, items[pos].product_id AS product_id, items[pos].quantity AS quantity
+  FROM (SELECT seq, items, unnest(range(1, len(items) + 1)) AS pos
+        FROM order_requests WHERE items IS NOT NULL)),
+p AS (SELECT l.*, pr.price, pr.id IS NOT NULL AS known
+      FROM l LEFT JOIN shop_products pr ON pr.id = l.product_id),
+agg AS (SELECT seq, min(CASE WHEN NOT known THEN pos END) AS bad_pos,
+               sum(coalesce(CAST(price AS DECIMAL(18,4)), 0)) AS flat
+        FROM p GROUP BY seq),
+v AS (
+  SELECT r.seq, r.items, a.bad_pos, a.flat,
+         CASE WHEN r.user_id IS NULL OR r.user_id = 0 OR r.items IS NULL OR len(r.items) = 0
+                THEN 'missing_field'
+              WHEN NOT EXISTS (SELECT 1 FROM shop_users u WHERE u.id = r.user_id)
+                THEN 'unknown_user'
+              WHEN a.bad_pos IS NOT NULL THEN 'unknown_product'
+              ELSE 'ok' END AS outcome
+  FROM order_requests r LEFT JOIN agg a ON a.seq = r.seq),
+n AS (SELECT seq, (SELECT coalesce(max(last_id), 0) FROM id_counters WHERE table_name = 'orders')
+                  + row_number() OVER (ORDER BY seq) AS order_id
+      FROM v WHERE outcome = 'ok')
+"""
+
+ORDERS_PLACE_SQL = _PLACEMENT_SQL + """
+SELECT v.seq, v.outcome,
+       CASE WHEN v.outcome = 'unknown_product' THEN v.items[v.bad_pos].product_id END
+         AS bad_product_id,
+       CAST(n.order_id AS BIGINT) AS order_id,
+       CASE WHEN v.outcome = 'ok' THEN CAST(v.flat AS DOUBLE) END AS total
+FROM v LEFT JOIN n ON n.seq = v.seq
+"""
+
+ORDERS_PLACE_ITEMS_SQL = _PLACEMENT_SQL + """
+SELECT CAST((SELECT coalesce(max(last_id), 0) FROM id_counters WHERE table_name = 'order_items')
+            + row_number() OVER (ORDER BY p.seq, p.pos) AS BIGINT) AS id,
+       CAST(n.order_id AS BIGINT) AS order_id, p.product_id, p.quantity, p.price AS unit_price
+FROM p JOIN n ON n.seq = p.seq
+"""
+
+STOCK_DECREMENT_SQL = _PLACEMENT_SQL.rstrip() + """,
+sold AS (SELECT p.product_id, sum(coalesce(p.quantity, 0)) AS sold
+           FROM p JOIN n ON n.seq = p.seq GROUP BY p.product_id)
+SELECT pr.id, CAST(pr.stock - coalesce(s.sold, 0) AS BIGINT) AS stock
+FROM shop_products pr LEFT JOIN sold s ON s.product_id = pr.id
+"""
