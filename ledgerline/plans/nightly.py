@@ -101,3 +101,13 @@ def quarantine_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
         {"quarantine": split.findings, **{f"clean_{k}": v for k, v in split.clean.items()}},
     )
     return written["quarantine"]
+
+
+def _count_of(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS audit_name, count(*) AS violations FROM ({sql.strip()})"
+
+
+# Violation counts of the nightly run, stated with the audits' own SQL.
+AUDIT_RUN_ALL_SQL = "\nUNION ALL\n".join(
+    _count_of(name, getattr(A, f"{name.upper()}_SQL")) for name in ROW_AUDITS
+)

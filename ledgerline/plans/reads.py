@@ -98,3 +98,12 @@ def tables_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the shop tables and counters as JSON to a new folder; rows written per table."""
     shop = read_shop(spark, folder)
     return export.export_shop(spark, shop, f"{run_dir(spark, 'tables_export')}/export")
+
+
+TABLES_EXPORT_SQL = """
+SELECT 'users' AS table_name, count(*) AS rows_written FROM shop_users
+UNION ALL SELECT 'products', count(*) FROM shop_products
+UNION ALL SELECT 'orders', count(*) FROM shop_orders
+UNION ALL SELECT 'order_items', count(*) FROM order_items
+UNION ALL SELECT 'counters', count(*) FROM id_counters
+"""

@@ -366,3 +366,50 @@ def login_failure_bursts(
     run_batches(_source(spark, folder, "login_attempts", source, max_files_per_trigger),
                 f"{root}/_checkpoint", handle)
     return totals()
+
+
+# ------------------------------------------------ SQL statements of the final results
+
+def _parsed_sql(column: str = "raw_id") -> str:
+    return f"TRY_CAST(regexp_extract({column}, '^\\s*([+-]?[0-9]+)', 1) AS BIGINT)"
+
+
+REGISTRATIONS_STREAM_SQL = C.USERS_REGISTER_SQL
+
+ORDERS_PLACE_STREAM_SQL = f"""
+SELECT seq, outcome, order_id, total FROM ({O.ORDERS_PLACE_SQL.strip()})
+"""
+
+STATUS_CHANGES_STREAM_SQL = f"""
+SELECT id, status FROM ({C.ORDERS_SET_STATUS_SQL.strip()})
+"""
+
+INVALID_STATUS_ALERTS_SQL = f"""
+WITH s AS (SELECT seq, status, {_parsed_sql()} AS order_id FROM status_changes)
+SELECT seq, order_id, status FROM s
+WHERE status IS NOT NULL AND status <> ''
+  AND status NOT IN ('pending', 'processing', 'shipped', 'delivered', 'cancelled')
+  AND EXISTS (SELECT 1 FROM shop_orders o WHERE o.id = s.order_id)
+"""
+
+ORDER_REQUESTS_HOURLY_SQL = """
+WITH r AS (
+  SELECT seq, user_id, items, sent_at,
+         max(sent_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM order_requests),
+counted AS (
+  SELECT *, to_timestamp(floor(epoch(sent_at) / 3600) * 3600) AS window_start
+  FROM r WHERE prior IS NULL OR sent_at >= prior - INTERVAL 24 HOURS)
+SELECT window_start, count(*) AS requests, CAST(sum(coalesce(len(items), 0)) AS BIGINT) AS lines,
+       count(DISTINCT user_id) AS users
+FROM counted GROUP BY window_start
+"""
+
+LOGIN_FAILURE_BURSTS_SQL = """
+WITH f AS (
+  SELECT a.email, to_timestamp(floor(epoch(a.received_at) / 900) * 900) AS window_start
+  FROM login_attempts a
+  WHERE a.email IS NOT NULL AND a.email <> '' AND a.password IS NOT NULL AND a.password <> ''
+    AND NOT EXISTS (SELECT 1 FROM shop_users u WHERE u.email = a.email AND u.password = a.password))
+SELECT email, window_start, count(*) AS failures FROM f GROUP BY 1, 2 HAVING count(*) >= 5
+"""
