@@ -514,3 +514,41 @@ FROM shop_orders o LEFT JOIN w ON w.order_id = o.id
 
 ORDERS_SET_STATUS_SQL = _set_status_sql(False)
 ORDERS_SET_STATUS_STRICT_SQL = _set_status_sql(True)
+
+PRODUCT_CHANGES_APPLY_SQL = f"""
+WITH creates AS (
+  SELECT seq, name, coalesce(description, '') AS description, price, stock,
+         coalesce(category, '') AS category, received_at
+  FROM product_changes
+  WHERE action = 'create' AND name IS NOT NULL AND name <> '' AND coalesce(has_price, false)),
+born AS (
+  SELECT {_counter('products')} + row_number() OVER (ORDER BY seq) AS id, name, description, price,
+         stock, category, received_at AS created_at, seq AS birth
+  FROM creates),
+catalog AS (
+  SELECT id, name, description, price, stock, category, created_at,
+         CAST(-9223372036854775808 AS BIGINT) AS birth
+  FROM shop_products
+  UNION ALL SELECT * FROM born),
+dels AS (
+  SELECT {_parsed()} AS id, max(seq) AS last_delete FROM product_changes
+  WHERE action = 'delete' GROUP BY 1),
+reps AS (
+  SELECT * FROM (
+    SELECT {_parsed()} AS id, seq, name, coalesce(description, '') AS description, price, stock,
+           coalesce(category, '') AS category,
+           row_number() OVER (PARTITION BY {_parsed()} ORDER BY seq DESC) AS rn
+    FROM product_changes WHERE action = 'replace')
+  WHERE rn = 1 AND id IS NOT NULL)
+SELECT CAST(k.id AS BIGINT) AS id,
+       CASE WHEN r.seq > k.birth THEN r.name ELSE k.name END AS name,
+       CASE WHEN r.seq > k.birth THEN r.description ELSE k.description END AS description,
+       CASE WHEN r.seq > k.birth THEN r.price ELSE k.price END AS price,
+       CASE WHEN r.seq > k.birth THEN r.stock ELSE k.stock END AS stock,
+       CASE WHEN r.seq > k.birth THEN r.category ELSE k.category END AS category,
+       k.created_at
+FROM catalog k
+LEFT JOIN dels d ON d.id = k.id
+LEFT JOIN reps r ON r.id = k.id
+WHERE d.last_delete IS NULL OR d.last_delete < k.birth
+"""

@@ -20,6 +20,7 @@ CASES = [
     (P.orders_set_status, C.ORDERS_SET_STATUS_SQL),
     (P.orders_set_status_strict, C.ORDERS_SET_STATUS_STRICT_SQL),
     (P.orders_total_weighted, O.ORDERS_TOTAL_WEIGHTED_SQL),
+    (P.product_changes_apply, C.PRODUCT_CHANGES_APPLY_SQL),
     (P.orders_place, O.ORDERS_PLACE_SQL),
     (P.orders_place_items, O.ORDERS_PLACE_ITEMS_SQL),
     (P.stock_decrement, O.STOCK_DECREMENT_SQL),
