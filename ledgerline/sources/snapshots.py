@@ -222,3 +222,86 @@ def consolidate(parsed: DataFrame) -> Consolidated:
     }
     counters_df = id_map.groupBy("table_name").agg(F.max("new_id").alias("last_id"))
     return Consolidated(id_map=id_map, tables=tables, counters=counters_df)
+
+
+# ------------------------------------------------ SQL statements of the same results
+
+_VALID_DOCUMENTS = """
+v AS (SELECT file_name, body FROM db_snapshots
+      WHERE json_valid(body) AND json_type(body) = 'OBJECT')"""
+
+
+def _elements(table: str) -> str:
+    return (
+        f"{table}_e AS (SELECT file_name, unnest(CAST(json_extract(body, '$.{table}') AS JSON[])) AS e "
+        f"FROM v WHERE json_type(json_extract(body, '$.{table}')) = 'ARRAY')"
+    )
+
+
+SNAPSHOT_IMPORT_SQL = f"""
+WITH {_VALID_DOCUMENTS},
+t AS (SELECT * FROM (VALUES ('users'), ('products'), ('orders'), ('order_items')) AS x(table_name))
+SELECT v.file_name, t.table_name,
+       CAST(coalesce(json_array_length(json_extract(v.body, '$.' || t.table_name)), 0) AS BIGINT)
+         AS n_rows,
+       TRY_CAST(json_extract_string(v.body, '$._counters.' || t.table_name) AS BIGINT) AS last_id
+FROM v, t
+"""
+
+SNAPSHOT_PRODUCTS_SQL = f"""
+WITH {_VALID_DOCUMENTS}, {_elements('products')}
+SELECT file_name,
+       TRY_CAST(json_extract_string(e, '$.id') AS BIGINT) AS id,
+       json_extract_string(e, '$.name') AS name,
+       json_extract_string(e, '$.description') AS description,
+       TRY_CAST(json_extract_string(e, '$.price') AS DOUBLE) AS price,
+       TRY_CAST(json_extract_string(e, '$.stock') AS BIGINT) AS stock,
+       json_extract_string(e, '$.category') AS category,
+       TRY_CAST(json_extract_string(e, '$.created_at') AS TIMESTAMPTZ) AS created_at
+FROM products_e
+"""
+
+AUDIT_SNAPSHOTS_SQL = f"""
+WITH {_VALID_DOCUMENTS}, {_elements('users')}, {_elements('products')}, {_elements('orders')},
+u AS (SELECT file_name, count(*) AS total_users,
+             count(*) FILTER (WHERE json_extract_string(e, '$.email') IS NOT NULL
+                              AND json_extract_string(e, '$.email') NOT LIKE '%@%.%') AS invalid_emails
+      FROM users_e GROUP BY 1),
+p AS (SELECT file_name, count(*) AS total_products,
+             count(*) FILTER (WHERE TRY_CAST(json_extract_string(e, '$.price') AS DOUBLE) < 0)
+               AS negative_price_products,
+             count(*) FILTER (WHERE TRY_CAST(json_extract_string(e, '$.stock') AS BIGINT) IS NULL
+                              OR TRY_CAST(json_extract_string(e, '$.stock') AS BIGINT) < 0)
+               AS invalid_stock_products
+      FROM products_e GROUP BY 1),
+o AS (SELECT file_name, count(*) AS total_orders,
+             count(*) FILTER (WHERE json_extract_string(e, '$.status') IS NOT NULL
+                              AND json_extract_string(e, '$.status') NOT IN
+                                  ('pending', 'processing', 'shipped', 'delivered', 'cancelled'))
+               AS invalid_status_orders
+      FROM orders_e GROUP BY 1)
+SELECT v.file_name,
+       CAST(coalesce(u.total_users, 0) AS BIGINT) AS total_users,
+       CAST(coalesce(u.invalid_emails, 0) AS BIGINT) AS invalid_emails,
+       CAST(coalesce(p.total_products, 0) AS BIGINT) AS total_products,
+       CAST(coalesce(p.negative_price_products, 0) AS BIGINT) AS negative_price_products,
+       CAST(coalesce(p.invalid_stock_products, 0) AS BIGINT) AS invalid_stock_products,
+       CAST(coalesce(o.total_orders, 0) AS BIGINT) AS total_orders,
+       CAST(coalesce(o.invalid_status_orders, 0) AS BIGINT) AS invalid_status_orders
+FROM v LEFT JOIN u USING (file_name) LEFT JOIN p USING (file_name) LEFT JOIN o USING (file_name)
+"""
+
+SNAPSHOT_CONSOLIDATE_SQL = f"""
+WITH {_VALID_DOCUMENTS}, {_elements('users')}, {_elements('products')}, {_elements('orders')},
+     {_elements('order_items')},
+pairs AS (
+  SELECT DISTINCT * FROM (
+    SELECT 'users' AS table_name, file_name, TRY_CAST(json_extract_string(e, '$.id') AS BIGINT) AS old_id FROM users_e
+    UNION ALL SELECT 'products', file_name, TRY_CAST(json_extract_string(e, '$.id') AS BIGINT) FROM products_e
+    UNION ALL SELECT 'orders', file_name, TRY_CAST(json_extract_string(e, '$.id') AS BIGINT) FROM orders_e
+    UNION ALL SELECT 'order_items', file_name, TRY_CAST(json_extract_string(e, '$.id') AS BIGINT) FROM order_items_e)
+  WHERE old_id IS NOT NULL)
+SELECT table_name, file_name, old_id,
+       CAST(row_number() OVER (PARTITION BY table_name ORDER BY file_name, old_id) AS BIGINT) AS new_id
+FROM pairs
+"""

@@ -114,3 +114,21 @@ def test_consolidate(spark, data_root, scale):
     for r in items:
         src = docs[r.file_name]
         assert (r.order_id is None) or any(got[("orders", r.file_name, o["id"])] == r.order_id for o in src["orders"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1", "odd"])
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (P.snapshot_import, SN.SNAPSHOT_IMPORT_SQL),
+        (P.snapshot_products, SN.SNAPSHOT_PRODUCTS_SQL),
+        (P.audit_snapshots, SN.AUDIT_SNAPSHOTS_SQL),
+        (P.snapshot_consolidate, SN.SNAPSHOT_CONSOLIDATE_SQL),
+    ],
+    ids=["import", "products", "audit", "consolidate"],
+)
+def test_snapshot_matches_sql(spark, data_root, scale, job, sql):
+    from helpers import assert_same, duck
+
+    folder = scale_dir(data_root, scale)
+    assert_same(job(spark, folder), duck(folder, sql))
