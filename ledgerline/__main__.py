@@ -5,7 +5,8 @@
 The job is named ``<module>.<function>`` under ``ledgerline.plans`` (or
 ``streaming.jobs.<function>``). Its result is shown, or written as Parquet
 to ``--out`` when given. Session settings come from ``spark-submit`` or the
-environment; the session time zone is set to UTC.
+environment; the session time zone is set to UTC and the Spark web UI is
+turned off (a batch job has no use for it).
 """
 
 from __future__ import annotations
@@ -29,7 +30,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    spark = (
+        SparkSession.builder.config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = resolve(args.job)(spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
