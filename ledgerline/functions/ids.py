@@ -6,7 +6,9 @@ cut into buckets of consecutive order values: the bucket edges are quantiles of
 the ordering column (so buckets are even however the values cluster), each
 bucket numbers its own rows with a window partitioned by bucket, and a small
 table of per-bucket counts gives each bucket its starting offset. Only that
-table (one row per bucket, bounded by ``max_buckets``) is broadcast.
+table (one row per bucket, bounded by ``max_buckets``) is broadcast. When all
+rows fit one bucket (at most ``ROWS_PER_BUCKET``), one window numbers them
+directly; no window ever holds more than one bucket of rows.
 """
 
 from __future__ import annotations
@@ -100,7 +102,13 @@ def assign_dense_ids(
     ordering columns must identify a row uniquely for the ids to be
     deterministic.
     """
-    bucketed = with_bucket(df, order_cols[0], rows_per_bucket, max_buckets, n_rows)
+    base = last_id if isinstance(last_id, Column) else F.lit(int(last_id))
+    edges = bucket_edges(df, order_cols[0], rows_per_bucket, max_buckets, n_rows)
+    if not edges:
+        # Few enough rows for one window task: no bucket offsets needed.
+        one = Window.partitionBy(F.lit(0)).orderBy(*order_cols)
+        return df.withColumn(id_col, (base + F.row_number().over(one)).cast("bigint"))
+    bucketed = bucketize(df, order_cols[0], edges)
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     ahead = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -108,7 +116,6 @@ def assign_dense_ids(
         F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_offset"),
     )
     within = Window.partitionBy("_bucket").orderBy(*order_cols)
-    base = last_id if isinstance(last_id, Column) else F.lit(int(last_id))
     return (
         bucketed.join(F.broadcast(offsets), "_bucket")
         .withColumn(id_col, (base + F.col("_offset") + F.row_number().over(within)).cast("bigint"))
