@@ -7,7 +7,7 @@ from ledgerline.operators import orders as O
 from ledgerline.plans import changes as P
 from ledgerline.sources.tables import read_shop, read_table
 
-import serial as M
+import serial_model as M
 from helpers import scale_dir
 
 SCALES = ["sf0.001", "odd"]

@@ -5,7 +5,7 @@ import pytest
 
 from ledgerline.plans import sketches as P
 
-import serial as M
+import serial_model as M
 from helpers import scale_dir
 
 

@@ -5,7 +5,7 @@ import pytest
 from ledgerline.plans import snapshots as P
 from ledgerline.sources import snapshots as SN
 
-import serial as M
+import serial_model as M
 from helpers import scale_dir
 
 ALLOWED = M.ALLOWED

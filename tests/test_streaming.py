@@ -11,7 +11,7 @@ from ledgerline.operators.stock import check_stock
 from ledgerline.sources.tables import read_shop, read_table
 from ledgerline.streaming import jobs as J
 
-import serial as M
+import serial_model as M
 from helpers import scale_dir
 
 
