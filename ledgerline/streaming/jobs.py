@@ -204,24 +204,32 @@ def invalid_status_alerts(
     spark: SparkSession, folder: str, source: str | None = None, root: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Changes the shop would store with a status outside the allowed five; ``seq, order_id, status``."""
+    """Changes the shop would store with a status outside the allowed five; ``seq, order_id, status``.
+
+    A stateless stream: each change is filtered and semi-joined with the
+    stored order ids (a stream-static join), and written through Spark's
+    Parquet file sink, whose commit log makes every alert appear exactly once
+    across restarts.
+    """
     shop = read_shop(spark, folder)
     root = _root(spark, "invalid_status_alerts", root)
-    log = BatchLog(spark, root)
     ids = shop.orders.select(F.col("id").alias("order_id"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        alerts = (
-            batch.withColumn("order_id", R.parse_id("raw_id"))
-            .filter(~R.is_blank("status") & ~R.status_allowed("status"))
-            .join(ids, "order_id", "left_semi")
-            .select("seq", "order_id", "status")
-        )
-        log.write("alerts", alerts, batch_id)
-
-    run_batches(_source(spark, folder, "status_changes", source, max_files_per_trigger),
-                f"{root}/_checkpoint", handle)
-    return log.read("alerts", "seq bigint, order_id bigint, status string").drop("batch")
+    alerts = (
+        _source(spark, folder, "status_changes", source, max_files_per_trigger)
+        .withColumn("order_id", R.parse_id("raw_id"))
+        .filter(~R.is_blank("status") & ~R.status_allowed("status"))
+        .join(ids, "order_id", "left_semi")
+        .select("seq", "order_id", "status")
+    )
+    query = (
+        alerts.writeStream.format("parquet")
+        .option("path", f"{root}/alerts")
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema("seq bigint, order_id bigint, status string").parquet(f"{root}/alerts")
 
 
 # ------------------------------------------------------------ hourly request counts

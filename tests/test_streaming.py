@@ -198,3 +198,19 @@ def test_login_bursts_positive_case(spark, tmp_path):
     ]
     emitted = spark.read.parquet(f"{root}/bursts").collect()
     assert [(r.email, r.failures) for r in emitted] == [("a@x.io", 6)]
+
+
+def test_invalid_status_alerts_restart(spark, folder, tmp_path):
+    full = {r.seq for r in J.invalid_status_alerts(spark, folder, root=str(tmp_path / "whole")).collect()}
+    staged = split_log(folder, "status_changes", str(tmp_path / "staged"), 4)
+    src = tmp_path / "src"
+    src.mkdir()
+    files = sorted(os.listdir(staged))
+    for f in files[:2]:
+        os.link(f"{staged}/{f}", src / f)
+    root = str(tmp_path / "out")
+    J.invalid_status_alerts(spark, folder, source=str(src), root=root, max_files_per_trigger=1)
+    for f in files[2:]:
+        os.link(f"{staged}/{f}", src / f)
+    again = [r.seq for r in J.invalid_status_alerts(spark, folder, source=str(src), root=root).collect()]
+    assert len(again) == len(set(again)) and set(again) == full
