@@ -23,55 +23,56 @@ from ledgerline.functions.ids import bucketize
 
 def exclusive_prefix_sums(
     df: DataFrame,
-    key: str,
+    key: str | list[str],
     order_col: str,
     values: dict[str, str],
     bucket_col: str = "_bucket",
     single_bucket: bool = False,
+    how: str = "sum",
 ) -> DataFrame:
     """Add, for each ``out: value`` pair, the sum of ``value`` over the key's earlier rows.
 
     Rows are ordered by ``order_col`` within a key (ties are not allowed);
     ``bucket_col`` must be a bucket index that never decreases with
     ``order_col``. With ``single_bucket`` (all rows in one bucket, as on small
-    inputs) the bucket offsets are all zero and are not computed.
+    inputs) the bucket offsets are all zero and are not computed. With
+    ``how="max"`` the running maximum is taken instead (NULL when the key has
+    no earlier row).
     """
-    earlier_rows = Window.partitionBy(key, bucket_col).orderBy(order_col).rowsBetween(
+    keys = [key] if isinstance(key, str) else list(key)
+    agg = F.sum if how == "sum" else F.max
+
+    def empty(c):
+        return F.coalesce(c, F.lit(0)) if how == "sum" else c
+
+    def combine(a, b):
+        return a + b if how == "sum" else F.greatest(a, b)
+
+    earlier_rows = Window.partitionBy(*keys, bucket_col).orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1
     )
     if single_bucket:
         return df.select(
-            *df.columns,
-            *[
-                F.coalesce(F.sum(v).over(earlier_rows), F.lit(0)).alias(out)
-                for out, v in values.items()
-            ],
+            *df.columns, *[empty(agg(v).over(earlier_rows)).alias(out) for out, v in values.items()]
         )
-    totals = df.groupBy(key, bucket_col).agg(
-        *[F.sum(v).alias(f"_bt_{out}") for out, v in values.items()]
+    totals = df.groupBy(*keys, bucket_col).agg(
+        *[agg(v).alias(f"_bt_{out}") for out, v in values.items()]
     )
-    earlier_buckets = Window.partitionBy(key).orderBy(bucket_col).rowsBetween(
+    earlier_buckets = Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = totals.select(
-        key,
+        *keys,
         bucket_col,
-        *[
-            F.coalesce(F.sum(f"_bt_{out}").over(earlier_buckets), F.lit(0)).alias(f"_bo_{out}")
-            for out in values
-        ],
+        *[empty(agg(f"_bt_{out}").over(earlier_buckets)).alias(f"_bo_{out}") for out in values],
     )
     within = df.select(
-        "*",
-        *[
-            F.coalesce(F.sum(v).over(earlier_rows), F.lit(0)).alias(f"_bw_{out}")
-            for out, v in values.items()
-        ],
+        "*", *[empty(agg(v).over(earlier_rows)).alias(f"_bw_{out}") for out, v in values.items()]
     )
-    joined = within.join(offsets, [key, bucket_col], "left")
+    joined = within.join(offsets, [*keys, bucket_col], "left")
     return joined.select(
         *df.columns,
-        *[(F.col(f"_bo_{out}") + F.col(f"_bw_{out}")).alias(out) for out in values],
+        *[combine(F.col(f"_bo_{out}"), F.col(f"_bw_{out}")).alias(out) for out in values],
     )
 
 

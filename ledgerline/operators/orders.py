@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import ids as I
 from ledgerline.functions import rules as R
+from ledgerline.functions.prefix import exclusive_prefix_sums
 from ledgerline.operators.audits import order_line_sums
 from ledgerline.sources.workspace import materialize, run_dir
 
@@ -244,3 +245,53 @@ sold AS (SELECT p.product_id, sum(coalesce(p.quantity, 0)) AS sold
 SELECT pr.id, CAST(pr.stock - coalesce(s.sold, 0) AS BIGINT) AS stock
 FROM shop_products pr LEFT JOIN sold s ON s.product_id = pr.id
 """
+
+
+def request_retries(
+    requests: DataFrame, window_hours: int = 72, rows_per_bucket: int = I.ROWS_PER_BUCKET
+) -> DataFrame:
+    """Order requests that re-send the body of a recent request from the same user.
+
+    A request is a retry when an earlier request (by seq) with the same
+    user_id and the same items list arrived at most ``window_hours`` before
+    it (clients retry after timeouts, sometimes days later). The latest earlier arrival per (user, body) is a keyed running
+    maximum over seq buckets, so a user or body with very many requests never
+    sits in one window partition, and no pairs are formed.
+    """
+    keyed = requests.filter(
+        F.col("user_id").isNotNull() & F.col("items").isNotNull() & (F.size("items") > 0)
+    ).select("seq", "user_id", F.to_json("items").alias("_body"), "received_at")
+    edges = I.bucket_edges(keyed, "seq", rows_per_bucket=rows_per_bucket)
+    previous = exclusive_prefix_sums(
+        I.bucketize(keyed, "seq", edges),
+        ["user_id", "_body"],
+        "seq",
+        {"previous_received_at": "received_at"},
+        single_bucket=not edges,
+        how="max",
+    )
+    gap = F.unix_micros("received_at") - F.unix_micros("previous_received_at")
+    return previous.filter(
+        F.col("previous_received_at").isNotNull() & (gap <= F.lit(window_hours * 3600 * 1_000_000))
+    ).select(
+        "seq",
+        "user_id",
+        "received_at",
+        "previous_received_at",
+        (gap / F.lit(1_000_000.0)).alias("gap_seconds"),
+    )
+
+
+ORDER_REQUEST_RETRIES_SQL = """
+WITH r AS (
+  SELECT seq, user_id, received_at,
+         max(received_at) OVER (PARTITION BY user_id, to_json(items) ORDER BY seq
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_received_at
+  FROM order_requests
+  WHERE user_id IS NOT NULL AND items IS NOT NULL AND len(items) > 0)
+SELECT seq, user_id, received_at, previous_received_at,
+       (epoch_us(received_at) - epoch_us(previous_received_at)) / 1000000.0 AS gap_seconds
+FROM r
+WHERE previous_received_at IS NOT NULL
+  AND epoch_us(received_at) - epoch_us(previous_received_at) <= 259200000000
+"""

@@ -274,3 +274,8 @@ def request_log_replay(spark: SparkSession, folder: str) -> DataFrame:
         )
         summary = part if summary is None else summary.unionByName(part)
     return summary.join(written["counters"], "table_name", "left").select("table_name", "rows", "last_id")
+
+
+def order_request_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """Order requests that re-send a recent body from the same user (client retries)."""
+    return O.request_retries(read_table(spark, folder, "order_requests"))

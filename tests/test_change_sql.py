@@ -24,6 +24,7 @@ CASES = [
     (P.orders_place, O.ORDERS_PLACE_SQL),
     (P.orders_place_items, O.ORDERS_PLACE_ITEMS_SQL),
     (P.stock_decrement, O.STOCK_DECREMENT_SQL),
+    (P.order_request_retries, O.ORDER_REQUEST_RETRIES_SQL),
 ]
 
 
@@ -32,3 +33,14 @@ CASES = [
 def test_change_matches_sql(spark, data_root, scale, job, sql):
     folder = scale_dir(data_root, scale)
     assert_same(job(spark, folder), duck(folder, sql))
+
+
+def test_retries_with_many_buckets(spark, data_root):
+    from ledgerline.sources.tables import read_table
+
+    folder = scale_dir(data_root, "sf0.01")
+    reqs = read_table(spark, folder, "order_requests")
+    a = O.request_retries(reqs)
+    b = O.request_retries(reqs, rows_per_bucket=53)
+    assert a.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
