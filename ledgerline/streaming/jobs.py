@@ -26,7 +26,14 @@ from ledgerline.operators import orders as O
 from ledgerline.operators.stock import check_stock
 from ledgerline.sources.tables import read_shop
 from ledgerline.sources.workspace import run_dir
-from ledgerline.streaming.runner import BatchLog, folder_stream, latest, run_batches, table_stream
+from ledgerline.streaming.runner import (
+    BatchLog,
+    folder_stream,
+    guard_seq_order,
+    latest,
+    run_batches,
+    table_stream,
+)
 
 COUNTERS = "table_name string, last_id bigint"
 
@@ -62,6 +69,7 @@ def registrations_stream(
     stored = shop.users.select("email")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        guard_seq_order(log, batch, batch_id)
         prior = log.read("accounts", ACCOUNTS, before=batch_id)
         last_id = prior.agg(F.max("id")).first()[0] or first_id
         emails = stored.unionByName(prior.select("email"))
@@ -99,6 +107,7 @@ def orders_place_stream(
     log = BatchLog(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        guard_seq_order(log, batch, batch_id)
         counters = latest(log, "counters", COUNTERS, batch_id)
         counters = shop.counters if counters is None else counters
         placed = O.place_orders(shop.users, shop.products, batch, counters)
@@ -137,6 +146,7 @@ def orders_check_stock_stream(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        guard_seq_order(log, batch, batch_id)
         remaining = latest(log, "stock", STOCK, batch_id)
         remaining = opening if remaining is None else remaining
         products = shop.products.select("id", "price").join(
@@ -276,6 +286,7 @@ def order_requests_hourly(
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        guard_seq_order(log, batch, batch_id)
         carried = log.read("progress", "max_sent timestamp", before=batch_id).agg(F.max("max_sent")).first()[0]
         rows = batch.select("seq", "user_id", "items", "sent_at")
         edges = I.bucket_edges(rows, "seq", rows_per_bucket=rows_per_bucket)

@@ -93,3 +93,25 @@ def latest(log: BatchLog, name: str, schema: str, before: int) -> DataFrame | No
     if last is None:
         return None
     return prev.filter(F.col("batch") == last).drop("batch")
+
+
+class OutOfOrderError(RuntimeError):
+    """A micro-batch holds requests older (by seq) than ones already applied."""
+
+
+def guard_seq_order(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
+    """Record this micro-batch's seq range; stop if it reaches back before earlier batches.
+
+    Jobs whose result depends on handling requests in seq order call this first,
+    so a source that delivers out of order fails loudly instead of giving a
+    different answer than the batch job.
+    """
+    low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+    if low is None:
+        return
+    applied = log.read("progress_seq", "max_seq bigint", before=batch_id).agg(F.max("max_seq")).first()[0]
+    if applied is not None and low <= applied:
+        raise OutOfOrderError(
+            f"micro-batch {batch_id} starts at seq {low}, but seq {applied} was already applied"
+        )
+    log.write("progress_seq", batch.sparkSession.createDataFrame([(high,)], "max_seq bigint"), batch_id)

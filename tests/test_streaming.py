@@ -214,3 +214,15 @@ def test_invalid_status_alerts_restart(spark, folder, tmp_path):
         os.link(f"{staged}/{f}", src / f)
     again = [r.seq for r in J.invalid_status_alerts(spark, folder, source=str(src), root=root).collect()]
     assert len(again) == len(set(again)) and set(again) == full
+
+
+def test_out_of_order_source_fails_loudly(spark, folder, tmp_path):
+    """Files delivered newest first break seq order; the stream stops instead of answering wrongly."""
+    from pyspark.errors import StreamingQueryException
+
+    src = split_log(folder, "registrations", str(tmp_path / "src"), 3)
+    files = sorted(os.listdir(src))
+    for k, f in enumerate(reversed(files)):
+        os.utime(f"{src}/{f}", (1_700_000_000 + k * 10, 1_700_000_000 + k * 10))
+    with pytest.raises(StreamingQueryException, match="already applied"):
+        J.registrations_stream(spark, folder, source=src, root=str(tmp_path / "out"), max_files_per_trigger=1)
