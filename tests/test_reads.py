@@ -120,3 +120,19 @@ def test_json_keeps_explicit_nulls_and_microseconds(spark, tmp_path):
     assert '"name":null' in text
     back = read_json(spark, path, df.schema).collect()
     assert back == df.collect()
+
+
+def test_export_finishes_after_a_stop(spark, data_root, tmp_path):
+    """A stopped export (tables written, no manifest) is not readable; a rerun completes it."""
+    from ledgerline.sources.export import export_shop, read_export, write_parquet
+
+    folder = scale_dir(data_root, "sf0.001")
+    shop = read_shop(spark, folder)
+    target = str(tmp_path / "export")
+    write_parquet(shop.users, f"{target}/users")  # what a stopped run leaves behind
+    with pytest.raises(Exception):
+        read_export(spark, target, fmt="parquet")
+    report = {r.table_name: r.rows_written for r in export_shop(spark, shop, target, fmt="parquet").collect()}
+    assert report["order_items"] == shop.items.count() and report["counters"] == shop.counters.count()
+    back = read_export(spark, target, fmt="parquet")
+    assert back["orders"].exceptAll(shop.orders).count() == 0 and shop.orders.exceptAll(back["orders"]).count() == 0
