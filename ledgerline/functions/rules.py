@@ -95,3 +95,13 @@ def status_invalid(status: Column | str) -> Column:
 def flag(c: Column) -> Column:
     """1 when the predicate holds, else 0 (NULL counts as not holding)."""
     return F.when(c, F.lit(1)).otherwise(F.lit(0))
+
+
+def size_or_zero(arr: Column | str) -> Column:
+    """Number of elements of an array, 0 when the array is NULL.
+
+    Written out rather than ``coalesce(size(...), 0)`` because with ANSI mode
+    off Spark's ``size`` of NULL is -1, not NULL.
+    """
+    a = col(arr)
+    return F.when(a.isNull(), F.lit(0)).otherwise(F.size(a))

@@ -110,7 +110,7 @@ def import_summary(parsed: DataFrame) -> DataFrame:
         *[
             F.struct(
                 F.lit(t).alias("table_name"),
-                F.coalesce(F.size(F.col(f"doc.{t}")), F.lit(0)).cast("bigint").alias("n_rows"),
+                R.size_or_zero(F.col(f"doc.{t}")).cast("bigint").alias("n_rows"),
                 F.col("doc._counters")[t].try_cast("bigint").alias("last_id"),
             )
             for t in TABLE_FIELDS
@@ -120,11 +120,11 @@ def import_summary(parsed: DataFrame) -> DataFrame:
 
 
 def _count(arr: str, pred) -> Column:
-    return F.coalesce(F.size(F.filter(F.col(arr), pred)), F.lit(0)).cast("bigint")
+    return R.size_or_zero(F.filter(F.col(arr), pred)).cast("bigint")
 
 
 def _total(arr: str) -> Column:
-    return F.coalesce(F.size(F.col(arr)), F.lit(0)).cast("bigint")
+    return R.size_or_zero(F.col(arr)).cast("bigint")
 
 
 def document_health(parsed: DataFrame) -> DataFrame:

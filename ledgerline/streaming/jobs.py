@@ -298,7 +298,7 @@ def order_requests_hourly(
             "partials",
             counted.groupBy("window_start").agg(
                 F.count(F.lit(1)).alias("requests"),
-                F.sum(F.coalesce(F.size("items"), F.lit(0))).cast("bigint").alias("lines"),
+                F.sum(R.size_or_zero("items")).cast("bigint").alias("lines"),
             ),
             batch_id,
         )

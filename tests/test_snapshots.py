@@ -132,3 +132,17 @@ def test_snapshot_matches_sql(spark, data_root, scale, job, sql):
 
     folder = scale_dir(data_root, scale)
     assert_same(job(spark, folder), duck(folder, sql))
+
+
+def test_absent_arrays_count_zero_without_ansi(spark, data_root):
+    """With ANSI mode off, size(NULL) is -1 in Spark; absent arrays must still count 0."""
+    folder = scale_dir(data_root, "sf0.1")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        from helpers import assert_same, duck
+
+        assert_same(P.snapshot_import(spark, folder), duck(folder, SN.SNAPSHOT_IMPORT_SQL))
+        assert_same(P.audit_snapshots(spark, folder), duck(folder, SN.AUDIT_SNAPSHOTS_SQL))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

@@ -226,3 +226,16 @@ def test_out_of_order_source_fails_loudly(spark, folder, tmp_path):
         os.utime(f"{src}/{f}", (1_700_000_000 + k * 10, 1_700_000_000 + k * 10))
     with pytest.raises(StreamingQueryException, match="already applied"):
         J.registrations_stream(spark, folder, source=src, root=str(tmp_path / "out"), max_files_per_trigger=1)
+
+
+def test_hourly_without_ansi(spark, folder, tmp_path):
+    """NULL item lists count 0 lines whatever the ANSI setting."""
+    from helpers import assert_same, duck
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        got = J.order_requests_hourly(spark, folder, root=str(tmp_path / "out"))
+        assert_same(got, duck(folder, J.ORDER_REQUESTS_HOURLY_SQL))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
