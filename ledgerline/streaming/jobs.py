@@ -182,30 +182,36 @@ def status_changes_stream(
 ) -> DataFrame:
     """Keep each order's status current from the status log; ``id, status``.
 
-    Each micro-batch logs, per order, its winning valid change with its seq;
-    the current status of an order is its logged change with the highest seq,
-    so changes that arrive late still apply by seq. The merged orders table is
-    written when the stream is drained.
+    Valid changes (non-empty status, an existing order: a stream-static semi
+    join) feed a streaming aggregation per order that keeps, in Spark's state
+    store, the change with the highest seq. In update mode each micro-batch
+    emits only the orders whose winner changed, and those rows are upserted
+    into the change log; changes that arrive late still lose to a higher seq.
+    The merged orders table is written when the stream is drained.
     """
     shop = read_shop(spark, folder)
     root = _root(spark, "status_changes_stream", root)
     log = BatchLog(spark, root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        outcomes = C.status_outcomes(shop.orders, batch)
-        log.write("outcomes", outcomes.select("seq", "order_id", "outcome"), batch_id)
-        winners = (
-            outcomes.filter(F.col("outcome") == "ok")
-            .groupBy("order_id")
-            .agg(F.max_by("status", "seq").alias("status"), F.max("seq").alias("seq"))
-        )
-        log.write("changes", winners, batch_id)
-
-    run_batches(_source(spark, folder, "status_changes", source, max_files_per_trigger),
-                f"{root}/_checkpoint", handle)
+    ids = shop.orders.select(F.col("id").alias("order_id"))
+    current = (
+        _source(spark, folder, "status_changes", source, max_files_per_trigger)
+        .withColumn("order_id", R.parse_id("raw_id"))
+        .filter(~R.is_blank("status"))
+        .join(ids, "order_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.max_by("status", "seq").alias("status"), F.max("seq").alias("seq"))
+    )
+    query = (
+        current.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: log.write("changes", batch, batch_id))
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
     changes = log.read("changes", "order_id bigint, status string, seq bigint")
-    current = changes.groupBy("order_id").agg(F.max_by("status", "seq").alias("_new_status"))
-    merged = C.merge_statuses(shop.orders, current)
+    latest = changes.groupBy("order_id").agg(F.max_by("status", "seq").alias("_new_status"))
+    merged = C.merge_statuses(shop.orders, latest)
     merged.write.mode("overwrite").parquet(f"{root}/orders")
     return spark.read.schema(S.ORDERS).parquet(f"{root}/orders").select("id", "status")
 

@@ -239,3 +239,21 @@ def test_hourly_without_ansi(spark, folder, tmp_path):
         assert_same(got, duck(folder, J.ORDER_REQUESTS_HOURLY_SQL))
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_status_stream_restart_keeps_state(spark, folder, tmp_path):
+    shop = read_shop(spark, folder)
+    changes = read_table(spark, folder, "status_changes")
+    want = {r.id: r.status for r in C.set_statuses(shop.orders, changes).table.collect()}
+    staged = split_log(folder, "status_changes", str(tmp_path / "staged"), 4)
+    src = tmp_path / "src"
+    src.mkdir()
+    files = sorted(os.listdir(staged))
+    for f in files[:2]:
+        os.link(f"{staged}/{f}", src / f)
+    root = str(tmp_path / "out")
+    J.status_changes_stream(spark, folder, source=str(src), root=root, max_files_per_trigger=1)
+    for f in files[2:]:
+        os.link(f"{staged}/{f}", src / f)
+    got = J.status_changes_stream(spark, folder, source=str(src), root=root, max_files_per_trigger=1)
+    assert {r.id: r.status for r in got.collect()} == want
