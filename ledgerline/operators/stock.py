@@ -24,7 +24,7 @@ one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.functions import ids as I
@@ -125,8 +125,13 @@ def settle_admissions(
             decided = state.join(decided.withColumnRenamed("state", "_now"), "seq", "left").select(
                 "seq", F.coalesce("_now", "state").alias("state")
             )
-        state = materialize(decided, f"{work}/state-{rounds}")
-        open_left = state.filter(F.col("state") == OPEN).count()
+        # The open count is observed while the state is written: no extra job.
+        watch = Observation(f"admission-round-{rounds}")
+        state = materialize(
+            decided.observe(watch, F.count_if(F.col("state") == OPEN).alias("open")),
+            f"{work}/state-{rounds}",
+        )
+        open_left = watch.get["open"]
         if prune and open_left > 0:
             current = active.join(state, "seq")
             front = (
