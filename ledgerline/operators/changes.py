@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.functions import ids as I
@@ -39,6 +39,20 @@ class Applied:
     added: DataFrame | None = None
 
 
+def _stored_with_count(df: DataFrame, job: str) -> tuple[DataFrame, int]:
+    """``df`` stored once in the shared folder, and its row count observed while writing.
+
+    The accepted requests are counted (to size the id buckets) and numbered;
+    storing them first means their validation and joins run once.
+    """
+    watch = Observation(f"{job}-accepted")
+    stored = materialize(
+        df.observe(watch, F.count(F.lit(1)).alias("rows")),
+        f"{run_dir(df.sparkSession, job)}/accepted",
+    )
+    return stored, int(watch.get["rows"])
+
+
 # ---------------------------------------------------------------- users
 
 def registration_outcomes(
@@ -64,8 +78,9 @@ def registration_outcomes(
         .agg(F.min("seq").alias("seq"))
     )
     stored = users.select("email").filter(F.col("email").isNotNull())
-    accepted = firsts.join(stored, "email", "left_anti").select("seq")
-    n_ok = accepted.count()
+    accepted, n_ok = _stored_with_count(
+        firsts.join(stored, "email", "left_anti").select("seq"), "registrations"
+    )
     numbered = I.assign_dense_ids(accepted, ["seq"], last_id, "user_id", n_rows=n_ok)
     return checked.join(numbered, "seq", "left").select(
         "seq",
@@ -141,8 +156,9 @@ def product_creation_outcomes(
             ~F.coalesce(F.col("price") > 0, F.lit(False)), F.lit("invalid_price")
         ).when(~F.coalesce(F.col("stock") >= 0, F.lit(False)), F.lit("invalid_stock"))
     checked = requests.select("seq", reason.alias("_rejected"))
-    accepted = checked.filter(F.col("_rejected").isNull()).select("seq")
-    n_ok = accepted.count()
+    accepted, n_ok = _stored_with_count(
+        checked.filter(F.col("_rejected").isNull()).select("seq"), "product_creations"
+    )
     numbered = I.assign_dense_ids(accepted, ["seq"], last_id, "product_id", n_rows=n_ok)
     return checked.join(numbered, "seq", "left").select(
         "seq", F.coalesce("_rejected", F.lit("ok")).alias("outcome"), "product_id"
