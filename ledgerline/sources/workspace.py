@@ -70,3 +70,29 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+class RunFolder:
+    """The folder of one run's intermediate tables, under the shared folder.
+
+    ``store`` cuts lineage by writing a table and reading it back; ``remove``
+    deletes tables this run stored, once nothing reads them any more.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.path = run_dir(spark, job)
+        self._made: set[str] = set()
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        out = materialize(df, f"{self.path}/{name}")
+        self._made.add(name)
+        return out
+
+    def remove(self, *names: str) -> None:
+        for name in names:
+            if name not in self._made:
+                raise ValueError(f"{name} was not stored by this run")
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._made.discard(name)
