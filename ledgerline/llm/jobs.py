@@ -5,13 +5,27 @@ Every job is a function (spark, folder) -> DataFrame over all of its table.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import quality_rules, secrets, sharding
+from ledgerline.llm import (
+    decontamination,
+    quality_rules,
+    secrets,
+    sentencepieces,
+    sharding,
+    simhash,
+    token_files,
+)
 from ledgerline.sources.workspace import RunFolder
 
 SHARDS = 8
+#: File names in the tokenizer folder, which TOKENIZER_DIR names by default.
+BYTE_BPE = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +101,71 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: s["copied"])).cast("long").alias("n_copied"),
     )
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A tokenizer file; the folder defaults to the environment's TOKENIZER_DIR."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def write_token_files(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as flat token files and check each document read back from them."""
+    run = RunFolder(spark, "write_token_files")
+    manifest = token_files.write_tokens(
+        _table(spark, folder, "documents"),
+        tokenizer_file(BYTE_BPE, tokenizer_dir).read_text("utf-8"),
+        run,
+    )
+    return token_files.read_tokens(manifest, run).select(
+        F.col("key").alias("doc_id"),
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def encode_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to its text."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    encoded = sentencepieces.encode_documents(
+        documents.withColumn("sha", F.sha2("text", 256)),
+        tokenizer_file(PIECES, tokenizer_dir).read_bytes(),
+        keep=["doc_id", "sha"],
+    )
+    return encoded.select(
+        "document.doc_id",
+        F.size("ids").cast("long").alias("n_pieces"),
+        "ids",
+        (F.sha2("decoded", 256) == F.coalesce("document.sha", F.sha2(F.lit(""), 256))).alias(
+            "round_trip"
+        ),
+    )
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash and the smallest id of its near-duplicate group."""
+    grouped = simhash.group_near_copies(
+        _table(spark, folder, "documents"), RunFolder(spark, "group_near_copies"), keep=["doc_id"]
+    )
+    return grouped.select(
+        "document.doc_id",
+        F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
+        "component_id",
+    )
+
+
+def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which items."""
+    found = decontamination.find_benchmark(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark"), keep=["doc_id"]
+    )
+    return found.select(
+        "document.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

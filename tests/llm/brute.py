@@ -6,6 +6,8 @@ import hashlib
 import re
 from collections import Counter
 
+import xxhash
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SECRETS = (
     (
@@ -52,3 +54,53 @@ def secret_spans(text):
     )
     listed = ",".join(f"{SECRETS[k][0]}:{a}:{b}" for a, k, b in found)
     return found, hashlib.sha256(listed.encode()).hexdigest()
+
+
+def simhash(text):
+    w = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    if not w:
+        return 0
+    n = min(3, len(w))
+    hashes = [
+        xxhash.xxh64_intdigest(" ".join(w[i : i + n]).encode(), 42) for i in range(len(w) - n + 1)
+    ]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def components(prints, radius=3):
+    """Smallest id reachable per id, comparing all pairs of distinct fingerprints."""
+    parent = {p: p for p in set(prints.values())}
+
+    def top(p):
+        while parent[p] != p:
+            p = parent[p]
+        return p
+
+    distinct = list(parent)
+    for i, a in enumerate(distinct):
+        for b in distinct[:i]:
+            if (a ^ b).bit_count() <= radius:
+                parent[top(a)] = top(b)
+    least = {}
+    for doc, p in prints.items():
+        least[top(p)] = min(doc, least.get(top(p), doc))
+    return {doc: least[top(p)] for doc, p in prints.items()}
+
+
+def benchmark_hits(text, items, width=10):
+    """(words, words hit, items found) of one text, trying every window everywhere."""
+    split = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    fold = lambda t: split.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    w, hit, found = fold(text), set(), set()
+    places = {}
+    for n in {min(width, len(fold(t))) for _, t in items} - {0}:
+        for i in range(len(w) - n + 1):
+            places.setdefault(tuple(w[i : i + n]), []).append(i)
+    for item, t in items:
+        x = fold(t)
+        for i in range(max(1, len(x) - width + 1) if x else 0):
+            window = tuple(x[i : i + width])
+            for at in places.get(window, []):
+                hit.update(range(at, at + len(window)))
+                found.add(str(item))
+    return len(w), len(hit), sorted(found)
