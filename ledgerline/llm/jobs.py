@@ -18,6 +18,7 @@ from ledgerline.llm import (
     sentencepieces,
     sharding,
     simhash,
+    substrings,
     token_files,
 )
 from ledgerline.sources.workspace import RunFolder
@@ -169,3 +170,13 @@ def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document an earlier one already holds, and a digest of the rest."""
+    left = substrings.remove_repeats(
+        _table(spark, folder, "documents"), RunFolder(spark, "remove_repeated_passages"), keep=["doc_id"]
+    )
+    return left.select(
+        "document.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -104,3 +104,21 @@ def benchmark_hits(text, items, width=10):
                 hit.update(range(at, at + len(window)))
                 found.add(str(item))
     return len(w), len(hit), sorted(found)
+
+
+def without_repeats(texts, width=13):
+    """Per id: (words, words removed, text left), from the first holder of every window."""
+    split, first = {i: words(t) for i, t in texts.items()}, {}
+    for i in sorted(split):
+        for k in range(len(split[i]) - width + 1):
+            first.setdefault(tuple(split[i][k : k + width]), i)
+    out = {}
+    for i, w in split.items():
+        gone = {
+            k + j
+            for k in range(len(w) - width + 1)
+            if first[tuple(w[k : k + width])] < i
+            for j in range(width)
+        }
+        out[i] = (len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone))
+    return out
