@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     decontamination,
+    languages,
+    quality_model,
     quality_rules,
     secrets,
     sentencepieces,
@@ -180,3 +182,22 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return left.select(
         "document.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def identify_page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page, with its probability."""
+    return languages.identify_languages(
+        _table(spark, folder, "pages"),
+        _table(spark, folder, "documents"),
+        RunFolder(spark, "identify_page_languages"),
+    )
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is good, learnt from the labels that are not held out."""
+    scored = quality_model.score_documents(
+        _table(spark, folder, "documents"),
+        _table(spark, folder, "labels"),
+        RunFolder(spark, "score_quality"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
