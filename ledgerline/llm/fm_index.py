@@ -75,12 +75,13 @@ class FMIndex:
         return self._descend(symbol, low) + shift, self._descend(symbol, high) + shift
 
     def matching_statistics(
-        self, symbols: np.ndarray, ends: np.ndarray, threshold: int
+        self, symbols: np.ndarray, ends: np.ndarray, threshold: int, copies: int = 1
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each end position in ``symbols``: match length, up to the threshold, and suffix interval.
 
         The length is that of the longest stretch ending there that the indexed
-        text holds, without crossing symbol 0.
+        text holds at least ``copies`` times, without crossing symbol 0. With 2, a
+        part of the indexed text itself is matched with the rest of it only.
         """
         text = np.searchsorted(self.alphabet, symbols)
         text[text == len(self.alphabet)] = 0
@@ -93,7 +94,7 @@ class FMIndex:
             symbol = text[ends[active] - step]
             active, symbol = active[symbol > 0], symbol[symbol > 0]
             lo, hi = self.extend(symbol, low[active], high[active])
-            found = lo < hi
+            found = hi - lo >= copies
             active = active[found]
             low[active], high[active] = lo[found], hi[found]
             length[active] = step + 1

@@ -22,6 +22,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,9 @@ from ledgerline.sources.workspace import RunFolder
 WINDOW = 13
 RUN = 4
 #: Words in one index; a shard with more is indexed in several, cut between anchors.
-INDEX_WORDS = 400_000
+INDEX_WORDS = 100_000
+#: Bytes of a word's hash that segments carry.
+CODE = 5
 #: Documents with one anchor per sub-shard; the windows of a busier anchor are dealt over more.
 DOCUMENTS_PER_SHARD = 20_000
 #: The id of a document without one: no document comes after it.
@@ -103,12 +106,27 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _plain(value: pa.Scalar) -> str:
-    return value.as_py() or ""
+    """A text, which may be packed."""
+    value = value.as_py() or ""
+    return value if isinstance(value, str) else _unpack(value).decode()
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress texts before they are shuffled: a text packs better by itself than among rows."""
+    pack = zstandard.ZstdCompressor(3).compress
+    for batch in batches:
+        at = batch.schema.get_field_index("text")
+        texts = pa.array([pack(_plain(t).encode()) for t in batch.column(at)], pa.binary())
+        yield batch.set_column(at, "text", texts)
+
+
+def _unpack(data: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(data)
 
 
 def _read_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _slices(batches):
-        words, owner = word_hashes(batch.column("text").to_pylist())
+        words, owner = word_hashes([_plain(t) for t in batch.column("text")])
         at, anchors = window_anchors(words, owner)
         texts = owner[at]
         new = np.ones(len(at), bool)
@@ -123,7 +141,7 @@ def _read_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _slices(batches):
-        words, owner = word_hashes(batch.column("text").to_pylist())
+        words, owner = word_hashes([_plain(t) for t in batch.column("text")])
         at, anchors = window_anchors(words, owner)
         lists = batch.column("shared")
         shared, places = np.unique(
@@ -146,8 +164,10 @@ def _read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         ends = np.append(starts[1:], len(at))[: len(starts)]
         first = np.searchsorted(owner, np.arange(batch.num_rows))
         texts = owner[at[starts]]
+        codes = words.view(np.uint8).reshape(-1, 8)[:, :CODE].tobytes()
         content = [
-            words[at[a] : at[b - 1] + WINDOW].tobytes() for a, b in zip(starts.tolist(), ends.tolist())
+            codes[a * CODE : b * CODE]
+            for a, b in zip(at[starts].tolist(), (at[ends - 1] + WINDOW).tolist())
         ]
         yield pa.record_batch(
             [
@@ -165,15 +185,21 @@ def _read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def earliest_holders(segments: Sequence[bytes], ids: np.ndarray) -> list[np.ndarray]:
     """For each window of each segment: the smallest id among the segments that hold it."""
-    parts = [np.frombuffer(s, np.uint64) for s in segments]
-    gap = np.zeros(1, np.uint64)
-    text = np.concatenate([x for p in parts for x in (p, gap)])
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
+    codes = np.frombuffer(bytes(CODE).join([*segments, b""]), np.uint8).reshape(-1, CODE)
+    text = np.zeros((len(codes), 8), np.uint8)
+    text[:, :CODE] = codes
+    text = text.view(np.uint64).ravel()
+    sizes = np.fromiter(map(len, segments), np.int64, len(segments)) // CODE + 1
     index = FMIndex(text)
     owners = np.repeat(ids, sizes)
     inside = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     ends = np.flatnonzero((inside >= WINDOW - 1) & (text != 0))
-    length, low, high = index.matching_statistics(text, ends, WINDOW)
+    length, low, high = index.matching_statistics(text, ends, WINDOW, copies=2)
+    shared = length == WINDOW
+    found = owners[ends]
+    if not shared.any():
+        return np.split(found, np.cumsum(sizes - WINDOW)[:-1])
+    low, high = low[shared], high[shared]
     # Equal windows share one interval of suffixes, and intervals do not overlap.
     holders = np.append(owners, NO_ID)[index.suffixes]
     bounds, which = np.unique(low, return_inverse=True)
@@ -181,7 +207,7 @@ def earliest_holders(segments: Sequence[bytes], ids: np.ndarray) -> list[np.ndar
     tops[which] = high
     edges = np.stack((bounds, tops), 1).ravel()
     least = np.minimum.reduceat(np.append(holders, NO_ID), edges)[::2]
-    found = np.where(length == WINDOW, least[which], NO_ID)
+    found[shared] = least[which]
     return np.split(found, np.cumsum(sizes - WINDOW)[:-1])
 
 
@@ -193,20 +219,21 @@ def _match_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         return pa.record_batch(
             [
                 rows["segment"].combine_chunks(),
+                pa.array([f.min() for f in found], pa.int64()),
                 pa.array([f.tobytes() for f in found], pa.binary()),
             ],
-            ["segment", "holders"],
+            ["segment", "least", "holders"],
         )
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
-        if sum(b.column("words").nbytes for b in held) < 8 * INDEX_WORDS:
+        if sum(b.column("words").nbytes for b in held) < CODE * INDEX_WORDS:
             continue
         rows = pa.Table.from_batches(held)
         keys = np.stack([rows[k].to_numpy() for k in ("anchor", "sub")], 1)
         new = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-        sizes = np.cumsum([len(w) // 8 for w in rows["words"].to_pylist()])
+        sizes = np.cumsum([len(w) // CODE for w in rows["words"].to_pylist()])
         start = 0
         for end, following in zip(new, [*new[1:], len(rows)]):
             done = sizes[start - 1] if start else 0
@@ -268,10 +295,15 @@ def remove_repeats(
         F.col(f"`{text}`").alias("text"),
         F.struct(*[F.col(f"`{c}`") for c in carried]).alias("document"),
     )
+    kind = rows.schema["document"].dataType.simpleString()
     texts = rows.select("id", "print", "text")
-    anchored = run.store(
-        texts.mapInArrow(_read_anchors, "id long, print long, anchors array<long>"), "anchors"
-    ).select("id", "print", F.explode("anchors").alias("anchor"))
+    read = run.store(
+        texts.mapInArrow(_read_anchors, "id long, print long, anchors array<long>").withColumn(
+            "row", F.monotonically_increasing_id()
+        ),
+        "anchors",
+    )
+    anchored = read.select("row", "id", F.explode("anchors").alias("anchor"))
     shared = run.store(
         anchored.groupBy("anchor")
         .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
@@ -280,17 +312,24 @@ def remove_repeats(
         "shared",
     )
     candidates = (
-        anchored.join(shared, "anchor")
-        .groupBy("id", "print")
-        .agg(F.collect_set(F.struct("anchor", "shards")).alias("shared"))
+        anchored.select("row", "anchor")
+        .join(shared, "anchor")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("anchor", "shards")).alias("shared"))
+        .join(read.select("row", "id", "print"), "row")
+        .dropDuplicates(["id", "print"])
+        .select("id", "print", "shared")
     )
     segments = run.store(
-        texts.join(candidates, ["id", "print"]).mapInArrow(
+        texts.mapInArrow(_pack, "id long, print long, text binary")
+        .join(candidates, ["id", "print"])
+        .mapInArrow(
             _read_segments,
             "id long, print long, at int, anchor long, sub int, segment binary, words binary",
         ),
         "segments",
     )
+    run.remove("anchors", "shared")
     distinct = segments.groupBy("anchor", "sub", "segment").agg(
         F.min("id").alias("id"), F.first("words").alias("words")
     )
@@ -298,16 +337,17 @@ def remove_repeats(
         distinct.repartition("anchor", "sub")
         .sortWithinPartitions("anchor", "sub")
         .select("anchor", "sub", "id", "segment", "words")
-        .mapInArrow(_match_shards, "segment binary, holders binary"),
+        .mapInArrow(_match_shards, "segment binary, least long, holders binary"),
         "holders",
     )
     repeats = (
         segments.select("id", "print", "at", "segment")
         .join(holders, "segment")
+        .where("least < id")
         .groupBy("id", "print")
         .agg(F.collect_list(F.struct("at", "holders")).alias("repeats"))
     )
-    joined = rows.join(repeats, ["id", "print"], "left")
+    packed = rows.mapInArrow(_pack, f"id long, print long, text binary, document {kind}")
+    joined = packed.join(repeats, ["id", "print"], "left")
     result = "n_words long, n_removed long, kept string"
-    kind = rows.schema["document"].dataType.simpleString()
     return joined.mapInArrow(_drop_repeats, f"document {kind}, {result}")
