@@ -9,6 +9,40 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+class Memory:
+    """Remembers the packed ids of words, and forgets those not met for a while.
+
+    Two generations hold up to ``chars`` characters of words each; a word met
+    again moves to the newer one.
+    """
+
+    def __init__(self, chars: int = 5_000_000):
+        self.known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._chars, self._most = 0, chars
+
+    def turn(self) -> None:
+        """Start a new generation if the current one is full; call between batches."""
+        if self._chars > self._most:
+            self._older, self.known, self._chars = self.known, {}, 0
+
+    def unknown(self, words: list[str]) -> list[str]:
+        """The words without remembered ids."""
+        new = []
+        for word in words:
+            if word not in self.known:
+                ids = self._older.get(word)
+                if ids is None:
+                    new.append(word)
+                else:
+                    self.add(word, ids)
+        return new
+
+    def add(self, word: str, ids: bytes) -> None:
+        self.known[word] = ids
+        self._chars += len(word)
+
+
 def gather(parts: Sequence[bytes], dtype: np.dtype, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The chosen parts in a row, as one flat array, and the length of each choice."""
     sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // dtype.itemsize

@@ -25,11 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from ledgerline.llm.gather import encode_words, gather
+from ledgerline.llm.gather import Memory, encode_words, gather
 
 MARK = "▁"
-#: Characters of words whose ids a worker remembers.
-REMEMBERED_CHARS = 6_000_000
 _ID = np.dtype("i4")
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
@@ -60,8 +58,7 @@ class PieceCodec:
         self._worst = min(self._scores.values()) - 10
         self._longest = max(map(len, self._ids))
         self._stays: dict[tuple[str, str], bool] = {}
-        self._known: dict[str, list[int]] = {}
-        self._chars = 0
+        self._memory = Memory()
         if self._merging:
             # Pieces that merging never leaves whole can end no segmentation.
             self._ids = {p: i for p, i in self._ids.items() if self._merge(p) == [p]}
@@ -140,16 +137,16 @@ class PieceCodec:
             yield word, found[::-1]
 
     def _look_up(self, words: list[str], starts: list[str]) -> list[bytes]:
-        marked = [MARK + w.replace(" ", MARK) for w in (*words, *starts)]
-        for word, found in self._segment(sorted({w for w in marked if w not in self._known})):
-            self._known[word] = array("i", found).tobytes()
-            self._chars += len(word)
-        return [self._known[w] for w in marked]
+        return self._packed([MARK + w for w in (*words, *starts)])
+
+    def _packed(self, marked: list[str]) -> list[bytes]:
+        for word, found in self._segment(sorted(set(self._memory.unknown(marked)))):
+            self._memory.add(word, array("i", found).tobytes())
+        return [self._memory.known[w] for w in marked]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; none for an empty or NULL one."""
-        if self._chars > REMEMBERED_CHARS:
-            self._known, self._chars = {}, 0
+        self._memory.turn()
         found = encode_words(texts, self._look_up, _ID)
         for i, text in enumerate(texts.to_pylist()):
             if not text:
@@ -157,13 +154,9 @@ class PieceCodec:
             elif text[0] in " ▁" or "  " in text or MARK in text:
                 # Runs of marks can merge into one piece, so they stay in one word.
                 words = _WORD.findall(MARK + text.replace(" ", MARK))
-                found[i] = np.concatenate([np.frombuffer(x, _ID) for x in self._runs(words)])
+                found[i] = np.concatenate([np.frombuffer(x, _ID) for x in self._packed(words)])
         return found
 
-    def _runs(self, words: list[str]) -> list[bytes]:
-        new = dict(self._segment(sorted({w for w in words if w not in self._known})))
-        return [self._known[w] if w in self._known else array("i", new[w]).tobytes() for w in words]
-
     def decode(self, ids: Sequence[np.ndarray]) -> list[str]:
         """The text of each row of ids, without the leading space that encoding adds."""
         flat = np.concatenate([np.empty(0, _ID), *ids])

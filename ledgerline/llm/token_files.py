@@ -22,13 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerline.llm.gather import encode_words
+from ledgerline.llm.gather import Memory, encode_words
 from ledgerline.sources.workspace import RunFolder
 
 #: A NULL key in a ``.keys`` file.
 NO_KEY = -(1 << 63)
-#: Characters of text whose token ids a worker remembers.
-REMEMBERED_CHARS = 6_000_000
 #: Token bytes handed to Spark at once when files are read.
 READ_BYTES = 8 << 20
 
@@ -54,8 +52,8 @@ class ChunkEncoder:
         self._after_space = np.array(
             [(self.tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(size)]
         )
-        self._known: dict[str, bytes] = {}
-        self._chars = 0
+        self._memory = Memory()
+        self._marks = dict(zip(".,!?;:", self._encode_each(".,!?;:")))
 
     def _encode_each(self, texts: Sequence[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
@@ -67,13 +65,12 @@ class ChunkEncoder:
         They are encoded as lines of words; every word's first id, and no other,
         belongs to a token that starts with the space.
         """
+        add = self._memory.add
         plain = [w for w in words if w and w.split() == [w]]
-        for at in range(0, len(plain), 256):
-            some = plain[at : at + 256]
-            line = " " + " ".join(some)
-            ids = np.array(
-                self.tokenizer.encode(line, add_special_tokens=False).ids, self.dtype
-            )
+        groups = [plain[at : at + 256] for at in range(0, len(plain), 256)]
+        lines = self._encode_each([" " + " ".join(some) for some in groups])
+        for some, line in zip(groups, lines):
+            ids = np.frombuffer(line, self.dtype)
             starts = np.flatnonzero(self._after_space[ids])
             if len(starts) == len(some):
                 packed, size = ids.tobytes(), self.dtype.itemsize
@@ -81,19 +78,26 @@ class ChunkEncoder:
                 found = [packed[a:b] for a, b in zip(cuts, cuts[1:])]
             else:
                 found = self._encode_each([" " + w for w in some])
-            self._known.update(zip(some, found))
-        odd = [w for w in words if w not in self._known]
-        self._known.update(zip(odd, self._encode_each([" " + w for w in odd])))
-        self._chars += sum(map(len, words))
+            for word, packed in zip(some, found):
+                add(word, packed)
+        odd = [w for w in words if w not in self._memory.known]
+        for word, packed in zip(odd, self._encode_each([" " + w for w in odd])):
+            add(word, packed)
 
     def _look_up(self, words: list[str], starts: list[str]) -> list[bytes]:
-        self._learn([w for w in words if w not in self._known])
-        return [self._known[w] for w in words] + self._encode_each(starts)
+        known = self._memory.known
+        new = self._memory.unknown(words)
+        # A mark after a letter or digit is always split off.
+        marked = [w for w in new if w[-1:] in self._marks and w[-2:-1].isalnum()]
+        whole = set(new).difference(marked).union(w[:-1] for w in marked)
+        self._learn(self._memory.unknown(list(whole)))
+        for word in marked:
+            self._memory.add(word, known[word[:-1]] + self._marks[word[-1]])
+        return [known[w] for w in words] + self._encode_each(starts)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; none for NULL."""
-        if self._chars > REMEMBERED_CHARS:
-            self._known, self._chars = {}, 0
+        self._memory.turn()
         found = encode_words(texts, self._look_up, self.dtype)
         for i, text in enumerate(texts.to_pylist()):
             if text and _UNEVEN.search(text):
@@ -144,8 +148,8 @@ def write_tokens(
         ):
             offsets.write(np.array([0], "<i8").tobytes())
             for batch in batches:
-                for start in range(0, batch.num_rows, 512):
-                    part = batch.slice(start, 512)
+                for start in range(0, batch.num_rows, 2048):
+                    part = batch.slice(start, 2048)
                     encoded = encoder.encode(part.column("text"))
                     ends = at + np.cumsum([len(e) + 1 for e in encoded])
                     ids.write(b"".join(x for e in encoded for x in (e.tobytes(), last)))
@@ -216,4 +220,5 @@ def read_tokens(manifest: DataFrame, run: RunFolder) -> DataFrame:
                     )
                     first = last
 
-    return manifest.repartition("file").mapInArrow(read, "key long, start long, ids binary")
+    # One task for each few files: the manifest is small, what it names is not.
+    return manifest.repartition(max(1, manifest.count()), "part").mapInArrow(read, "key long, start long, ids binary")
