@@ -18,11 +18,14 @@ ALLOWED_STATUSES = ("pending", "processing", "shipped", "delivered", "cancelled"
 MIN_PASSWORD_LENGTH = 8
 
 # Money is compared and summed exactly at four decimal places.
-MONEY_TYPE = "decimal(18,4)"
+MONEY_TYPE = "decimal(28,4)"
+
+# Sums of line amounts that keep prices of up to six decimals.
+AMOUNT_TYPE = "decimal(30,6)"
 
 # Leading white space, an optional sign and the digits after it: how the shop
 # reads an id typed in a URL ("12abc" is 12, "12.9" is 12, "abc" is no id).
-_LENIENT_ID = r"^\s*([+-]?[0-9]+)"
+_LENIENT_ID = r"^[\s\p{Z}\x{FEFF}]*([+-]?[0-9]+)"
 
 
 def col(c: Column | str) -> Column:
@@ -39,6 +42,16 @@ def line_amount(quantity: Column | str, unit_price: Column | str) -> Column:
     return col(quantity) * money(unit_price)
 
 
+def line_subtotal(quantity: Column | str, unit_price: Column | str) -> Column:
+    """quantity * unit_price of one line as a double, unrounded."""
+    return col(quantity).cast("double") * col(unit_price)
+
+
+def total_amount(quantity: Column | str, unit_price: Column | str) -> Column:
+    """The sum of quantity * unit_price over lines, the same in any order of the lines."""
+    return F.sum(col(quantity) * col(unit_price).try_cast(AMOUNT_TYPE))
+
+
 def to_double(c: Column) -> Column:
     return c.cast("double")
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import ids as I
 from ledgerline.functions import rules as R
+from ledgerline.functions.prefix import exclusive_prefix_sums
 from ledgerline.sources.workspace import materialize, run_dir
 
 
@@ -281,6 +282,50 @@ def status_outcomes(orders: DataFrame, changes: DataFrame, strict: bool = False)
     )
 
 
+def status_history(
+    orders: DataFrame, changes: DataFrame, rows_per_bucket: int = I.ROWS_PER_BUCKET
+) -> DataFrame:
+    """Each accepted status change with its step in the order's history and the status before it.
+
+    Steps and previous statuses are running values over buckets of seq, so an
+    order with very many changes is never sorted in one task.
+    """
+    accepted = (
+        status_outcomes(orders, changes)
+        .filter(F.col("outcome") == "ok")
+        .select(
+            "seq",
+            "order_id",
+            F.lit(1).cast("bigint").alias("_one"),
+            F.struct("seq", "status").alias("_change"),
+        )
+    )
+    edges = I.bucket_edges(accepted, "seq", rows_per_bucket=rows_per_bucket)
+    placed = I.bucketize(accepted, "seq", edges)
+    whole = not edges
+    counted = exclusive_prefix_sums(
+        placed, "order_id", "seq", {"_before": "_one"}, single_bucket=whole
+    )
+    chained = exclusive_prefix_sums(
+        counted, "order_id", "seq", {"_last": "_change"}, single_bucket=whole, how="max"
+    )
+    stored = orders.select(F.col("id").alias("order_id"), F.col("status").alias("_stored"))
+    return (
+        chained.join(stored, "order_id")
+        .join(changes.select("seq", "received_at"), "seq")
+        .select(
+            "seq",
+            "order_id",
+            (F.col("_before") + 1).alias("step"),
+            F.when(F.col("_last").isNull(), F.col("_stored"))
+            .otherwise(F.col("_last.status"))
+            .alias("previous_status"),
+            F.col("_change.status").alias("status"),
+            F.col("received_at").alias("changed_at"),
+        )
+    )
+
+
 def latest_statuses(outcomes: DataFrame) -> DataFrame:
     """Per order, the status of its accepted change with the highest seq."""
     return (
@@ -510,6 +555,17 @@ FROM s
 """
 
 
+ORDER_STATUS_HISTORY_SQL = f"""
+WITH s AS (SELECT seq, status, received_at, {_parsed()} AS order_id FROM status_changes)
+SELECT s.seq, s.order_id, row_number() OVER w AS step,
+       CASE WHEN row_number() OVER w = 1 THEN o.status ELSE lag(s.status) OVER w END AS previous_status,
+       s.status, s.received_at AS changed_at
+FROM s JOIN shop_orders o ON o.id = s.order_id
+WHERE s.status IS NOT NULL AND s.status <> ''
+WINDOW w AS (PARTITION BY s.order_id ORDER BY s.seq)
+"""
+
+
 def _set_status_sql(strict: bool) -> str:
     allowed = (
         "AND status IN ('pending', 'processing', 'shipped', 'delivered', 'cancelled')"

@@ -107,7 +107,7 @@ KNOWN_SHARE = 0.01
 
 
 def normalised_category() -> Column:
-    return F.lower(F.trim(F.col("category")))
+    return F.lower(F.regexp_replace("category", r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
 
 
 def known_categories(products: DataFrame, share: float = KNOWN_SHARE) -> DataFrame:

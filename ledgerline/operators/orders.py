@@ -252,20 +252,28 @@ def request_retries(
 ) -> DataFrame:
     """Order requests that re-send the body of a recent request from the same user.
 
-    A request is a retry when an earlier request (by seq) with the same
-    user_id and the same items list arrived at most ``window_hours`` before
-    it (clients retry after timeouts, sometimes days later). The latest earlier arrival per (user, body) is a keyed running
-    maximum over seq buckets, so a user or body with very many requests never
-    sits in one window partition, and no pairs are formed.
+    A request is a retry when a request with the same user_id and the same items
+    list arrived before it, at most ``window_hours`` earlier (clients retry after
+    timeouts, sometimes days later). Arrival time decides what came before, seq
+    only between equal times. The latest earlier arrival per (user, body) is a
+    keyed running maximum over buckets of time, so a user or body with very many
+    requests never sits in one window partition, and no pairs are formed.
     """
     keyed = requests.filter(
         F.col("user_id").isNotNull() & F.col("items").isNotNull() & (F.size("items") > 0)
-    ).select("seq", "user_id", F.to_json("items").alias("_body"), "received_at")
-    edges = I.bucket_edges(keyed, "seq", rows_per_bucket=rows_per_bucket)
+    ).select(
+        "seq",
+        "user_id",
+        F.to_json("items").alias("_body"),
+        "received_at",
+        F.unix_micros("received_at").alias("_time"),
+        F.struct("received_at", "seq").alias("_arrival"),
+    )
+    edges = I.bucket_edges(keyed, "_time", rows_per_bucket=rows_per_bucket)
     previous = exclusive_prefix_sums(
-        I.bucketize(keyed, "seq", edges),
+        I.bucketize(keyed, "_time", edges),
         ["user_id", "_body"],
-        "seq",
+        "_arrival",
         {"previous_received_at": "received_at"},
         single_bucket=not edges,
         how="max",
@@ -285,7 +293,7 @@ def request_retries(
 ORDER_REQUEST_RETRIES_SQL = """
 WITH r AS (
   SELECT seq, user_id, received_at,
-         max(received_at) OVER (PARTITION BY user_id, to_json(items) ORDER BY seq
+         max(received_at) OVER (PARTITION BY user_id, to_json(items) ORDER BY received_at, seq
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_received_at
   FROM order_requests
   WHERE user_id IS NOT NULL AND items IS NOT NULL AND len(items) > 0)

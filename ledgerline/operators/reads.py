@@ -131,7 +131,7 @@ def item_documents(items: DataFrame, products: DataFrame) -> DataFrame:
             F.col("quantity"),
             F.col("unit_price"),
             F.when(F.col("_hit"), F.col("_pname")).otherwise(F.lit("unknown")).alias("product_name"),
-            R.to_double(R.line_amount("quantity", "unit_price")).alias("subtotal"),
+            R.line_subtotal("quantity", "unit_price").alias("subtotal"),
         ).alias("line"),
     )
     return lines.groupBy("order_id").agg(F.sort_array(F.collect_list("line")).alias("items"))
@@ -215,7 +215,7 @@ def user_order_history(users: DataFrame, orders: DataFrame, items: DataFrame) ->
     """
     per_order = items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_lines"),
-        F.sum(R.line_amount("quantity", "unit_price")).alias("_spend"),
+        R.total_amount("quantity", "unit_price").alias("_spend"),
     )
     per_user = (
         orders.select("id", "user_id", "created_at")
@@ -245,7 +245,7 @@ def product_sales_summary(products: DataFrame, items: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("order_id").alias("orders"),
         F.sum("quantity").alias("units"),
-        F.sum(R.line_amount("quantity", "unit_price")).alias("revenue"),
+        R.total_amount("quantity", "unit_price").alias("revenue"),
     )
     return products.select(F.col("id").alias("product_id"), "price").join(
         sales, "product_id", "left"

@@ -56,7 +56,6 @@ def admission_verdicts(requests: DataFrame, users: DataFrame, products: DataFram
 def settle_admissions(
     demand: DataFrame,
     stock: DataFrame,
-    max_rounds: int = 10_000,
     rows_per_bucket: int = I.ROWS_PER_BUCKET,
 ) -> DataFrame:
     """``seq, admitted`` for every request of ``demand`` (seq, product_id, qty).
@@ -64,8 +63,8 @@ def settle_admissions(
     ``stock`` is (product_id, available). Every product of ``demand`` must be
     in ``stock``.
 
-    On inputs large enough to need several buckets, each round also retires
-    settled lines: a product's lines before its earliest open request can no
+    Each round settles at least the earliest open request, so any log ends. It
+    also retires settled lines: a product's lines before its earliest open request can no
     longer change, so their admitted units are folded into a per-product base
     and the lines are dropped. Later rounds then work only on the lines that
     can still matter.
@@ -74,7 +73,6 @@ def settle_admissions(
     work = run_dir(spark, "stock_admission")
     lines = materialize(demand.join(stock, "product_id", "inner"), f"{work}/lines")
     edges = I.bucket_edges(lines, "seq", rows_per_bucket=rows_per_bucket)
-    prune = bool(edges)
     active = I.bucketize(lines, "seq", edges)
     columns = active.columns
     state = materialize(
@@ -85,8 +83,6 @@ def settle_admissions(
     rounds = 0
     while open_left > 0:
         rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"stock admission did not settle within {max_rounds} rounds")
         marked = active.join(state, "seq").select(
             *columns,
             "state",
@@ -120,24 +116,27 @@ def settle_admissions(
             .otherwise(F.lit(OPEN))
             .alias("state"),
         )
-        if prune:
-            # Requests whose lines were all retired keep their settled state.
-            decided = state.join(decided.withColumnRenamed("state", "_now"), "seq", "left").select(
-                "seq", F.coalesce("_now", "state").alias("state")
-            )
+        # Requests whose lines were all retired keep their settled state.
+        decided = state.join(decided.withColumnRenamed("state", "_now"), "seq", "left").select(
+            "seq", F.coalesce("_now", "state").alias("state")
+        )
         # The open count is observed while the state is written: no extra job.
         watch = Observation(f"admission-round-{rounds}")
         state = materialize(
             decided.observe(watch, F.count_if(F.col("state") == OPEN).alias("open")),
             f"{work}/state-{rounds}",
         )
-        open_left = watch.get["open"]
-        if prune and open_left > 0:
+        open_before, open_left = open_left, watch.get["open"]
+        if open_left >= open_before:
+            raise AssertionError("a round of stock admission settled no request")
+        if open_left > 0:
             current = active.join(state, "seq")
-            front = (
+            # Stored before it is joined, so Spark can split a hot product's lines.
+            front = materialize(
                 current.filter(F.col("state") == OPEN)
                 .groupBy("product_id")
-                .agg(F.min("seq").alias("_front"))
+                .agg(F.min("seq").alias("_front")),
+                f"{work}/front-{rounds}",
             )
             located = current.join(front, "product_id", "left")
             retired = located.filter(F.col("_front").isNull() | (F.col("seq") < F.col("_front")))

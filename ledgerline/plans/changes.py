@@ -121,6 +121,12 @@ def status_change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("seq", "order_id", "outcome")
 
 
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted status change in its order's history, to audit transitions."""
+    shop = read_shop(spark, folder)
+    return C.status_history(shop.orders, read_table(spark, folder, "status_changes"))
+
+
 def _set_status(spark: SparkSession, folder: str, strict: bool, job: str) -> DataFrame:
     shop = read_shop(spark, folder)
     applied = C.set_statuses(shop.orders, read_table(spark, folder, "status_changes"), strict)

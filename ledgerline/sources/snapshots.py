@@ -37,14 +37,14 @@ PRODUCT_FIELDS = ("id", "name", "description", "price", "stock", "category", "cr
 ORDER_FIELDS = ("id", "user_id", "total", "status", "created_at")
 ITEM_FIELDS = ("id", "order_id", "product_id", "quantity", "unit_price")
 
+# Array elements stay text at first, so an odd one costs only itself.
 DOCUMENT = T.StructType(
     [
-        T.StructField("users", T.ArrayType(_text_struct(*USER_FIELDS))),
-        T.StructField("products", T.ArrayType(_text_struct(*PRODUCT_FIELDS))),
-        T.StructField("orders", T.ArrayType(_text_struct(*ORDER_FIELDS))),
-        T.StructField("order_items", T.ArrayType(_text_struct(*ITEM_FIELDS))),
+        T.StructField("users", T.ArrayType(_TEXT)),
+        T.StructField("products", T.ArrayType(_TEXT)),
+        T.StructField("orders", T.ArrayType(_TEXT)),
+        T.StructField("order_items", T.ArrayType(_TEXT)),
         T.StructField("_counters", T.MapType(_TEXT, _TEXT)),
-        T.StructField("_corrupt", _TEXT),
     ]
 )
 
@@ -62,6 +62,9 @@ _TYPES = {
     "created_at": "timestamp",
 }
 
+# A decimal number as JSON or a text field spells it.
+_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 TABLE_FIELDS = {
     "users": USER_FIELDS,
     "products": PRODUCT_FIELDS,
@@ -71,14 +74,33 @@ TABLE_FIELDS = {
 
 
 def parse_documents(snapshots: DataFrame) -> DataFrame:
-    """``file_name, doc, valid``: each body parsed against the fixed schema."""
-    doc = F.from_json(
-        "body", DOCUMENT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-    )
-    return snapshots.select("file_name", doc.alias("doc")).withColumn(
-        "valid", F.col("doc").isNotNull() & F.col("doc._corrupt").isNull()
+    """``file_name, doc, valid``: each body parsed against the fixed schema.
+
+    A valid body is one JSON object and nothing after it. It is read as the only
+    element of an array, where text that follows the object is an error. Array
+    elements that are no objects are left out.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    read = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(DOCUMENT), strict)
+    parsed = snapshots.select("file_name", "body", read.alias("_read")).select(
+        "file_name",
+        F.get("_read", F.lit(0)).alias("_doc"),
+        F.coalesce(
+            (F.size("_read") == 1)
+            & F.get("_read", F.lit(0)).isNotNull()
+            & F.col("body").rlike(r"^\s*\{"),
+            F.lit(False),
+        ).alias("valid"),
     )
 
+    def rows(table: str) -> Column:
+        element = _text_struct(*TABLE_FIELDS[table])
+        objects = F.filter(F.col(f"_doc.{table}"), lambda e: e.rlike(r"^\s*\{"))
+        return F.transform(objects, lambda e: F.from_json(e, element)).alias(table)
+
+    doc = F.struct(*[rows(t) for t in TABLE_FIELDS], F.col("_doc._counters").alias("_counters"))
+    return parsed.select("file_name", doc.alias("doc"), "valid")
+
 
 def invalid_documents(parsed: DataFrame) -> DataFrame:
     """File names of the bodies that are not valid JSON."""
@@ -86,7 +108,14 @@ def invalid_documents(parsed: DataFrame) -> DataFrame:
 
 
 def _typed(field: str, c: Column) -> Column:
+    """A field as its column's type; text that does not spell such a value is NULL."""
     t = _TYPES.get(field)
+    if t in ("double", "bigint"):
+        number = F.when(c.rlike(_NUMBER), c)
+        if t == "double":
+            return number.try_cast("double")
+        exact = number.try_cast("decimal(38,10)")
+        return F.when(exact == F.floor(exact), exact).try_cast("bigint")
     return c.try_cast(t) if t else c
 
 

@@ -25,6 +25,7 @@ CASES = [
     (P.orders_place_items, O.ORDERS_PLACE_ITEMS_SQL),
     (P.stock_decrement, O.STOCK_DECREMENT_SQL),
     (P.order_request_retries, O.ORDER_REQUEST_RETRIES_SQL),
+    (P.order_status_history, C.ORDER_STATUS_HISTORY_SQL),
 ]
 
 

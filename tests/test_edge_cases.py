@@ -17,7 +17,7 @@ T0 = dt.datetime(2025, 7, 1)
 
 def _catalog(spark):
     return spark.createDataFrame(
-        [(1, "A", "", 1200.0, 10, "c", T0), (2, "B", "", 25.99, 50, "c", T0), (6, "F", "", -50.0, -5, "c", T0)],
+        [(1, "Lamp", "", 40.5, 8, "c", T0), (2, "Shade", "", 12.25, 9, "c", T0), (6, "Cord", "", -7.25, -2, "c", T0)],
         PRODUCTS,
     )
 
@@ -32,13 +32,13 @@ def test_weighted_total_example(spark):
     )
     counters = spark.createDataFrame([("orders", 0), ("order_items", 0)], "table_name string, last_id bigint")
     placed = O.place_orders(users, _catalog(spark), reqs, counters)
-    assert placed.outcomes.first().total == 1225.99
+    assert placed.outcomes.first().total == 52.75
     fixed = O.weighted_totals(placed.new_orders, placed.new_items).first()
-    assert fixed.total == 2477.97
+    assert fixed.total == 117.75
     diff = A.order_totals(placed.new_orders, placed.new_items).first()
-    assert diff.difference == 1251.98
+    assert diff.difference == 65.0
     stock = {r.id: r.stock for r in O.decrement_stock(_catalog(spark), placed.new_items).collect()}
-    assert stock[1] == 8 and stock[2] == 47
+    assert stock[1] == 6 and stock[2] == 6
 
 
 def test_create_price_absent_null_zero_negative(spark):
@@ -100,3 +100,61 @@ def test_status_blank_does_not_override(spark):
     assert applied.table.first().status == "shipped"
     assert {r.seq: r.outcome for r in applied.outcomes.collect()} == {
         1: "ok", 2: "missing_field", 3: "missing_field", 4: "not_found"}
+
+
+def test_retries_need_an_earlier_arrival(spark):
+    """A request 100 hours late is no retry, whatever its seq; the latest match in time counts."""
+    hours = lambda h: T0 + dt.timedelta(hours=h)
+    reqs = spark.createDataFrame(
+        [(s, 1, [(1, 2)], hours(h), hours(h)) for s, h in ((1, 100), (2, 0), (3, 110), (4, 105))],
+        "seq bigint, user_id bigint, items array<struct<product_id:bigint,quantity:bigint>>, "
+        "sent_at timestamp, received_at timestamp",
+    )
+    found = {r.seq: r.gap_seconds for r in O.request_retries(reqs).collect()}
+    assert found == {4: 5 * 3600.0, 3: 5 * 3600.0}
+
+
+def test_snapshot_documents_are_judged_strictly(spark):
+    """Only whole JSON objects are valid; odd elements and values cost only themselves."""
+    from ledgerline.sources import snapshots as S
+
+    bodies = {
+        "good": '{"users":[1,{"id":2}],"products":[{"id":1,"price":"25d","stock":12.0},{"id":2,"price":"NaN","stock":1.5},{"id":3,"price":"25.5"}]}',
+        "after": '{"users":[{"id":1}]} garbage',
+        "quotes": "{'users':[{'id':1}]}",
+        "cut": '{"users":[{"id":1}',
+        "two": '{"users":[]},{"users":[]}',
+    }
+    parsed = S.parse_documents(spark.createDataFrame(list(bodies.items()), "file_name string, body string"))
+    assert sorted(r.file_name for r in S.invalid_documents(parsed).collect()) == ["after", "cut", "quotes", "two"]
+    assert [r.id for r in S.table_rows(parsed, "users").collect()] == [2]
+    rows = [(r.id, r.price, r.stock) for r in S.table_rows(parsed, "products").collect()]
+    assert rows == [(1, None, 12), (2, None, None), (3, 25.5, None)]
+
+
+def test_ids_after_unicode_blanks(spark):
+    from ledgerline.functions import rules as R
+
+    keys = spark.createDataFrame([("\u300012",), ("\u00a0+7x",), ("x1",)], "k string")
+    assert [r[0] for r in keys.select(R.parse_id("k")).collect()] == [12, 7, None]
+
+
+def test_status_history_steps(spark):
+    """Rejected changes leave no step; repeated ones do; buckets do not break the chain."""
+    orders = spark.createDataFrame(
+        [(5, 1, 1.0, None, T0), (6, 1, 1.0, "pending", T0)],
+        "id bigint, user_id bigint, total double, status string, created_at timestamp",
+    )
+    sent = [(1, "5", "shipped"), (2, "5", ""), (3, " 5x", "shipped"), (4, "6", "lost"), (5, "9", "shipped"), (6, "5", "pending")]
+    changes = spark.createDataFrame(
+        [(s, r, t, T0, T0) for s, r, t in sent],
+        "seq bigint, raw_id string, status string, sent_at timestamp, received_at timestamp",
+    )
+    for rows_per_bucket in (2, 100):
+        found = C.status_history(orders, changes, rows_per_bucket).orderBy("seq").collect()
+        assert [(r.seq, r.order_id, r.step, r.previous_status, r.status) for r in found] == [
+            (1, 5, 1, None, "shipped"),
+            (3, 5, 2, "shipped", "shipped"),
+            (4, 6, 1, "pending", "lost"),
+            (6, 5, 3, "shipped", "pending"),
+        ]
