@@ -3,7 +3,9 @@
 Each row is checked against the rules of its table in one pass; a row gets
 the array of the rules it breaks, which is exploded into
 ``(table_name, id, rule)`` findings and, when empty, marks the row clean. The
-orphan rules need the parent ids, brought in by a left join on the key.
+orphan rules need the parent ids, brought in by a left join on the key. Those
+ids are stored before the join, so Spark can split the rows of a hot parent;
+the judged rows are stored once, and findings and clean rows both read them.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import rules as R
+from ledgerline.sources.workspace import RunFolder
 
 
 def _broken(*named: tuple[str, Column]) -> Column:
@@ -23,8 +26,9 @@ def _broken(*named: tuple[str, Column]) -> Column:
     )
 
 
-def _with_parent(df: DataFrame, fk: str, parent: DataFrame) -> DataFrame:
-    keys = parent.select(F.col("id").alias("_parent"), F.lit(True).alias("_has_parent")).dropDuplicates(["_parent"])
+def _with_parent(df: DataFrame, fk: str, parent: DataFrame, run: RunFolder) -> DataFrame:
+    ids = run.store(parent.select(F.col("id").alias("_parent")).distinct(), f"{fk}-parents")
+    keys = ids.withColumn("_has_parent", F.lit(True))
     return df.join(keys, df[fk] == keys["_parent"], "left").drop("_parent")
 
 
@@ -38,6 +42,7 @@ def split_invalid(
     users: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame
 ) -> Split:
     """Findings ``(table_name, id, rule)``, distinct, and each table's clean rows."""
+    run = RunFolder(users.sparkSession, "judged_records")
     checked = {
         "users": users.withColumn(
             "_rules",
@@ -54,20 +59,21 @@ def split_invalid(
                 ("invalid_stock", R.stock_invalid("stock")),
             ),
         ),
-        "orders": _with_parent(orders, "user_id", users).withColumn(
+        "orders": _with_parent(orders, "user_id", users, run).withColumn(
             "_rules",
             _broken(
                 ("invalid_status", R.status_invalid("status")),
                 ("orphan_user", F.col("_has_parent").isNull()),
             ),
         ).drop("_has_parent"),
-        "order_items": _with_parent(items, "product_id", products).withColumn(
+        "order_items": _with_parent(items, "product_id", products, run).withColumn(
             "_rules", _broken(("orphan_product", F.col("_has_parent").isNull()))
         ).drop("_has_parent"),
     }
     findings = None
     clean = {}
-    for name, df in checked.items():
+    for name, judged in checked.items():
+        df = run.store(judged, name)
         f = df.select(F.lit(name).alias("table_name"), "id", F.explode("_rules").alias("rule"))
         findings = f if findings is None else findings.unionByName(f)
         clean[name] = df.filter(F.size("_rules") == 0).drop("_rules")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions import rules as R
+from ledgerline.sources.workspace import RunFolder
 
 ITEM_DOC = T.StructType(
     [
@@ -182,13 +183,15 @@ def users_match_credentials(users: DataFrame, attempts: DataFrame) -> DataFrame:
 
     Email and password must both equal a stored user's exactly. The matched
     account is the one with the smallest id; stored users are first reduced
-    to one row per (email, password), so the join has no duplicate keys.
+    to one row per (email, password), so the join has no duplicate keys. That
+    table is stored, so Spark can split the attempts on a hot account.
     """
-    accounts = (
+    accounts = RunFolder(users.sparkSession, "users_match_credentials").store(
         users.filter(F.col("email").isNotNull() & F.col("password").isNotNull())
         .groupBy("email", "password")
         .agg(F.min(F.struct("id", "name", "role")).alias("_acct"))
-        .withColumn("_hit", F.lit(True))
+        .withColumn("_hit", F.lit(True)),
+        "accounts",
     )
     missing = R.is_blank("email") | R.is_blank("password")
     joined = attempts.join(accounts, ["email", "password"], "left")

@@ -18,6 +18,7 @@ partition.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,6 +73,20 @@ class Replayed:
     items: DataFrame
     counters: DataFrame
     order_outcomes: DataFrame
+    #: One answer per request of any log: log, seq, outcome, new_id, total.
+    answers: DataFrame
+
+
+def _answers(
+    log: str, outcomes: DataFrame, new_id: str | None = None, total: str | None = None
+) -> DataFrame:
+    return outcomes.select(
+        F.lit(log).alias("log"),
+        "seq",
+        "outcome",
+        (F.col(new_id) if new_id else F.lit(None)).cast("bigint").alias("new_id"),
+        (F.col(total) if total else F.lit(None)).cast("double").alias("total"),
+    )
 
 
 def replay_logs(
@@ -192,6 +207,34 @@ def replay_logs(
     latest = valid.groupBy("order_id").agg(F.max_by("status", "seq").alias("_new_status"))
     final_orders = C.merge_statuses(all_orders.drop("_birth"), latest)
 
+    # Answers: replacements need a product, status changes an order, at their seq.
+    alive = (F.col("birth") < F.col("seq")) & (F.col("death").isNull() | (F.col("death") > F.col("seq")))
+    replaced = replaces.join(timeline, "id", "left").select(
+        "seq", F.when(alive, F.lit("ok")).otherwise(F.lit("not_found")).alias("outcome")
+    )
+    exists = F.col("_birth") < F.col("seq")
+    restated = changes.join(
+        all_orders.select(F.col("id").alias("order_id"), "_birth"), "order_id", "left"
+    ).select(
+        "seq",
+        F.when(R.is_blank("status"), F.lit("missing_field"))
+        .when(exists, F.lit("ok"))
+        .otherwise(F.lit("not_found"))
+        .alias("outcome"),
+    )
+    deleted = product_changes.filter(F.col("action") == "delete").select("seq", F.lit("ok").alias("outcome"))
+    answers = reduce(
+        DataFrame.unionByName,
+        [
+            _answers("registrations", reg.outcomes, "user_id"),
+            _answers("product_changes", catalog.outcomes, "product_id"),
+            _answers("product_changes", replaced),
+            _answers("product_changes", deleted),
+            _answers("order_requests", outcomes, "order_id", "total"),
+            _answers("status_changes", restated),
+        ],
+    )
+
     new_counters = I.advance_counter(
         I.advance_counter(catalog.counters, "users", I.counter_value(reg.counters, "users")),
         "orders",
@@ -205,4 +248,5 @@ def replay_logs(
         items=items.unionByName(new_items),
         counters=new_counters,
         order_outcomes=outcomes.select("seq", "outcome", "bad_product_id", "order_id", "total"),
+        answers=answers,
     )

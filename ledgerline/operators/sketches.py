@@ -1,10 +1,8 @@
-"""Approximate summaries of sales: distinct buyers, order-value quantiles, heavy hitters.
+"""Summaries of sales: distinct buyers, order-value quantiles, heavy hitters.
 
-* Distinct buyers per product use a HyperLogLog sketch per product
-  (``approx_count_distinct``), merged map-side, so a product bought by
-  millions costs one small sketch per task. Where the sketch says a product
-  has few buyers, an exact distinct count over just those products replaces
-  it, so small counts are exact.
+* Distinct buyers per product are counted over distinct (product, user) pairs.
+  The pairs are spread by both columns, so the buyers of a hot product are too;
+  that is exact and takes one pass.
 * Order-value quantiles use ``percentile_approx``, whose answer is always the
   value of an actual order and whose rank error is 1/accuracy of the count.
 * Heavy hitters sum units per product with map-side partial aggregation,
@@ -19,12 +17,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import rules as R
 
-# Relative standard deviation of the distinct-count sketch.
-SKETCH_RSD = 0.01
-# Products whose sketch estimate is at most this are counted exactly.
-EXACT_BELOW = 200
-
-
 def buyer_pairs(items: DataFrame, orders: DataFrame) -> DataFrame:
     """``product_id, user_id`` for every line whose order exists (user may be NULL)."""
     o = orders.select(F.col("id").alias("order_id"), "user_id")
@@ -33,25 +25,12 @@ def buyer_pairs(items: DataFrame, orders: DataFrame) -> DataFrame:
     ).select("product_id", "user_id")
 
 
-def distinct_buyers(pairs: DataFrame, exact_below: int = EXACT_BELOW, rsd: float = SKETCH_RSD) -> DataFrame:
-    """``product_id, buyers``: sketch estimate, exact where the estimate is small."""
-    estimates = pairs.groupBy("product_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("_estimate")
-    )
-    small = estimates.filter(F.col("_estimate") <= exact_below).select("product_id")
-    exact = (
-        pairs.join(small, "product_id", "left_semi")
-        .filter(F.col("user_id").isNotNull())
-        .distinct()
+def distinct_buyers(pairs: DataFrame) -> DataFrame:
+    """``product_id, buyers``: the number of distinct non-NULL users of each product."""
+    return (
+        pairs.distinct()
         .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return estimates.join(exact, "product_id", "left").select(
-        "product_id",
-        F.when(F.col("_estimate") <= exact_below, F.coalesce("_exact", F.lit(0)))
-        .otherwise(F.col("_estimate"))
-        .cast("bigint")
-        .alias("buyers"),
+        .agg(F.count("user_id").cast("bigint").alias("buyers"))
     )
 
 

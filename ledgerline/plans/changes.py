@@ -14,10 +14,11 @@ from ledgerline import schema as S
 from ledgerline.functions import ids as I
 from ledgerline.operators import changes as C
 from ledgerline.operators import orders as O
+from ledgerline.operators.accounts import merge_duplicates
 from ledgerline.operators.replay import replay_logs
 from ledgerline.operators.stock import check_stock, place_checked
 from ledgerline.sources.tables import read_shop, read_table
-from ledgerline.sources.workspace import publish
+from ledgerline.sources.workspace import RunFolder, publish
 
 
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,6 +54,19 @@ def users_register_strict(spark: SparkSession, folder: str) -> DataFrame:
     return _register(spark, folder, True, "users_register_strict")
 
 
+def users_merge_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge accounts that share an email into the oldest; the accounts merged away."""
+    shop = read_shop(spark, folder)
+    merged = merge_duplicates(shop.users, shop.orders, RunFolder(spark, "duplicate_accounts"))
+    written = publish(
+        spark,
+        "users_merge_duplicates",
+        {"merges": merged.merges, "users": merged.users, "orders": merged.orders},
+        {"users": S.USERS, "orders": S.ORDERS},
+    )
+    return written["merges"]
+
+
 def registration_outcomes_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Registration outcomes counted per UTC day of arrival."""
     shop = read_shop(spark, folder)

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import audits as A
+from ledgerline.operators import exposures as E
 from ledgerline.operators.quarantine import split_invalid
-from ledgerline.sources.tables import Shop, read_shop
-from ledgerline.sources.workspace import publish, run_dir
+from ledgerline.sources.tables import Shop, read_shop, read_table
+from ledgerline.sources.workspace import RunFolder, publish, run_dir
 
 # Row-level audits reported by the nightly run, in report order.
 ROW_AUDITS = (
@@ -103,6 +104,28 @@ def quarantine_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
     return written["quarantine"]
 
 
+def bug_exposures(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged requests that met a known bug; writes a summary of all bugs beside them."""
+    shop = read_shop(spark, folder)
+    logs = (
+        "registrations",
+        "login_attempts",
+        "lookup_keys",
+        "product_changes",
+        "order_requests",
+        "status_changes",
+    )
+    run = RunFolder(spark, "bug_exposures")
+    found = run.store(
+        E.bug_exposures(
+            shop.users, shop.products, shop.orders, *[read_table(spark, folder, n) for n in logs]
+        ),
+        "exposures",
+    )
+    run.store(E.exposure_summary(found), "summary")
+    return found
+
+
 def _count_of(name: str, sql: str) -> str:
     return f"SELECT '{name}' AS audit_name, count(*) AS violations FROM ({sql.strip()})"
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import schema as S
 from ledgerline.operators import reads as Q
+from ledgerline.operators.recommendations import bought_together
 from ledgerline.sources import export
 from ledgerline.sources.tables import read_shop, read_table
-from ledgerline.sources.workspace import materialize, run_dir
+from ledgerline.sources.workspace import RunFolder, materialize, run_dir
+
 
 def users_list(spark: SparkSession, folder: str) -> DataFrame:
     """All stored users without their passwords."""
@@ -32,6 +34,12 @@ def products_lookup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products most often ordered together with each product."""
+    shop = read_shop(spark, folder)
+    return bought_together(shop.products, shop.items, RunFolder(spark, "products_bought_together"))
+
+
 def lookup_resolve(spark: SparkSession, folder: str) -> DataFrame:
     """Every lookup key resolved to a parsed id and ok / not_found."""
     shop = read_shop(spark, folder)

@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import sketches as K
 from ledgerline.sources.tables import read_shop
-from ledgerline.sources.workspace import materialize, run_dir
 
 
 def approx_distinct_buyers_per_product(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct buyers per product, exact for small counts."""
+    """Distinct buyers per product."""
     shop = read_shop(spark, folder)
-    pairs = materialize(
-        K.buyer_pairs(shop.items, shop.orders), f"{run_dir(spark, 'distinct_buyers')}/pairs"
-    )
-    return K.distinct_buyers(pairs)
+    return K.distinct_buyers(K.buyer_pairs(shop.items, shop.orders))
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:

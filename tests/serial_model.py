@@ -181,48 +181,76 @@ def replay_products(catalog, changes, last_id):
     return current, last_id
 
 
-def replay_all(users, products, orders, items, counters, regs, changes, requests, statuses):
-    """Serial replay of every log merged by seq; returns the final tables as dicts."""
+def replay_all(users, products, orders, items, counters, regs, changes, requests, statuses, answers=None):
+    """Serial replay of every log merged by seq; returns the final tables as dicts.
+
+    ``answers``, a dict, receives (outcome, new_id, total) of each request by seq.
+    """
+    answers = {} if answers is None else answers
     users = {u["id"]: dict(u) for u in users}
     emails = {u["email"] for u in users.values() if u["email"] is not None}
     catalog = {p["id"]: dict(p) for p in products}
     orders = {o["id"]: dict(o) for o in orders}
     new_items = []
     last = dict(counters)
-    events = [("r", r) for r in regs] + [("p", r) for r in changes] + [("o", r) for r in requests] + [("s", r) for r in statuses]
-    for kind, r in sorted(events, key=lambda e: e[1]["seq"]):
-        if kind == "r":
-            if blank(r["name"]) or blank(r["email"]) or blank(r["password"]) or r["email"] in emails:
-                continue
-            last["users"] = last.get("users", 0) + 1
-            emails.add(r["email"])
-            users[last["users"]] = {"id": last["users"], "email": r["email"]}
-        elif kind == "p":
-            if r["action"] == "create":
-                if blank(r["name"]) or not r["has_price"]:
-                    continue
-                last["products"] = last.get("products", 0) + 1
-                catalog[last["products"]] = {"id": last["products"], "name": r["name"], "price": r["price"], "stock": r["stock"]}
-            elif r["action"] == "replace":
-                pid = parse_id(r["raw_id"])
-                if pid in catalog:
-                    catalog[pid].update(name=r["name"], price=r["price"], stock=r["stock"])
-            else:
-                catalog.pop(parse_id(r["raw_id"]), None)
-        elif kind == "o":
-            its = None if r["items"] is None else list(r["items"])
-            if r["user_id"] in (None, 0) or not its or r["user_id"] not in users:
-                continue
-            if any(i["product_id"] not in catalog for i in its):
-                continue
-            last["orders"] = last.get("orders", 0) + 1
-            total = sum((money(catalog[i["product_id"]]["price"]) or Decimal(0)) for i in its)
-            orders[last["orders"]] = {"id": last["orders"], "user_id": r["user_id"], "total": float(total), "status": "pending"}
-            for i in its:
-                last["order_items"] = last.get("order_items", 0) + 1
-                new_items.append((last["order_items"], last["orders"], i["product_id"], none(i["quantity"]), catalog[i["product_id"]]["price"]))
+
+    def next_id(table):
+        last[table] = last.get(table, 0) + 1
+        return last[table]
+
+    def register(r):
+        if blank(r["name"]) or blank(r["email"]) or blank(r["password"]):
+            return "missing_field", None, None
+        if r["email"] in emails:
+            return "duplicate_email", None, None
+        new = next_id("users")
+        emails.add(r["email"])
+        users[new] = {"id": new, "email": r["email"]}
+        return "ok", new, None
+
+    def change(r):
+        if r["action"] == "create":
+            if blank(r["name"]) or not r["has_price"]:
+                return "missing_field", None, None
+            new = next_id("products")
+            catalog[new] = {"id": new, "name": r["name"], "price": r["price"], "stock": r["stock"]}
+            return "ok", new, None
+        pid = parse_id(r["raw_id"])
+        if r["action"] == "delete":
+            catalog.pop(pid, None)
+        elif pid in catalog:
+            catalog[pid].update(name=r["name"], price=r["price"], stock=r["stock"])
         else:
-            oid = parse_id(r["raw_id"])
-            if not blank(r["status"]) and oid in orders:
-                orders[oid]["status"] = r["status"]
+            return "not_found", None, None
+        return "ok", None, None
+
+    def order(r):
+        its = None if r["items"] is None else list(r["items"])
+        if r["user_id"] in (None, 0) or not its:
+            return "missing_field", None, None
+        if r["user_id"] not in users:
+            return "unknown_user", None, None
+        if any(i["product_id"] not in catalog for i in its):
+            return "unknown_product", None, None
+        new = next_id("orders")
+        total = float(sum((money(catalog[i["product_id"]]["price"]) or Decimal(0)) for i in its))
+        orders[new] = {"id": new, "user_id": r["user_id"], "total": total, "status": "pending"}
+        for i in its:
+            price = catalog[i["product_id"]]["price"]
+            new_items.append((next_id("order_items"), new, i["product_id"], none(i["quantity"]), price))
+        return "ok", new, total
+
+    def restate(r):
+        oid = parse_id(r["raw_id"])
+        if blank(r["status"]):
+            return "missing_field", None, None
+        if oid not in orders:
+            return "not_found", None, None
+        orders[oid]["status"] = r["status"]
+        return "ok", None, None
+
+    handlers = ((register, regs), (change, changes), (order, requests), (restate, statuses))
+    events = [(r["seq"], handle, r) for handle, log in handlers for r in log]
+    for seq, handle, r in sorted(events, key=lambda e: e[0]):
+        answers[seq] = handle(r)
     return users, catalog, orders, new_items, last

@@ -1,5 +1,9 @@
 import pytest
 
+from ledgerline.operators.accounts import USERS_MERGE_DUPLICATES_SQL
+from ledgerline.operators.exposures import BUG_EXPOSURES_SQL
+from ledgerline.operators.recommendations import PRODUCTS_BOUGHT_TOGETHER_SQL
+from ledgerline.plans import changes as C
 from ledgerline.plans import nightly as N
 from ledgerline.plans import reads as R
 from ledgerline.streaming import jobs as J
@@ -7,6 +11,9 @@ from ledgerline.streaming import jobs as J
 from helpers import assert_same, duck, scale_dir
 
 CASES = [
+    (C.users_merge_duplicates, USERS_MERGE_DUPLICATES_SQL),
+    (R.products_bought_together, PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (N.bug_exposures, BUG_EXPOSURES_SQL),
     (N.audit_run_all, N.AUDIT_RUN_ALL_SQL),
     (R.tables_export, R.TABLES_EXPORT_SQL),
     (J.registrations_stream, J.REGISTRATIONS_STREAM_SQL),
