@@ -1,12 +1,18 @@
 """Change jobs over a folder: apply a request log, write the new tables.
 
-Each job writes its outputs (outcomes, changed table, advanced counters) to a
-fresh run folder under the shared checkpoint folder and returns the main
-result read back from storage.
+Each job writes its outputs (outcomes, changed table or new rows, advanced
+counters) to ``target`` and returns the main result read back from there. By
+default the target is a fresh run folder under the shared checkpoint folder.
+
+Changes carry over: a later job that names earlier targets in ``changes``,
+oldest first, starts from the state they left, and ``read_shop`` reads that state.
+Intermediate tables are removed when a job ends.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +24,7 @@ from ledgerline.operators.accounts import merge_duplicates
 from ledgerline.operators.replay import replay_logs
 from ledgerline.operators.stock import check_stock, place_checked
 from ledgerline.sources.tables import read_shop, read_table
-from ledgerline.sources.workspace import RunFolder, publish
+from ledgerline.sources.workspace import RunFolder, intermediates, publish
 
 
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,41 +35,52 @@ def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
     return I.assign_dense_ids(regs, ["seq"], last_id, "id").select("seq", "id")
 
 
-def _register(spark: SparkSession, folder: str, strict: bool, job: str) -> DataFrame:
-    shop = read_shop(spark, folder)
-    applied = C.register_users(
-        shop.users, read_table(spark, folder, "registrations"), shop.counters, strict
-    )
-    # The outcomes are already stored by register_users; write what derives from them.
-    publish(
-        spark,
-        job,
-        {"new_users": applied.added, "counters": applied.counters},
-        {"new_users": S.USERS, "counters": S.COUNTERS},
-    )
-    return applied.outcomes
-
-
-def users_register(spark: SparkSession, folder: str) -> DataFrame:
+def _register(
+    spark: SparkSession, folder: str, strict: bool, job: str, changes: Sequence[str], target: str | None
+) -> DataFrame:
+    shop = read_shop(spark, folder, changes)
+    with intermediates(spark):
+        applied = C.register_users(
+            shop.users, read_table(spark, folder, "registrations"), shop.counters, strict
+        )
+        written = publish(
+            spark,
+            job,
+            {"outcomes": applied.outcomes, "new_users": applied.added, "counters": applied.counters},
+            {"new_users": S.USERS, "counters": S.COUNTERS},
+            target,
+        )
+    return written["outcomes"]
+
+
+def users_register(
+    spark: SparkSession, folder: str, changes: Sequence[str] = (), target: str | None = None
+) -> DataFrame:
     """Apply the registration log as the shop does; one outcome per request."""
-    return _register(spark, folder, False, "users_register")
+    return _register(spark, folder, False, "users_register", changes, target)
 
 
-def users_register_strict(spark: SparkSession, folder: str) -> DataFrame:
+def users_register_strict(
+    spark: SparkSession, folder: str, changes: Sequence[str] = (), target: str | None = None
+) -> DataFrame:
     """Registration with email-format and password-length checks before duplicates."""
-    return _register(spark, folder, True, "users_register_strict")
+    return _register(spark, folder, True, "users_register_strict", changes, target)
 
 
-def users_merge_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+def users_merge_duplicates(
+    spark: SparkSession, folder: str, changes: Sequence[str] = (), target: str | None = None
+) -> DataFrame:
     """Merge accounts that share an email into the oldest; the accounts merged away."""
-    shop = read_shop(spark, folder)
-    merged = merge_duplicates(shop.users, shop.orders, RunFolder(spark, "duplicate_accounts"))
-    written = publish(
-        spark,
-        "users_merge_duplicates",
-        {"merges": merged.merges, "users": merged.users, "orders": merged.orders},
-        {"users": S.USERS, "orders": S.ORDERS},
-    )
+    shop = read_shop(spark, folder, changes)
+    with intermediates(spark):
+        merged = merge_duplicates(shop.users, shop.orders, RunFolder(spark, "duplicate_accounts"))
+        written = publish(
+            spark,
+            "users_merge_duplicates",
+            {"merges": merged.merges, "users": merged.users, "orders": merged.orders},
+            {"users": S.USERS, "orders": S.ORDERS},
+            target,
+        )
     return written["merges"]
 
 
@@ -75,50 +92,65 @@ def registration_outcomes_daily(spark: SparkSession, folder: str) -> DataFrame:
     return C.daily_outcome_counts(outcomes, regs)
 
 
-def _create(spark: SparkSession, folder: str, strict: bool, job: str) -> DataFrame:
-    shop = read_shop(spark, folder)
-    applied = C.create_products(
-        shop.products, read_table(spark, folder, "product_changes"), shop.counters, strict
-    )
-    # The outcomes are already stored by create_products; write what derives from them.
-    publish(
-        spark,
-        job,
-        {"new_products": applied.added, "counters": applied.counters},
-        {"new_products": S.PRODUCTS, "counters": S.COUNTERS},
-    )
-    return applied.outcomes
-
-
-def products_create(spark: SparkSession, folder: str) -> DataFrame:
+def _create(
+    spark: SparkSession, folder: str, strict: bool, job: str, changes: Sequence[str], target: str | None
+) -> DataFrame:
+    shop = read_shop(spark, folder, changes)
+    with intermediates(spark):
+        applied = C.create_products(
+            shop.products, read_table(spark, folder, "product_changes"), shop.counters, strict
+        )
+        written = publish(
+            spark,
+            job,
+            {"outcomes": applied.outcomes, "new_products": applied.added, "counters": applied.counters},
+            {"new_products": S.PRODUCTS, "counters": S.COUNTERS},
+            target,
+        )
+    return written["outcomes"]
+
+
+def products_create(
+    spark: SparkSession, folder: str, changes: Sequence[str] = (), target: str | None = None
+) -> DataFrame:
     """Apply product creation requests as the shop does."""
-    return _create(spark, folder, False, "products_create")
+    return _create(spark, folder, False, "products_create", changes, target)
 
 
-def products_create_strict(spark: SparkSession, folder: str) -> DataFrame:
+def products_create_strict(
+    spark: SparkSession, folder: str, changes: Sequence[str] = (), target: str | None = None
+) -> DataFrame:
     """Product creation requiring a positive price and non-negative stock."""
-    return _create(spark, folder, True, "products_create_strict")
+    return _create(spark, folder, True, "products_create_strict", changes, target)
 
 
-def products_replace(spark: SparkSession, folder: str) -> DataFrame:
+def products_replace(
+    spark: SparkSession, folder: str, changes: Sequence[str] = (), target: str | None = None
+) -> DataFrame:
     """Merge whole-record replacements into the catalog; the merged catalog."""
-    shop = read_shop(spark, folder)
-    applied = C.replace_products(shop.products, read_table(spark, folder, "product_changes"))
-    written = publish(
-        spark, "products_replace", {"outcomes": applied.outcomes, "products": applied.table},
-        {"products": S.PRODUCTS},
-    )
+    shop = read_shop(spark, folder, changes)
+    with intermediates(spark):
+        applied = C.replace_products(shop.products, read_table(spark, folder, "product_changes"))
+        written = publish(
+            spark, "products_replace", {"outcomes": applied.outcomes, "products": applied.table},
+            {"products": S.PRODUCTS},
+            target,
+        )
     return written["products"]
 
 
-def products_delete(spark: SparkSession, folder: str) -> DataFrame:
+def products_delete(
+    spark: SparkSession, folder: str, changes: Sequence[str] = (), target: str | None = None
+) -> DataFrame:
     """Remove the listed products; the reduced catalog (order lines untouched)."""
-    shop = read_shop(spark, folder)
-    applied = C.delete_products(shop.products, read_table(spark, folder, "product_changes"))
-    written = publish(
-        spark, "products_delete", {"outcomes": applied.outcomes, "products": applied.table},
-        {"products": S.PRODUCTS},
-    )
+    shop = read_shop(spark, folder, changes)
+    with intermediates(spark):
+        applied = C.delete_products(shop.products, read_table(spark, folder, "product_changes"))
+        written = publish(
+            spark, "products_delete", {"outcomes": applied.outcomes, "products": applied.table},
+            {"products": S.PRODUCTS},
+            target,
+        )
     return written["products"]
 
 
@@ -141,152 +173,192 @@ def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
     return C.status_history(shop.orders, read_table(spark, folder, "status_changes"))
 
 
-def _set_status(spark: SparkSession, folder: str, strict: bool, job: str) -> DataFrame:
-    shop = read_shop(spark, folder)
-    applied = C.set_statuses(shop.orders, read_table(spark, folder, "status_changes"), strict)
-    written = publish(
-        spark, job, {"outcomes": applied.outcomes, "orders": applied.table}, {"orders": S.ORDERS}
-    )
+def _set_status(
+    spark: SparkSession, folder: str, strict: bool, job: str, changes: Sequence[str], target: str | None
+) -> DataFrame:
+    shop = read_shop(spark, folder, changes)
+    with intermediates(spark):
+        applied = C.set_statuses(shop.orders, read_table(spark, folder, "status_changes"), strict)
+        written = publish(
+            spark, job, {"outcomes": applied.outcomes, "orders": applied.table}, {"orders": S.ORDERS},
+            target,
+        )
     return written["orders"]
 
 
-def orders_set_status(spark: SparkSession, folder: str) -> DataFrame:
+def orders_set_status(
+    spark: SparkSession, folder: str, changes: Sequence[str] = (), target: str | None = None
+) -> DataFrame:
     """Orders after the status log: last valid change wins, any non-empty text."""
-    return _set_status(spark, folder, False, "orders_set_status")
+    return _set_status(spark, folder, False, "orders_set_status", changes, target)
 
 
-def orders_set_status_strict(spark: SparkSession, folder: str) -> DataFrame:
+def orders_set_status_strict(
+    spark: SparkSession, folder: str, changes: Sequence[str] = (), target: str | None = None
+) -> DataFrame:
     """Orders after the status log, accepting only the five allowed statuses."""
-    return _set_status(spark, folder, True, "orders_set_status_strict")
+    return _set_status(spark, folder, True, "orders_set_status_strict", changes, target)
 
 
-def _place(spark: SparkSession, folder: str, job: str) -> dict:
-    shop = read_shop(spark, folder)
-    placed = O.place_orders(
-        shop.users, shop.products, read_table(spark, folder, "order_requests"), shop.counters
-    )
-    counters = I.advance_counter(
-        I.advance_counter(shop.counters, "orders", placed.orders_last_id),
-        "order_items",
-        placed.items_last_id,
-    )
-    return publish(
-        spark,
-        job,
-        {
-            "outcomes": placed.outcomes,
-            "new_orders": placed.new_orders,
-            "new_order_items": placed.new_items,
-            "counters": counters,
-        },
-        {"new_orders": S.ORDERS, "new_order_items": S.ORDER_ITEMS},
-    )
-
-
-def orders_place(spark: SparkSession, folder: str) -> DataFrame:
+def _place(
+    spark: SparkSession, folder: str, job: str, changes: Sequence[str], target: str | None
+) -> dict:
+    shop = read_shop(spark, folder, changes)
+    with intermediates(spark):
+        placed = O.place_orders(
+            shop.users, shop.products, read_table(spark, folder, "order_requests"), shop.counters
+        )
+        counters = I.advance_counter(
+            I.advance_counter(shop.counters, "orders", placed.orders_last_id),
+            "order_items",
+            placed.items_last_id,
+        )
+        return publish(
+            spark,
+            job,
+            {
+                "outcomes": placed.outcomes,
+                "new_orders": placed.new_orders,
+                "new_order_items": placed.new_items,
+                "counters": counters,
+            },
+            {"new_orders": S.ORDERS, "new_order_items": S.ORDER_ITEMS},
+            target,
+        )
+
+
+def orders_place(
+    spark: SparkSession, folder: str, changes: Sequence[str] = (), target: str | None = None
+) -> DataFrame:
     """Apply order requests as the shop does; one outcome per request."""
-    return _place(spark, folder, "orders_place")["outcomes"]
+    return _place(spark, folder, "orders_place", changes, target)["outcomes"]
 
 
-def orders_place_items(spark: SparkSession, folder: str) -> DataFrame:
+def orders_place_items(
+    spark: SparkSession, folder: str, changes: Sequence[str] = (), target: str | None = None
+) -> DataFrame:
     """The order lines written for the accepted order requests."""
-    return _place(spark, folder, "orders_place_items")["new_order_items"]
+    return _place(spark, folder, "orders_place_items", changes, target)["new_order_items"]
 
 
-def orders_total_weighted(spark: SparkSession, folder: str) -> DataFrame:
+def orders_total_weighted(
+    spark: SparkSession, folder: str, changes: Sequence[str] = (), target: str | None = None
+) -> DataFrame:
     """Orders with totals repaired to the quantity-weighted sum of their lines."""
-    shop = read_shop(spark, folder)
-    written = publish(
-        spark, "orders_total_weighted", {"orders": O.weighted_totals(shop.orders, shop.items)},
-        {"orders": S.ORDERS},
-    )
+    shop = read_shop(spark, folder, changes)
+    with intermediates(spark):
+        written = publish(
+            spark, "orders_total_weighted", {"orders": O.weighted_totals(shop.orders, shop.items)},
+            {"orders": S.ORDERS},
+            target,
+        )
     return written["orders"]
 
 
-def stock_decrement(spark: SparkSession, folder: str) -> DataFrame:
+def stock_decrement(
+    spark: SparkSession, folder: str, changes: Sequence[str] = (), target: str | None = None
+) -> DataFrame:
     """Product stock lowered by the units of the accepted order requests."""
-    shop = read_shop(spark, folder)
-    lines = O.accepted_lines(shop.users, shop.products, read_table(spark, folder, "order_requests"))
-    written = publish(
-        spark, "stock_decrement", {"products": O.decrement_stock(shop.products, lines)},
-        {"products": S.PRODUCTS},
-    )
+    shop = read_shop(spark, folder, changes)
+    with intermediates(spark):
+        lines = O.accepted_lines(shop.users, shop.products, read_table(spark, folder, "order_requests"))
+        written = publish(
+            spark, "stock_decrement", {"products": O.decrement_stock(shop.products, lines)},
+            {"products": S.PRODUCTS},
+            target,
+        )
     return written["products"].select("id", "stock")
 
 
 def orders_check_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Order requests admitted in arrival order while remaining stock covers them."""
     shop = read_shop(spark, folder)
-    return check_stock(read_table(spark, folder, "order_requests"), shop.users, shop.products)
+    with intermediates(spark):
+        outcomes = check_stock(
+            read_table(spark, folder, "order_requests"), shop.users, shop.products
+        )
+        return publish(spark, "orders_check_stock", {"outcomes": outcomes})["outcomes"]
 
 
-def orders_place_checked(spark: SparkSession, folder: str) -> DataFrame:
+def orders_place_checked(
+    spark: SparkSession, folder: str, changes: Sequence[str] = (), target: str | None = None
+) -> DataFrame:
     """Corrected placement: admitted requests only, weighted totals, stock lowered."""
-    shop = read_shop(spark, folder)
-    placed = place_checked(
-        read_table(spark, folder, "order_requests"), shop.users, shop.products, shop.counters
-    )
-    counters = I.advance_counter(
-        I.advance_counter(shop.counters, "orders", placed.orders_last_id),
-        "order_items",
-        placed.items_last_id,
-    )
-    written = publish(
-        spark,
-        "orders_place_checked",
-        {
-            "outcomes": placed.outcomes,
-            "new_orders": placed.new_orders,
-            "new_order_items": placed.new_items,
-            "products": O.decrement_stock(shop.products, placed.new_items),
-            "counters": counters,
-        },
-        {"new_orders": S.ORDERS, "new_order_items": S.ORDER_ITEMS, "products": S.PRODUCTS},
-    )
+    shop = read_shop(spark, folder, changes)
+    with intermediates(spark):
+        placed = place_checked(
+            read_table(spark, folder, "order_requests"), shop.users, shop.products, shop.counters
+        )
+        counters = I.advance_counter(
+            I.advance_counter(shop.counters, "orders", placed.orders_last_id),
+            "order_items",
+            placed.items_last_id,
+        )
+        written = publish(
+            spark,
+            "orders_place_checked",
+            {
+                "outcomes": placed.outcomes,
+                "new_orders": placed.new_orders,
+                "new_order_items": placed.new_items,
+                "products": O.decrement_stock(shop.products, placed.new_items),
+                "counters": counters,
+            },
+            {"new_orders": S.ORDERS, "new_order_items": S.ORDER_ITEMS, "products": S.PRODUCTS},
+            target,
+        )
     return written["outcomes"]
 
 
-def product_changes_apply(spark: SparkSession, folder: str) -> DataFrame:
+def product_changes_apply(
+    spark: SparkSession, folder: str, changes: Sequence[str] = (), target: str | None = None
+) -> DataFrame:
     """The final catalog after replaying the whole product change log in seq order."""
-    shop = read_shop(spark, folder)
-    applied = C.apply_product_log(
-        shop.products, read_table(spark, folder, "product_changes"), shop.counters
-    )
-    written = publish(
-        spark,
-        "product_changes_apply",
-        {"products": applied.table, "counters": applied.counters},
-        {"products": S.PRODUCTS, "counters": S.COUNTERS},
-    )
+    shop = read_shop(spark, folder, changes)
+    with intermediates(spark):
+        applied = C.apply_product_log(
+            shop.products, read_table(spark, folder, "product_changes"), shop.counters
+        )
+        written = publish(
+            spark,
+            "product_changes_apply",
+            {"products": applied.table, "counters": applied.counters},
+            {"products": S.PRODUCTS, "counters": S.COUNTERS},
+            target,
+        )
     return written["products"]
 
 
-def request_log_replay(spark: SparkSession, folder: str) -> DataFrame:
+def request_log_replay(
+    spark: SparkSession, folder: str, changes: Sequence[str] = (), target: str | None = None
+) -> DataFrame:
     """Final shop state after replaying every request log merged in seq order.
 
     Writes the final users, products, orders, order lines and counters, and
     returns one row per table with its row count and counter.
     """
-    shop = read_shop(spark, folder)
-    final = replay_logs(
-        shop.users, shop.products, shop.orders, shop.items, shop.counters,
-        read_table(spark, folder, "registrations"),
-        read_table(spark, folder, "product_changes"),
-        read_table(spark, folder, "order_requests"),
-        read_table(spark, folder, "status_changes"),
-    )
-    written = publish(
-        spark,
-        "request_log_replay",
-        {
-            "order_outcomes": final.order_outcomes,
-            "users": final.users,
-            "products": final.products,
-            "orders": final.orders,
-            "order_items": final.items,
-            "counters": final.counters,
-        },
-    )
+    shop = read_shop(spark, folder, changes)
+    with intermediates(spark):
+        final = replay_logs(
+            shop.users, shop.products, shop.orders, shop.items, shop.counters,
+            read_table(spark, folder, "registrations"),
+            read_table(spark, folder, "product_changes"),
+            read_table(spark, folder, "order_requests"),
+            read_table(spark, folder, "status_changes"),
+        )
+        written = publish(
+            spark,
+            "request_log_replay",
+            {
+                "order_outcomes": final.order_outcomes,
+                "users": final.users,
+                "products": final.products,
+                "orders": final.orders,
+                "order_items": final.items,
+                "counters": final.counters,
+            },
+            target=target,
+        )
     summary = None
     for name in ("users", "products", "orders", "order_items"):
         part = written[name].agg(F.count(F.lit(1)).alias("rows")).select(

@@ -3,9 +3,10 @@
 ``run_all_audits`` runs every row-level audit over one reading of the tables
 (the DataFrames are created once, so every audit sees the same files),
 writes each audit's rows and the two summaries stamped with one run time,
-and commits the run by writing its report last. A rerun writes a fresh
-attempt and then replaces the report, so readers who go through the report
-see one run's outputs as a whole, never a mix.
+and commits the run by adding its report last. A rerun writes a fresh
+attempt and then adds a report with the next run number. Readers take the
+latest report, so they see one run's outputs as a whole, never a mix, and a
+run that stops early leaves the report before it in use.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from ledgerline.operators import audits as A
 from ledgerline.operators import exposures as E
 from ledgerline.operators.quarantine import split_invalid
 from ledgerline.sources.tables import Shop, read_shop, read_table
-from ledgerline.sources.workspace import RunFolder, publish, run_dir
+from ledgerline.sources.workspace import RunFolder, intermediates, publish, run_dir
 
 # Row-level audits reported by the nightly run, in report order.
 ROW_AUDITS = (
@@ -38,7 +39,7 @@ ROW_AUDITS = (
     "orphan_items",
 )
 
-REPORT_SCHEMA = "audit_name string, violations bigint, run_at timestamp, attempt string"
+REPORT_SCHEMA = "run bigint, audit_name string, violations bigint, run_at timestamp, attempt string"
 
 
 def audit_frames(shop: Shop) -> dict[str, DataFrame]:
@@ -66,41 +67,60 @@ def run_all_audits(
     """Write every audit under ``target`` and return the per-audit violation counts."""
     run_at = run_at or dt.datetime.now(dt.timezone.utc)
     attempt = f"{target}/attempts/{uuid.uuid4().hex}"
+    run = (_reports(spark, target).agg(F.max("run")).first()[0] or 0) + 1
     counts = []
     for name, df in audit_frames(shop).items():
         path = f"{attempt}/{name}"
         df.withColumn("run_at", F.lit(run_at).cast("timestamp")).write.parquet(path)
         if name in ROW_AUDITS:
-            counts.append((name, spark.read.parquet(path).count(), run_at, attempt))
+            counts.append((run, name, spark.read.parquet(path).count(), run_at, attempt))
     report = spark.createDataFrame(counts, REPORT_SCHEMA).coalesce(1)
-    report.write.mode("overwrite").parquet(f"{target}/report")
-    return spark.read.parquet(f"{target}/report")
+    report.write.mode("append").parquet(f"{target}/report")
+    return latest_report(spark, target)
 
 
-def read_audit_output(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """One audit's rows from the run that the report of ``target`` names."""
+def _reports(spark: SparkSession, target: str) -> DataFrame:
     try:
-        attempt = spark.read.parquet(f"{target}/report").select("attempt").first()[0]
+        return spark.read.schema(REPORT_SCHEMA).parquet(f"{target}/report")
     except AnalysisException as e:
-        raise FileNotFoundError(f"no committed audit run in {target}") from e
-    return spark.read.parquet(f"{attempt}/{name}")
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], REPORT_SCHEMA)
+
+
+def latest_report(spark: SparkSession, target: str) -> DataFrame:
+    """The violation counts of the last committed run of ``target``; no rows if there is none."""
+    reports = _reports(spark, target)
+    return reports.where(F.col("run") == reports.agg(F.max("run")).first()[0])
+
+
+def read_audit_output(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """One audit's rows from the run that the report of ``target`` names."""
+    committed = latest_report(spark, target).select("attempt").first()
+    if committed is None:
+        raise FileNotFoundError(f"no committed audit run in {target}")
+    return spark.read.parquet(f"{committed.attempt}/{name}")
 
 
-def audit_run_all(spark: SparkSession, folder: str) -> DataFrame:
-    """Nightly entry point: run every audit, store each, report violation counts."""
-    report = run_all_audits(spark, read_shop(spark, folder), run_dir(spark, "audit_run_all"))
-    return report.select("audit_name", "violations")
+def audit_run_all(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Nightly entry point: run every audit, store each, report violation counts.
+
+    Runs with the same ``target`` replace one another; by default it is a new folder.
+    """
+    target = (target or run_dir(spark, "audit_run_all")).rstrip("/")
+    return run_all_audits(spark, read_shop(spark, folder), target).select("audit_name", "violations")
 
 
 def quarantine_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
     """Split the tables into clean and quarantined rows; the quarantine findings."""
     shop = read_shop(spark, folder)
-    split = split_invalid(shop.users, shop.products, shop.orders, shop.items)
-    written = publish(
-        spark,
-        "quarantine_invalid_records",
-        {"quarantine": split.findings, **{f"clean_{k}": v for k, v in split.clean.items()}},
-    )
+    with intermediates(spark):
+        split = split_invalid(shop.users, shop.products, shop.orders, shop.items)
+        written = publish(
+            spark,
+            "quarantine_invalid_records",
+            {"quarantine": split.findings, **{f"clean_{k}": v for k, v in split.clean.items()}},
+        )
     return written["quarantine"]
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline import schema as S
 from ledgerline.operators.replay import replay_logs
 from ledgerline.sources.tables import read_shop, read_table
-from ledgerline.sources.workspace import run_dir
+from ledgerline.sources.workspace import intermediates, run_dir
 
 LOGS = ("registrations", "product_changes", "order_requests", "status_changes")
 RUNS = "run bigint, last_seq bigint, state string"
@@ -77,22 +77,23 @@ def apply_requests(
     last = max(saved_runs(spark, shop_folder), key=lambda r: r.run, default=SavedRun(0, None, start))
     logs = _requests_after(spark, requests, last.last_seq, up_to)
     shop = read_shop(spark, last.state)
-    final = replay_logs(
-        shop.users, shop.products, shop.orders, shop.items, shop.counters, *logs.values()
-    )
     run = last.run + 1
     state = f"{shop_folder}/states/{run:08d}-{uuid.uuid4().hex[:8]}"
-    tables = {
-        "answers": final.answers,
-        "shop_users": final.users,
-        "shop_products": final.products,
-        "shop_orders": final.orders,
-        "order_items": final.items,
-        "id_counters": final.counters,
-    }
-    for name, table in tables.items():
-        columns = S.TABLES[name].names if name in S.TABLES else table.columns
-        table.select(*columns).write.parquet(f"{state}/{name}.parquet")
+    with intermediates(spark):
+        final = replay_logs(
+            shop.users, shop.products, shop.orders, shop.items, shop.counters, *logs.values()
+        )
+        tables = {
+            "answers": final.answers,
+            "shop_users": final.users,
+            "shop_products": final.products,
+            "shop_orders": final.orders,
+            "order_items": final.items,
+            "id_counters": final.counters,
+        }
+        for name, table in tables.items():
+            columns = S.TABLES[name].names if name in S.TABLES else table.columns
+            table.select(*columns).write.parquet(f"{state}/{name}.parquet")
     applied = spark.read.parquet(f"{state}/answers.parquet").agg(F.max("seq")).first()[0]
     saved = SavedRun(run, last.last_seq if applied is None else applied, state)
     spark.createDataFrame([(saved.run, saved.last_seq, saved.state)], RUNS).coalesce(1).write.mode(

@@ -13,6 +13,9 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,14 +45,26 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/ledgerline/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(spark: SparkSession, job: str, outputs: dict, schemas: dict | None = None) -> dict:
-    """Write each DataFrame of ``outputs`` as Parquet, in order, under a new run folder.
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and ``path`` for its calls."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
-    Returns the written tables read back, so a caller's later actions read the
-    stored result instead of recomputing its lineage. Put the counters last:
-    a reader who finds them knows the tables before them are complete.
+
+def publish(
+    spark: SparkSession,
+    job: str,
+    outputs: dict,
+    schemas: dict | None = None,
+    target: str | None = None,
+) -> dict:
+    """Write each DataFrame of ``outputs`` as Parquet, in order, to ``target`` or a new run folder.
+
+    Returns the outputs read back from storage, so later work reuses the
+    stored result instead of recomputing its lineage. An empty ``_SUCCESS``
+    file is written last: a folder that has it holds all outputs.
     """
-    base = run_dir(spark, job)
+    base = target.rstrip("/") if target else run_dir(spark, job)
     out = {}
     for name, df in outputs.items():
         path = f"{base}/{name}"
@@ -58,9 +73,35 @@ def publish(spark: SparkSession, job: str, outputs: dict, schemas: dict | None =
         if schemas and name in schemas:
             reader = reader.schema(schemas[name])
         out[name] = reader.parquet(path)
+    files, done = hadoop_path(spark, f"{base}/_SUCCESS")
+    files.create(done).close()
     return out
 
 
+# The folders written by ``materialize`` in the current ``intermediates`` block.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that ``materialize`` wrote in it.
+
+    Results that outlive the block must be written elsewhere inside it.
+    """
+    outer = _written.set([])
+    try:
+        yield
+    finally:
+        folders = _written.get()
+        _written.reset(outer)
+        for folder in folders:
+            files, path = hadoop_path(spark, folder)
+            files.delete(path, True)
+            run = path.getParent()
+            if files.exists(run) and not files.listStatus(run):
+                files.delete(run, False)
+
+
 def materialize(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as Parquet to ``folder`` and read it back.
 
@@ -69,6 +110,9 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
     executor costs a re-read, not a recomputation.
     """
     df.write.mode("errorifexists").parquet(folder)
+    written = _written.get()
+    if written is not None:
+        written.append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -93,6 +137,6 @@ class RunFolder:
         for name in names:
             if name not in self._made:
                 raise ValueError(f"{name} was not stored by this run")
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            files, path = hadoop_path(self.spark, f"{self.path}/{name}")
+            files.delete(path, True)
             self._made.discard(name)

@@ -14,6 +14,8 @@ default a new folder under the shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,6 @@ from ledgerline.streaming.runner import (
     BatchLog,
     folder_stream,
     guard_seq_order,
-    latest,
     run_batches,
     table_stream,
 )
@@ -59,24 +60,23 @@ def registrations_stream(
 ) -> DataFrame:
     """Register users continuously; ``seq, outcome, user_id`` per request.
 
-    State: the accounts appended by earlier micro-batches (their emails are
-    taken, and the counter continues after their largest id).
+    State: the counter after the previous micro-batch, and the accounts appended
+    so far, whose emails are taken.
     """
     shop = read_shop(spark, folder)
     root = _root(spark, "registrations_stream", root)
     log = BatchLog(spark, root)
-    first_id = I.counter_value(shop.counters, "users")
     stored = shop.users.select("email")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         guard_seq_order(log, batch, batch_id)
         prior = log.read("accounts", ACCOUNTS, before=batch_id)
-        last_id = prior.agg(F.max("id")).first()[0] or first_id
+        counters = log.state("counters", COUNTERS, batch_id)
+        counters = shop.counters if counters is None else counters
+        last_id = I.counter_value(counters, "users")
         emails = stored.unionByName(prior.select("email"))
         log.write("outcomes", C.registration_outcomes(emails, batch, last_id), batch_id)
-        outcomes = log.read("outcomes", "seq bigint, outcome string, user_id bigint").filter(
-            F.col("batch") == batch_id
-        )
+        outcomes = log.written("outcomes", "seq bigint, outcome string, user_id bigint", batch_id)
         accepted = outcomes.filter(F.col("outcome") == "ok").join(batch, "seq")
         accounts = accepted.select(
             F.col("user_id").alias("id"), "name", "email", "password",
@@ -84,7 +84,7 @@ def registrations_stream(
         )
         log.write("accounts", accounts, batch_id)
         n_ok = accepted.count()
-        log.write("counters", I.advance_counter(shop.counters, "users", last_id + n_ok), batch_id)
+        log.write_state("counters", I.advance_counter(counters, "users", last_id + n_ok), batch_id)
 
     run_batches(_source(spark, folder, "registrations", source, max_files_per_trigger),
                 f"{root}/_checkpoint", handle)
@@ -108,7 +108,7 @@ def orders_place_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         guard_seq_order(log, batch, batch_id)
-        counters = latest(log, "counters", COUNTERS, batch_id)
+        counters = log.state("counters", COUNTERS, batch_id)
         counters = shop.counters if counters is None else counters
         placed = O.place_orders(shop.users, shop.products, batch, counters)
         log.write("outcomes", placed.outcomes.select("seq", "outcome", "order_id", "total"), batch_id)
@@ -118,7 +118,7 @@ def orders_place_stream(
             I.advance_counter(counters, "orders", placed.orders_last_id),
             "order_items", placed.items_last_id,
         )
-        log.write("counters", advanced, batch_id)
+        log.write_state("counters", advanced, batch_id)
 
     run_batches(_source(spark, folder, "order_requests", source, max_files_per_trigger),
                 f"{root}/_checkpoint", handle)
@@ -147,21 +147,20 @@ def orders_check_stock_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         guard_seq_order(log, batch, batch_id)
-        remaining = latest(log, "stock", STOCK, batch_id)
+        remaining = log.state("stock", STOCK, batch_id)
         remaining = opening if remaining is None else remaining
         products = shop.products.select("id", "price").join(
             remaining.withColumnRenamed("product_id", "id"), "id", "left"
         ).withColumnRenamed("available", "stock")
         log.write("outcomes", check_stock(batch, shop.users, products), batch_id)
-        ok = log.read("outcomes", "seq bigint, outcome string").filter(
-            (F.col("batch") == batch_id) & (F.col("outcome") == "ok")
-        ).select("seq")
+        outcomes = log.written("outcomes", "seq bigint, outcome string", batch_id)
+        ok = outcomes.filter(F.col("outcome") == "ok").select("seq")
         taken = (
             O.request_lines(batch.join(ok, "seq", "left_semi"))
             .groupBy("product_id")
             .agg(F.sum("quantity").alias("_taken"))
         )
-        log.write(
+        log.write_state(
             "stock",
             remaining.join(taken, "product_id", "left").select(
                 "product_id", (F.col("available") - F.coalesce("_taken", F.lit(0))).alias("available")
@@ -251,6 +250,8 @@ def invalid_status_alerts(
 # ------------------------------------------------------------ hourly request counts
 
 HOURLY = "window_start timestamp, requests bigint, lines bigint"
+HOUR_USERS = "window_start timestamp, user_id bigint"
+HOUR_TOTALS = f"{HOURLY}, users bigint"
 
 
 def _floor_to(ts: Column, seconds: int) -> Column:
@@ -269,65 +270,68 @@ def order_requests_hourly(
     running maximum is carried between micro-batches as one value and
     computed inside a micro-batch with a bucketed prefix maximum. An hour is
     final once the running maximum has passed its end by the lateness limit;
-    final hours are written as they close.
+    final hours are written as they close. The state holds only open hours, so
+    a micro-batch's work does not grow with the length of the stream.
     """
     root = _root(spark, "order_requests_hourly", root)
     log = BatchLog(spark, root)
     limit = F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
 
-    def totals(upto: int | None = None) -> DataFrame:
-        parts = log.read("partials", HOURLY)
-        users = log.read("users", "window_start timestamp, user_id bigint")
-        if upto is not None:
-            parts = parts.filter(F.col("batch") <= upto)
-            users = users.filter(F.col("batch") <= upto)
-        counted = parts.groupBy("window_start").agg(
-            F.sum("requests").cast("bigint").alias("requests"), F.sum("lines").cast("bigint").alias("lines")
-        )
-        distinct_users = users.select("window_start", "user_id").distinct().groupBy("window_start").agg(
-            F.count(F.lit(1)).alias("users")
-        )
-        return counted.join(distinct_users, "window_start", "left").select(
+    def closed(reached: dt.datetime | None) -> Column:
+        """Whether an hour can no longer change once ``reached`` is the largest send time."""
+        if reached is None:
+            return F.lit(False)
+        end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+        return F.coalesce(end + limit <= F.lit(reached), F.lit(False))
+
+    def still_open(name: str, schema: str, batch_id: int, reached: dt.datetime | None) -> DataFrame:
+        return log.written(name, schema, batch_id).filter(~closed(reached))
+
+    def totals(hours: DataFrame, users: DataFrame) -> DataFrame:
+        counted = users.groupBy("window_start").agg(F.count(F.lit(1)).alias("users"))
+        return hours.join(counted, "window_start", "left").select(
             "window_start", "requests", "lines", F.coalesce("users", F.lit(0)).cast("bigint").alias("users")
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         guard_seq_order(log, batch, batch_id)
-        carried = log.read("progress", "max_sent timestamp", before=batch_id).agg(F.max("max_sent")).first()[0]
+        progress = log.state("progress", "max_sent timestamp", batch_id)
+        carried = None if progress is None else progress.first()[0]
         rows = batch.select("seq", "user_id", "items", "sent_at")
         edges = I.bucket_edges(rows, "seq", rows_per_bucket=rows_per_bucket)
         marked = exclusive_prefix_max(rows, "seq", "sent_at", "_prior", edges)
         prior = F.greatest(F.col("_prior"), F.lit(carried).cast("timestamp")) if carried else F.col("_prior")
         late = prior.isNotNull() & (F.col("sent_at") < prior - limit)
         counted = marked.filter(~late).withColumn("window_start", _floor_to(F.col("sent_at"), 3600))
-        log.write(
-            "partials",
-            counted.groupBy("window_start").agg(
-                F.count(F.lit(1)).alias("requests"),
-                F.sum(R.size_or_zero("items")).cast("bigint").alias("lines"),
-            ),
-            batch_id,
+        hours = counted.groupBy("window_start").agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.sum(R.size_or_zero("items")).cast("bigint").alias("lines"),
         )
-        log.write(
-            "users",
-            counted.filter(F.col("user_id").isNotNull()).select("window_start", "user_id").distinct(),
+        users = counted.filter(F.col("user_id").isNotNull()).select("window_start", "user_id")
+        if batch_id > 0:
+            hours = hours.unionByName(still_open("hours", HOURLY, batch_id - 1, carried))
+            users = users.unionByName(still_open("users", HOUR_USERS, batch_id - 1, carried))
+        log.write_state(
+            "hours",
+            hours.groupBy("window_start").agg(
+                F.sum("requests").alias("requests"), F.sum("lines").alias("lines")
+            ),
             batch_id,
         )
+        log.write_state("users", users.distinct(), batch_id)
         batch_max = rows.agg(F.max("sent_at")).first()[0]
-        new_max = max(v for v in (carried, batch_max) if v is not None) if (carried or batch_max) else None
-        log.write("progress", spark.createDataFrame([(new_max,)], "max_sent timestamp"), batch_id)
-        if new_max is not None:
-            done_before = log.read("final", "window_start timestamp", before=batch_id).select("window_start")
-            closing = (
-                totals(batch_id)
-                .filter(F.col("window_start") + F.expr("INTERVAL 1 HOUR") + limit <= F.lit(new_max))
-                .join(done_before, "window_start", "left_anti")
-            )
-            log.write("final", closing, batch_id)
+        new_max = max((v for v in (carried, batch_max) if v is not None), default=None)
+        log.write_state("progress", spark.createDataFrame([(new_max,)], "max_sent timestamp"), batch_id)
+        hours, users = log.written("hours", HOURLY, batch_id), log.written("users", HOUR_USERS, batch_id)
+        log.write("final", totals(hours, users).filter(closed(new_max)), batch_id)
 
     run_batches(_source(spark, folder, "order_requests", source, max_files_per_trigger),
                 f"{root}/_checkpoint", handle)
-    return totals()
+    latest = log.final_state("progress", "max_sent timestamp").first()
+    remaining = totals(log.final_state("hours", HOURLY), log.final_state("users", HOUR_USERS))
+    if latest is not None:
+        remaining = remaining.filter(~closed(latest.max_sent))
+    return log.read("final", HOUR_TOTALS).drop("batch").unionByName(remaining)
 
 
 # ------------------------------------------------------------ failed-login bursts
@@ -343,9 +347,10 @@ def login_failure_bursts(
     """Emails with at least ``threshold`` failed logins in a 15-minute window of arrival time.
 
     A failure has a non-empty email and password matching no stored account
-    exactly. Each micro-batch logs partial counts per (email, window); a
-    window's burst is emitted once arrivals have moved ``settle_minutes`` past
-    its end. The result is the total over all micro-batches.
+    exactly. Each micro-batch logs partial counts per (email, window) and keeps
+    the counts of open windows as its state. A window's burst is emitted once
+    arrivals have moved ``settle_minutes`` past its end. Failures that arrive
+    later still count in the result, which is the total over all micro-batches.
     """
     shop = read_shop(spark, folder)
     root = _root(spark, "login_failure_bursts", root)
@@ -355,14 +360,11 @@ def login_failure_bursts(
     ).distinct()
     width = window_minutes * 60
 
-    def totals(upto: int | None = None) -> DataFrame:
-        parts = log.read("partials", BURST)
-        if upto is not None:
-            parts = parts.filter(F.col("batch") <= upto)
-        return (
-            parts.groupBy("email", "window_start")
-            .agg(F.sum("failures").cast("bigint").alias("failures"))
-            .filter(F.col("failures") >= threshold)
+    settled_after = F.expr(f"INTERVAL {width + settle_minutes * 60} SECONDS")
+
+    def summed(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("email", "window_start").agg(
+            F.sum("failures").cast("bigint").alias("failures")
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -376,21 +378,30 @@ def login_failure_bursts(
             ),
             batch_id,
         )
+        progress = log.state("progress", "arrived timestamp", batch_id)
+        before = None if progress is None else progress.first()[0]
         arrived = batch.agg(F.max("received_at")).first()[0]
-        if arrived is not None:
-            emitted = log.read("bursts", BURST, before=batch_id).select("email", "window_start")
-            closed = F.col("window_start") + F.expr(f"INTERVAL {width + settle_minutes * 60} SECONDS")
-            log.write(
-                "bursts",
-                totals(batch_id).filter(closed <= F.lit(arrived)).join(
-                    emitted, ["email", "window_start"], "left_anti"
-                ),
-                batch_id,
+        arrived = max((v for v in (before, arrived) if v is not None), default=None)
+        log.write_state("progress", spark.createDataFrame([(arrived,)], "arrived timestamp"), batch_id)
+
+        def settled(reached: dt.datetime | None) -> Column:
+            if reached is None:
+                return F.lit(False)
+            return F.col("window_start") + settled_after <= F.lit(reached)
+
+        counts = log.written("partials", BURST, batch_id).filter(~settled(before))
+        if batch_id > 0:
+            counts = counts.unionByName(
+                log.written("open", BURST, batch_id - 1).filter(~settled(before))
             )
+        log.write_state("open", summed(counts), batch_id)
+        closing = log.written("open", BURST, batch_id).filter(settled(arrived))
+        log.write("bursts", closing.filter(F.col("failures") >= threshold), batch_id)
 
     run_batches(_source(spark, folder, "login_attempts", source, max_files_per_trigger),
                 f"{root}/_checkpoint", handle)
-    return totals()
+    totals = summed(log.read("partials", BURST))
+    return totals.filter(F.col("failures") >= threshold)
 
 
 # ------------------------------------------------ SQL statements of the final results

@@ -3,8 +3,9 @@
 The log is read with Spark's file stream source; each micro-batch is handed to
 a function that applies the batch job to it, given the state left by earlier
 micro-batches. Every output of micro-batch ``n`` goes to its own folder
-``<output>/batch=<n>`` and is written with overwrite, and the state a batch
-reads comes only from batches before it. Spark's checkpoint records which
+``<output>/batch=<n>`` and is written with overwrite. The state left by micro-batch
+``n`` is stored whole the same way, so the next one reads one folder, however
+long the stream has run; older states are removed. Spark's checkpoint records which
 micro-batches are committed, so after a stop the interrupted micro-batch is
 replayed and rewrites the same folders with the same rows: nothing is lost,
 nothing is repeated.
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import schema as S
+from ledgerline.sources.workspace import hadoop_path, intermediates
 
 
 def table_stream(
@@ -53,10 +55,41 @@ class BatchLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._states: set[str] = set()
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
 
+    def write_state(self, name: str, df: DataFrame, batch_id: int) -> None:
+        """Store the whole state after a micro-batch; every micro-batch must do so.
+
+        A restart replays at most the micro-batch after the last committed one,
+        so the state two back, if this object wrote it, is removed.
+        """
+        self.write(name, df, batch_id)
+        self._states.add(f"{self.root}/{name}/batch={batch_id}")
+        old = f"{self.root}/{name}/batch={batch_id - 2}"
+        if old in self._states:
+            files, path = hadoop_path(self.spark, old)
+            files.delete(path, True)
+            self._states.discard(old)
+
+    def state(self, name: str, schema: T.StructType | str, batch_id: int) -> DataFrame | None:
+        """The state that micro-batch ``batch_id`` starts from; None for the first."""
+        if batch_id == 0:
+            return None
+        return self.written(name, schema, batch_id - 1)
+
+    def written(self, name: str, schema: T.StructType | str, batch_id: int) -> DataFrame:
+        """What micro-batch ``batch_id`` wrote to ``name``."""
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/batch={batch_id}")
+
+    def final_state(self, name: str, schema: T.StructType | str) -> DataFrame:
+        """The state after the last micro-batch; empty if there was none."""
+        states = self.read(name, schema)
+        last = states.select(F.max("batch")).first()[0]
+        return states.filter(F.col("batch") == last).drop("batch")
+
     def read(self, name: str, schema: T.StructType | str, before: int | None = None) -> DataFrame:
         """All batches of ``name`` (those before ``before`` if given); empty if none."""
         if isinstance(schema, str):
@@ -77,8 +110,13 @@ def run_batches(
     handle: Callable[[DataFrame, int], None],
 ) -> None:
     """Run ``handle(batch_df, batch_id)`` over everything available, then stop."""
+
+    def handle_once(batch: DataFrame, batch_id: int) -> None:
+        with intermediates(batch.sparkSession):
+            handle(batch, batch_id)
+
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle_once)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -86,15 +124,6 @@ def run_batches(
     query.awaitTermination()
 
 
-def latest(log: BatchLog, name: str, schema: str, before: int) -> DataFrame | None:
-    """The output of the most recent batch before ``before``, or None if there is none."""
-    prev = log.read(name, schema, before=before)
-    last = prev.agg(F.max("batch")).first()[0]
-    if last is None:
-        return None
-    return prev.filter(F.col("batch") == last).drop("batch")
-
-
 class OutOfOrderError(RuntimeError):
     """A micro-batch holds requests older (by seq) than ones already applied."""
 
@@ -107,11 +136,13 @@ def guard_seq_order(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
     different answer than the batch job.
     """
     low, high = batch.agg(F.min("seq"), F.max("seq")).first()
-    if low is None:
-        return
-    applied = log.read("progress_seq", "max_seq bigint", before=batch_id).agg(F.max("max_seq")).first()[0]
-    if applied is not None and low <= applied:
+    before = log.state("progress_seq", "max_seq bigint", batch_id)
+    applied = None if before is None else before.first()[0]
+    if None not in (low, applied) and low <= applied:
         raise OutOfOrderError(
             f"micro-batch {batch_id} starts at seq {low}, but seq {applied} was already applied"
         )
-    log.write("progress_seq", batch.sparkSession.createDataFrame([(high,)], "max_seq bigint"), batch_id)
+    reached = applied if high is None else high
+    log.write_state(
+        "progress_seq", batch.sparkSession.createDataFrame([(reached,)], "max_seq bigint"), batch_id
+    )

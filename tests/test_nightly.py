@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators.quarantine import QUARANTINE_SQL
 from ledgerline.plans import audits as PA
@@ -42,5 +43,19 @@ def test_rerun_replaces_outputs(spark, small, tmp_path):
     N.run_all_audits(spark, shop, target)
     runs = {r[0] for r in N.read_audit_output(spark, target, "order_totals").select("run_at").collect()}
     assert len(runs) == 1 and first not in runs
-    report = spark.read.parquet(f"{target}/report")
-    assert {r.run_at for r in report.collect()} == runs
+    report = N.latest_report(spark, target).collect()
+    assert len(report) == len(N.ROW_AUDITS)
+    assert {r.run_at for r in report} == runs
+
+
+def test_stopped_rerun_keeps_the_report(spark, small, tmp_path, monkeypatch):
+    shop = read_shop(spark, small)
+    target = str(tmp_path)
+    before = N.run_all_audits(spark, shop, target).collect()
+    frames = N.audit_frames(shop)
+    failing = F.raise_error(F.lit("stopped")).cast("string")
+    frames["health_summary"] = frames["health_summary"].withColumn("stop", failing)
+    monkeypatch.setattr(N, "audit_frames", lambda _: frames)
+    with pytest.raises(Exception, match="stopped"):
+        N.run_all_audits(spark, shop, target)
+    assert sorted(N.latest_report(spark, target).collect()) == sorted(before)
