@@ -350,7 +350,8 @@ def login_failure_bursts(
     exactly. Each micro-batch logs partial counts per (email, window) and keeps
     the counts of open windows as its state. A window's burst is emitted once
     arrivals have moved ``settle_minutes`` past its end. Failures that arrive
-    later still count in the result, which is the total over all micro-batches.
+    later add or correct a burst: the last row emitted for a window holds. The
+    result is the total over all micro-batches.
     """
     shop = read_shop(spark, folder)
     root = _root(spark, "login_failure_bursts", root)
@@ -396,6 +397,15 @@ def login_failure_bursts(
             )
         log.write_state("open", summed(counts), batch_id)
         closing = log.written("open", BURST, batch_id).filter(settled(arrived))
+        late = log.written("partials", BURST, batch_id).filter(settled(before))
+        first, last = late.agg(F.min("window_start"), F.max("window_start")).first()
+        if first is not None:
+            # Only these windows are read again; the bounds are pushed into the scan.
+            again = log.read("partials", BURST).filter(
+                (F.col("batch") <= batch_id) & F.col("window_start").between(first, last)
+            )
+            keys = ["email", "window_start"]
+            closing = closing.unionByName(summed(again.join(late.select(keys), keys, "left_semi")))
         log.write("bursts", closing.filter(F.col("failures") >= threshold), batch_id)
 
     run_batches(_source(spark, folder, "login_attempts", source, max_files_per_trigger),

@@ -199,6 +199,49 @@ def test_login_bursts_positive_case(spark, tmp_path):
     emitted = spark.read.parquet(f"{root}/bursts").collect()
     assert [(r.email, r.failures) for r in emitted] == [("a@x.io", 6)]
 
+    # After a restart, late failures correct the first window's burst and add one for the second.
+    late = [base + dt.timedelta(minutes=8), base + dt.timedelta(minutes=20)]
+    columns = [[14, 15], ["a@x.io"] * 2, ["wrong"] * 2, late, late]
+    pq.write_table(pa.table(columns, schema=schema), src / "c.parquet")
+    got = J.login_failure_bursts(spark, str(shop), source=str(src), root=root)
+    want = {(base, 7), (base + dt.timedelta(minutes=15), 5)}
+    assert {(r.window_start, r.failures) for r in got.collect()} == want
+    emitted = spark.read.parquet(f"{root}/bursts").where("batch = 2").collect()
+    assert {(r.window_start, r.failures) for r in emitted} == want
+
+
+@pytest.mark.parametrize(
+    "job, state",
+    [
+        (J.orders_place_stream, "counters"),
+        (J.orders_check_stock_stream, "stock"),
+        (J.order_requests_hourly, "hours"),
+    ],
+)
+def test_restart_continues_from_the_last_state(spark, folder, tmp_path, job, state):
+    """A stopped stream goes on where it was, and leaves only the latest states of each run."""
+    want = job(spark, folder, root=str(tmp_path / "whole")).collect()
+    staged = split_log(folder, "order_requests", str(tmp_path / "staged"), 5)
+    src = tmp_path / "src"
+    src.mkdir()
+    files = sorted(os.listdir(staged))
+    root = str(tmp_path / "out")
+    for some in (files[:3], files[3:]):
+        for f in some:
+            os.link(f"{staged}/{f}", src / f)
+        got = job(spark, folder, source=str(src), root=root, max_files_per_trigger=1).collect()
+    assert sorted(got) == sorted(want)
+    assert sorted(os.listdir(f"{root}/{state}")) == [f"batch={n}" for n in (1, 2, 3, 4)]
+
+
+def test_hourly_state_holds_only_open_hours(spark, folder, tmp_path):
+    src = split_log(folder, "order_requests", str(tmp_path / "src"), 6)
+    root = str(tmp_path / "out")
+    J.order_requests_hourly(spark, folder, source=src, root=root, max_files_per_trigger=1, lateness_hours=1)
+    reached = spark.read.parquet(f"{root}/progress/batch=4").first().max_sent
+    kept = spark.read.parquet(f"{root}/hours/batch=5").agg(F.min("window_start")).first()[0]
+    assert kept + dt.timedelta(hours=2) > reached
+
 
 def test_invalid_status_alerts_restart(spark, folder, tmp_path):
     full = {r.seq for r in J.invalid_status_alerts(spark, folder, root=str(tmp_path / "whole")).collect()}
