@@ -77,7 +77,8 @@ def spanning_links(prints: np.ndarray, radius: int) -> list[tuple[int, int]]:
         front, rest = [rest[0]], rest[1:]
         while front and rest.size:
             x = front.pop()
-            near = np.bitwise_count(rest ^ x) <= radius
+            # Of signed values numpy would count the bits of the absolute value.
+            near = np.bitwise_count((rest ^ x).view(np.uint64)) <= radius
             if near.any():
                 found = rest[near]
                 links.extend((int(x), int(y)) for y in found)

@@ -136,6 +136,15 @@ def test_masks_cover_the_radius():
         assert any(flips & m == 0 for m in masks)
 
 
+def test_links_count_the_sign_bit():
+    def linked(*bits):
+        other = np.array([sum(1 << b for b in bits)], np.uint64).view(np.int64)[0]
+        return simhash.spanning_links(np.array([0, other], np.int64), 3) == [(0, int(other))]
+
+    assert linked(63, 0) and linked(63, 1, 0)
+    assert not linked(60, 61, 62, 63)
+
+
 def test_benchmark_hits(spark, docs):
     items = [(1, PASSAGE), (2, "One, TWO"), (3, None), (4, "..."), (5, "again and"), (5, PASSAGE + " and a tail")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
