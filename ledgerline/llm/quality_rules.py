@@ -1,12 +1,21 @@
 """Quality rules whose cutoffs carry a guarantee on good documents.
 
 Every rule rejects a document when one of its measures exceeds a cutoff. A
-labelled holdout counts, per stratum, how many good documents each candidate
-cutoff would reject. A cutoff is admitted only if an exact binomial test shows
-that its false-rejection rate is below the allowed risk, at a level divided by
-the number of tests (Bonferroni), so all admitted cutoffs hold together with the
-stated confidence. The strictest admitted cutoff of each rule is used; a rule
-with none rejects nothing in that stratum.
+labelled holdout counts, per stratum, how many good documents the candidate
+cutoffs would reject, and an exact binomial test shows whether the
+false-rejection rate is below the allowed risk. Half of the error level goes to
+each of two ways to choose the cutoffs:
+
+- together: the rules are tightened step by step in a fixed order. Each step is
+  tested on the documents that any rule rejects, at the whole risk. Testing stops
+  at the first failure, so every step may use the whole level, and some 260 good
+  documents are enough.
+- alone: each cutoff is tested by itself, at its rule's share of the risk and a
+  level divided by the number of tests (Bonferroni). This takes over 2,000 good
+  documents, but a rule that does not suit a stratum leaves the others in force.
+
+Both hold with the stated confidence, so each stratum uses the one that tightens
+its rules by more steps. A rule without an admitted cutoff rejects nothing there.
 """
 
 from __future__ import annotations
@@ -27,6 +36,8 @@ CUTOFFS = {
     "mean_word_chars": (7.0, 8.0, 9.0, 10.0, 12.0, 15.0, 20.0),
     "capitals_per_char": (0.1, 0.15, 0.2, 0.3, 0.4, 0.6, 0.8),
 }
+#: Rules on characters; good prose seldom comes near their cutoffs, but it may repeat itself.
+CHARACTER_RULES = ("symbols_per_char", "mean_word_chars", "capitals_per_char")
 LANGUAGES = ("en", "de", "fr", "es")
 
 
@@ -103,20 +114,51 @@ def binomial_tail(k: Column, n: Column, rate: float) -> Column:
     return F.when(k > n * rate, F.lit(1.0)).otherwise(total)
 
 
+def joint_steps() -> list[tuple[str, float]]:
+    """All (rule, cutoff) in the order in which the rules are tightened together.
+
+    The loosest third of every rule comes first, then the other cutoffs on
+    characters and last those on repetition, the rules taking turns.
+    """
+
+    def place(step: tuple[str, int]) -> tuple[int, int]:
+        rule, turn = step
+        return (0 if turn < len(CUTOFFS[rule]) // 3 else 1 if rule in CHARACTER_RULES else 2), turn
+
+    steps = sorted(((rule, i) for rule in CUTOFFS for i in range(len(CUTOFFS[rule]))), key=place)
+    return [(rule, CUTOFFS[rule][-1 - i]) for rule, i in steps]
+
+
 def risk_controlled_cutoffs(
     holdout: DataFrame, strata: int, risk: float, confidence: float
 ) -> DataFrame:
-    """The cutoffs admitted per stratum, one row (stratum, rule to cutoff map) for each.
+    """The cutoffs used per stratum, one row (stratum, rule to cutoff map) for each; NULL rejects nothing.
 
-    ``holdout`` has a row (stratum, measures) per good document. The risk is
-    shared equally by the rules, so the rules together reject at most ``risk``
-    of the good documents of a stratum, with the given confidence over all strata.
+    ``holdout`` has a row (stratum, measures) per good document. The rules
+    together reject at most ``risk`` of the good documents of a stratum, with the
+    given confidence over all strata.
     """
     values = rule_values(F.col("measures"))
-    tests = [(rule, cutoff) for rule, cutoffs in CUTOFFS.items() for cutoff in cutoffs]
-    counted = holdout.groupBy("stratum").agg(
-        F.count("*").alias("n"),
-        *[F.count_if(values[rule] > cutoff).alias(f"t{i}") for i, (rule, cutoff) in enumerate(tests)],
+    steps = joint_steps()
+    # The first step that rejects the document; all later ones do so too.
+    rejected_at = F.least(
+        *[F.when(values[rule] > cutoff, F.lit(i)) for i, (rule, cutoff) in enumerate(steps)]
+    )
+    counted = (
+        holdout.groupBy("stratum", rejected_at.alias("rejected_at"))
+        .agg(
+            F.count("*").alias("n"),
+            *[F.count_if(values[rule] > cutoff).alias(f"alone{i}") for i, (rule, cutoff) in enumerate(steps)],
+        )
+        .groupBy("stratum")
+        .agg(
+            F.sum("n").alias("n"),
+            *[F.sum(f"alone{i}").alias(f"alone{i}") for i in range(len(steps))],
+            *[
+                F.sum(F.when(F.col("rejected_at") <= i, F.col("n")).otherwise(0)).alias(f"together{i}")
+                for i in range(len(steps))
+            ],
+        )
     )
     tested = counted.select(
         "stratum",
@@ -125,21 +167,36 @@ def risk_controlled_cutoffs(
             F.array(
                 *[
                     F.struct(
-                        F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"t{i}").alias("k")
+                        F.lit(way == "together").alias("together"),
+                        F.lit(rule).alias("rule"),
+                        F.lit(cutoff).alias("cutoff"),
+                        F.col(f"{way}{i}").alias("k"),
                     )
-                    for i, (rule, cutoff) in enumerate(tests)
+                    for way in ("alone", "together")
+                    for i, (rule, cutoff) in enumerate(steps)
                 ]
             )
         ),
     )
-    level = (1 - confidence) / (len(tests) * strata)
-    admitted = binomial_tail(F.col("k"), F.col("n"), risk / len(CUTOFFS)) <= level
+    level = (1 - confidence) / (2 * strata)
+    # Counts only grow along the steps, so those that pass are the ones before the first failure.
+    admitted = F.when(
+        F.col("together"), binomial_tail(F.col("k"), F.col("n"), risk) <= level
+    ).otherwise(binomial_tail(F.col("k"), F.col("n"), risk / len(CUTOFFS)) <= level / len(steps))
     return (
-        tested.where(admitted)
-        .groupBy("stratum", "rule")
-        .agg(F.min("cutoff").alias("cutoff"))
+        tested.withColumn("admitted", admitted)
+        .groupBy("stratum", "together", "rule")
+        .agg(
+            F.min(F.when(F.col("admitted"), F.col("cutoff"))).alias("cutoff"),
+            F.count_if("admitted").alias("steps"),
+        )
+        .groupBy("stratum", "together")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"),
+            F.sum("steps").alias("steps"),
+        )
         .groupBy("stratum")
-        .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+        .agg(F.max_by("cutoffs", F.struct("steps", "together")).alias("cutoffs"))
     )
 
 

@@ -90,6 +90,18 @@ def test_quality_rules_keep_good_documents(spark, run):
     assert sorted(r.document.doc_id for r in kept) == [i for i in range(4000) if i % 4]
 
 
+def test_quality_rules_act_in_small_and_unusual_languages(spark, run):
+    """300 good documents are enough; where good words are long, the other rules still act."""
+    rows = []
+    for lang, n, word in (("es", 300, "plain"), ("other", 3000, "plain" * 6)):
+        good, bad = (" ".join(f"{mark}{word}{i}" for i in range(80)) for mark in ("", "##"))
+        rows += [(len(rows) + i, good if i < n else bad, lang, int(i < n)) for i in range(n + 40)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, quality int")
+    judged = quality_rules.judge_documents(table, table.select("doc_id", "quality"), run)
+    assert judged.where("kept <> (document.quality = 1)").count() == 0
+    assert judged.where("kept").count() == 3300
+
+
 def test_secrets(docs, run):
     found = secrets.find_secrets(docs, run).collect()
     assert len(found) == len(ROWS)
