@@ -2,10 +2,9 @@
 
 Candidates are credential-shaped spans of a text. The hash of each candidate's
 value is counted over the corpus by distinct repositories and owners: a value
-that many owners hold is a copied example, one that a single owner holds looks
-like a live credential. Assignments, access keys and long hexadecimal strings
-are always reported; other random-looking tokens only when a single owner
-has them.
+that many owners hold is a copied example, one that few owners hold looks like a
+live credential. Assignments, access keys and long hexadecimal strings are always
+reported; other random-looking tokens unless they are widely copied.
 """
 
 from __future__ import annotations
@@ -105,7 +104,7 @@ def find_secrets(
 
     ``spans`` holds (from, kind, to, copied): code point positions, the end
     exclusive, and whether at least ``copied_from`` owners or repositories hold
-    the value. A NULL owner or repository counts as one unknown holder.
+    the value. Random-looking tokens with that many owners are left out. A NULL owner or repository counts as one unknown holder.
     Repeated documents are each reported. ``keep`` names the columns to carry.
 
     Values are reduced to distinct (value, repository, owner) before they are
@@ -135,7 +134,7 @@ def find_secrets(
     judged = (
         candidates.select("row", "span", F.col("span.value").alias("value"))
         .join(frequency, "value")
-        .where((F.col("span.kind") != OWNED) | (F.col("owners") == 1))
+        .where((F.col("span.kind") != OWNED) | (F.col("owners") < copied_from))
         .groupBy("row")
         .agg(
             F.sort_array(

@@ -118,6 +118,15 @@ def test_copied_values_are_told_apart(spark, run):
     assert dict(masked.collect()) == {**dict.fromkeys(range(3), "<example-secret>"), 3: "<secret>"}
 
 
+def test_random_tokens_are_found_until_widely_copied(spark, run):
+    # Made-up tokens: none of them opens anything.
+    tokens = {n: f"Zq{n}xW" * 5 for n in (1, 2, 3)}
+    rows = [(n, f"see {t} here", f"s{i}") for n, t in tokens.items() for i in range(n)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = secrets.find_secrets(table, run).collect()
+    assert sorted((r.document.doc_id, len(r.spans)) for r in found) == [(1, 1), (2, 1), (2, 1), (3, 0), (3, 0), (3, 0)]
+
+
 def test_sharding_moves_rows_only_to_the_new_shard(spark, run):
     table = spark.createDataFrame([(i, "x") for i in range(2000)] + [(None, "y")] * 3, "doc_id bigint, shard string")
     weights = {0: 1.0, 1: 1.0, 2: 2.0}
