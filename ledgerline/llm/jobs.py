@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     decontamination,
+    divergence,
     languages,
     quality_model,
     quality_rules,
@@ -201,3 +202,10 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
         RunFolder(spark, "score_quality"),
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and by which words."""
+    return divergence.compare_sources(
+        _table(spark, folder, "documents"), RunFolder(spark, "compare_sources")
+    )
