@@ -40,16 +40,19 @@ def count_terms(documents: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times, docs = defaultdict(Counter), defaultdict(Counter)
 
-        def gathered() -> pa.RecordBatch:
-            groups = [(*group, *row, docs[group][row[0]]) for group, found in times.items() for row in found.items()]
-            columns = list(zip(*groups)) or [()] * 5
-            times.clear()
-            docs.clear()
-            kinds = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()]
-            arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds)]
-            return pa.record_batch([a.cast(pa.string()) if a.type == pa.binary() else a for a in arrays], names)
-
-        names = ["lang", "source", "term", "n", "docs"]
+        def gathered() -> Iterator[pa.RecordBatch]:
+            while times:
+                (lang, source), found = times.popitem()
+                held = docs.pop((lang, source))
+                columns = [
+                    pa.repeat(pa.scalar(lang), len(found)),
+                    pa.repeat(pa.scalar(source), len(found)),
+                    pa.array(found, pa.binary()).cast(pa.string()),
+                    pa.array(found.values(), pa.int64()),
+                    pa.array((held[term] for term in found), pa.int64()),
+                ]
+                yield pa.record_batch(columns, ["lang", "source", "term", "n", "docs"])
+
         for batch in batches:
             texts = batch.column("text").cast(pa.binary())
             for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), texts):
@@ -57,8 +60,8 @@ def count_terms(documents: DataFrame) -> DataFrame:
                 times[lang, source].update(terms)
                 docs[lang, source].update(set(terms))
             if sum(map(len, times.values())) > GATHERED:
-                yield gathered()
-        yield gathered()
+                yield from gathered()
+        yield from gathered()
 
     partial = documents.select("lang", "source", "text").mapInArrow(
         count, "lang string, source string, term string, n long, docs long"

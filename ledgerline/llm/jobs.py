@@ -15,6 +15,7 @@ from ledgerline.llm import (
     decontamination,
     divergence,
     languages,
+    nearest,
     quality_model,
     quality_rules,
     secrets,
@@ -209,3 +210,12 @@ def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
     return divergence.compare_sources(
         _table(spark, folder, "documents"), RunFolder(spark, "compare_sources")
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors most like every fiftieth one, by the inner product of their 1/256 steps."""
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.when(finite, steps).alias("vector"))
+    matches = nearest.top_matches(vectors, F.col("vec_id") % 50 == 0, RunFolder(spark, "nearest_vectors"))
+    return matches.select(F.col("query").alias("query_id"), "rank", F.col("match").alias("vec_id"), "score")
