@@ -12,26 +12,37 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerline.llm.gather import Memory, encode_words
 from ledgerline.sources.workspace import RunFolder
 
 #: A NULL key in a ``.keys`` file.
 NO_KEY = -(1 << 63)
 #: Token bytes handed to Spark at once when files are read.
 READ_BYTES = 8 << 20
+#: Documents encoded at once.
+SLICE = 4096
 
-#: White space before a space: there a chunk may not start.
-_UNEVEN = re.compile(r"\s ")
+#: White space of any script.
+_WHITE = r"\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+#: Marks after the last letter or digit of a word; they are always split off.
+_TAIL, _STEM = r"[^\pL\pN]+$", r"(?s)^.*[\pL\pN]"
+
+
+def _pick(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs of ``flat`` with these starts and lengths, in a row."""
+    ends = np.cumsum(lengths)
+    return flat[np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 class ChunkEncoder:
@@ -39,77 +50,106 @@ class ChunkEncoder:
 
     Byte-level BPE splits a text before every space that follows a visible
     character, whatever stands around it, so a text's ids are those of its words
-    in a row. Words repeat, so most are looked up instead of encoded again. Texts
-    with other white space before a space are encoded whole.
+    in a row. Words repeat, so most are looked up instead of encoded again: all of
+    a batch at once, as Arrow arrays. Texts with other white space before a space,
+    or with the name of a special token, are encoded whole.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, most_words: int = 2_000_000):
         self.tokenizer = Tokenizer.from_str(definition)
-        # A special token's name inside a document is ordinary text.
-        self.tokenizer.encode_special_tokens = True
         size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self._after_space = np.array(
             [(self.tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(size)]
         )
-        self._memory = Memory()
-        self._marks = dict(zip(".,!?;:", self._encode_each(".,!?;:")))
+        self._special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self._most = most_words
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.string())
+        self._ids, self._ends = np.zeros(0, self.dtype), np.zeros(1, np.int64)
 
-    def _encode_each(self, texts: Sequence[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids of all texts in a row, and how many each has."""
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        return np.fromiter(chain.from_iterable(encoded), self.dtype, lengths.sum()), lengths
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: pa.Array) -> None:
         """Remember the ids of words as they are after a space.
 
         They are encoded as lines of words; every word's first id, and no other,
         belongs to a token that starts with the space.
         """
-        add = self._memory.add
-        plain = [w for w in words if w and w.split() == [w]]
-        groups = [plain[at : at + 256] for at in range(0, len(plain), 256)]
-        lines = self._encode_each([" " + " ".join(some) for some in groups])
-        for some, line in zip(groups, lines):
-            ids = np.frombuffer(line, self.dtype)
-            starts = np.flatnonzero(self._after_space[ids])
-            if len(starts) == len(some):
-                packed, size = ids.tobytes(), self.dtype.itemsize
-                cuts = (np.append(starts, len(ids)) * size).tolist()
-                found = [packed[a:b] for a, b in zip(cuts, cuts[1:])]
-            else:
-                found = self._encode_each([" " + w for w in some])
-            for word, packed in zip(some, found):
-                add(word, packed)
-        odd = [w for w in words if w not in self._memory.known]
-        for word, packed in zip(odd, self._encode_each([" " + w for w in odd])):
-            add(word, packed)
-
-    def _look_up(self, words: list[str], starts: list[str]) -> list[bytes]:
-        known = self._memory.known
-        new = self._memory.unknown(words)
-        # A mark after a letter or digit is always split off.
-        marked = [w for w in new if w[-1:] in self._marks and w[-2:-1].isalnum()]
-        whole = set(new).difference(marked).union(w[:-1] for w in marked)
-        self._learn(self._memory.unknown(list(whole)))
-        for word in marked:
-            self._memory.add(word, known[word[:-1]] + self._marks[word[-1]])
-        return [known[w] for w in words] + self._encode_each(starts)
+        spoken = words.to_pylist()
+        lines = [" " + " ".join(spoken[at : at + 256]) for at in range(0, len(spoken), 256)]
+        ids, _ = self._encode(lines)
+        starts = np.flatnonzero(self._after_space[ids])
+        lengths = np.diff(np.append(starts, len(ids)))
+        if len(starts) != len(spoken):
+            ids, lengths = self._encode([" " + w for w in spoken])
+        self._known = pa.concat_arrays([self._known, words])
+        self._ids = np.concatenate([self._ids, ids])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(lengths)])
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words in the memory, new ones learnt first."""
+        at = pc.index_in(words, value_set=self._known)
+        if at.null_count:
+            if len(self._known) + at.null_count > self._most:
+                self._forget()
+                at = pa.nulls(len(at), pa.int32())
+            unknown, before = at.is_null(), len(self._known)
+            self._learn(words.filter(unknown))
+            at = pc.replace_with_mask(at, unknown, pa.array(np.arange(before, len(self._known)), pa.int32()))
+        return at.to_numpy()
+
+    def _after_spaces(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words after a space, in a row, and how many each has."""
+        stems = pc.replace_substring_regex(words, _TAIL, "")
+        only_marks = pc.equal(stems, "")
+        stems = pc.if_else(only_marks, words, stems).dictionary_encode()
+        tails = pc.if_else(only_marks, "", pc.replace_substring_regex(words, _STEM, "")).dictionary_encode()
+        stem = self._look_up(stems.dictionary)[stems.indices.to_numpy()]
+        ids, lengths = self._encode(tails.dictionary.to_pylist())
+        ends, tail = np.concatenate(([0], np.cumsum(lengths))) + len(self._ids), tails.indices.to_numpy()
+        # Every word is its stem's ids and then its tail's.
+        starts = np.column_stack([self._ends[stem], ends[tail]])
+        sizes = np.column_stack([self._ends[stem + 1], ends[tail + 1]]) - starts
+        return _pick(np.concatenate([self._ids, ids]), starts.ravel(), sizes.ravel()), sizes.sum(axis=1)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; none for NULL."""
-        self._memory.turn()
-        found = encode_words(texts, self._look_up, self.dtype)
-        for i, text in enumerate(texts.to_pylist()):
-            if text and _UNEVEN.search(text):
-                found[i] = np.frombuffer(self._encode_each([text])[0], self.dtype)
-        return found
+        texts = texts.fill_null("")
+        split = pc.split_pattern(texts, " ")
+        bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
+        words = split.flatten().dictionary_encode()
+        which = words.indices.to_numpy().astype(np.int64)
+        ids, lengths = self._after_spaces(words.dictionary)
+        # A text's first word follows no space.
+        first = bounds[:-1]
+        first_ids, first_lengths = self._encode(words.dictionary.take(pa.array(which[first])).to_pylist())
+        which[first] = len(lengths) + np.arange(len(first))
+        ids, lengths = np.concatenate([ids, first_ids]), np.concatenate([lengths, first_lengths])
+        starts = np.cumsum(lengths) - lengths
+        ends = np.concatenate(([0], np.cumsum(lengths[which])))[bounds]
+        found = _pick(ids, starts[which], lengths[which])
+        encoded = [found[a:b] for a, b in zip(ends, ends[1:])]
+        whole = pc.match_substring_regex(texts, f"[{_WHITE}] ")
+        for name in self._special:
+            whole = pc.or_(whole, pc.match_substring(texts, name))
+        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            encoded[i] = self._encode([texts[int(i)].as_py()])[0]
+        return encoded
 
 
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder given as a path or URI (file:, hdfs:, s3: ...)."""
     if folder.startswith("file:"):
         folder = "/" + folder[5:].lstrip("/")
-    return fs.FileSystem.from_uri(folder)
+    # Hadoop's names for S3.
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
 
 
 _encoders: dict[str, ChunkEncoder] = {}
@@ -148,8 +188,8 @@ def write_tokens(
         ):
             offsets.write(np.array([0], "<i8").tobytes())
             for batch in batches:
-                for start in range(0, batch.num_rows, 2048):
-                    part = batch.slice(start, 2048)
+                for start in range(0, batch.num_rows, SLICE):
+                    part = batch.slice(start, SLICE)
                     encoded = encoder.encode(part.column("text"))
                     ends = at + np.cumsum([len(e) + 1 for e in encoded])
                     ids.write(b"".join(x for e in encoded for x in (e.tobytes(), last)))
