@@ -1,8 +1,9 @@
 """Finding benchmark questions and answers inside documents.
 
-All windows of the normalised benchmark texts form one Aho-Corasick automaton,
-which reads each normalised document once and reports every window in it. Hits
-are mapped back to positions in the original text.
+One Aho-Corasick automaton holds all normalised benchmark texts, cut into pieces of
+half a window, and reads each normalised document once. Every window holds a whole
+piece, so where a piece occurs, comparing the words around it finds every window.
+Hits are mapped back to positions in the original text.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import ahocorasick
 import numpy as np
@@ -27,14 +28,16 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from ledgerline.sources.workspace import RunFolder
+
 #: Bytes that belong to words: digits, letters (made lower case) and all non-ASCII.
 _FOLD = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
     for b in range(256)
 )
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-#: Benchmark text in one automaton; a larger benchmark is scanned for in several.
-BLOCK_BYTES = 8 << 20
+#: Benchmark text in one automaton, which takes about 40 times as much memory.
+BLOCK_BYTES = 4 << 20
 
 
 def normal_words(text: str | None) -> list[bytes]:
@@ -42,84 +45,97 @@ def normal_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_FOLD).split()
 
 
-def benchmark_windows(items: Sequence[tuple[str, str | None]], width: int) -> dict[bytes, set[str]]:
-    """Every window of ``width`` words with the items that hold it.
+class Finder:
+    """Finds all windows of ``width`` words that documents share with the items (id, text).
 
     An item of fewer words is one window; one without words has none.
     """
-    windows = defaultdict(set)
-    for item, text in items:
-        words = normal_words(text)
-        for i in range(max(1, len(words) - width + 1) if words else 0):
-            windows[b" ".join(words[i : i + width])].add(item)
-    return dict(windows)
-
-
-def build_automaton(windows: dict[bytes, set[str]]) -> ahocorasick.Automaton:
-    automaton = ahocorasick.Automaton()
-    for window, items in windows.items():
-        # Latin-1 gives one character per byte.
-        automaton.add_word(f" {window.decode('latin-1')} ", (window.count(b" ") + 1, tuple(items)))
-    automaton.make_automaton()
-    return automaton
-
 
-_built: dict[str, ahocorasick.Automaton] = {}
-
-
-def _automaton(block: Broadcast) -> ahocorasick.Automaton:
-    """The automaton of one block; a worker keeps the last one it built."""
-    key, windows = block.value
+    def __init__(self, items: Sequence[tuple[str, str | None]], width: int):
+        self.width, piece = width, max(1, width // 2)
+        self.items = [(item, normal_words(text)) for item, text in items]
+        pieces = defaultdict(list)
+        for i, (_, words) in enumerate(self.items):
+            size = piece if len(words) >= width else len(words)
+            for start in range(0, len(words) - size + 1, size) if words else ():
+                pieces[b" ".join(words[start : start + size])].append((i, start))
+        self.automaton = ahocorasick.Automaton() if pieces else None
+        for text, places in pieces.items():
+            # Latin-1 gives one character per byte.
+            self.automaton.add_word(f" {text.decode('latin-1')} ", (text.count(b" ") + 1, places))
+        if pieces:
+            self.automaton.make_automaton()
+
+    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+        """The word runs (from, to) that belong to some window, and the items with such a window."""
+        runs, found, done, ends = [], set(), {}, None
+        if not words or not self.automaton:
+            return runs, found
+        for end, (size, places) in self.automaton.iter(f" {b' '.join(words).decode('latin-1')} "):
+            if ends is None:
+                ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+            at = int(np.searchsorted(ends, end)) - size + 1
+            for i, start in places:
+                # Words that match along one alignment are compared once.
+                if at < done.get((i, at - start), 0):
+                    continue
+                item, own = self.items[i]
+                back, on = 0, size
+                while back < min(at, start) and words[at - back - 1] == own[start - back - 1]:
+                    back += 1
+                while at + on < len(words) and start + on < len(own) and words[at + on] == own[start + on]:
+                    on += 1
+                done[i, at - start] = at + on
+                if back + on >= min(self.width, len(own)):
+                    runs.append((at - back, at + on))
+                    found.add(item)
+        return runs, found
+
+
+def merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The runs in order, overlapping and touching ones joined."""
+    out = []
+    for start, end in sorted(runs):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(out[-1][1], end))
+        else:
+            out.append((start, end))
+    return out
+
+
+_built: dict[str, Finder] = {}
+
+
+def _finder(block: Broadcast) -> Finder:
+    """The finder of a block of items; a worker builds it once and keeps the last one."""
+    key, items, width = block.value
     if key not in _built:
         _built.clear()
-        _built[key] = build_automaton(windows)
+        _built[key] = Finder(items, width)
     return _built[key]
 
 
-def scan(text: str | None, automata: Iterator[ahocorasick.Automaton]) -> tuple:
-    """(words, words hit, items found, hit spans in the original text) of one document."""
-    words = normal_words(text)
-    if not words:
-        return 0, 0, [], []
-    line = f" {b' '.join(words).decode('latin-1')} "
-    hits = [hit for automaton in automata for hit in automaton.iter(line)]
-    if not hits:
-        return len(words), 0, [], []
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-    covered = np.zeros(len(words) + 1, np.int64)
-    for end, (n, _) in hits:
-        last = int(np.searchsorted(ends, end))
-        covered[last - n + 1] += 1
-        covered[last + 1] -= 1
-    inside = np.cumsum(covered)[:-1] > 0
-    edges = np.flatnonzero(np.diff(np.concatenate(([0], inside.astype(np.int8), [0]))))
-    places = [m.span() for m in _WORD.finditer(text)]
-    spans = [
-        {"from": places[a][0], "to": places[b - 1][1]} for a, b in zip(edges[::2], edges[1::2])
-    ]
-    items = sorted({item for _, (_, found) in hits for item in found})
-    return len(words), int(inside.sum()), items, spans
-
-
-def _blocks(benchmark: DataFrame, width: int) -> list[Broadcast]:
-    """The benchmark's windows, broadcast in blocks of bounded size."""
-    context, blocks, items, size = benchmark.sparkSession.sparkContext, [], [], 0
-
-    def block() -> Broadcast:
-        return context.broadcast((uuid.uuid4().hex, benchmark_windows(items, width)))
-
+def _blocks(benchmark: DataFrame, width: int) -> Iterator[Broadcast]:
+    """The benchmark's items, broadcast in blocks of bounded size; at least one block."""
+    context, items, size, any_yet = benchmark.sparkSession.sparkContext, [], 0, False
     for item, text in benchmark.toLocalIterator():
+        if items and size + len(text or "") > BLOCK_BYTES:
+            yield context.broadcast((uuid.uuid4().hex, items, width))
+            items, size, any_yet = [], 0, True
         items.append((item, text))
         size += len(text or "")
-        if size >= BLOCK_BYTES:
-            blocks.append(block())
-            items, size = [], 0
-    return [*blocks, block()]
+    if items or not any_yet:
+        yield context.broadcast((uuid.uuid4().hex, items, width))
+
+
+_RUNS = ArrayType(StructType([StructField("from", IntegerType()), StructField("to", IntegerType())]))
+_ARROW_RUNS = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))
 
 
 def find_benchmark(
     documents: DataFrame,
     benchmark: DataFrame,
+    run: RunFolder,
     text: str = "text",
     keep: Sequence[str] | None = None,
     width: int = 10,
@@ -131,34 +147,67 @@ def find_benchmark(
     sorted strings (an item without an id as an empty one), ``spans`` the hit
     passages in code points, the end exclusive. A NULL text has no
     words; repeated documents are each scanned; items that share a window are
-    all reported. ``keep`` names the columns to carry.
+    all reported. Without benchmark words nothing is hit. ``keep`` names the columns to carry.
+
+    A benchmark above ``BLOCK_BYTES`` is looked for block by block, each in one
+    pass over the documents that stores what it found for the next.
     """
-    blocks = _blocks(benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text"), width)
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text")
     carried = documents.columns if keep is None else list(keep)
     rows = documents.select(
         F.struct(*[F.col(f"`{c}`") for c in carried]).alias("document"),
         F.col(f"`{text}`").alias("text"),
+        F.array().cast(_RUNS).alias("runs"),
+        F.array().cast("array<string>").alias("items"),
     )
-    span = StructType([StructField("from", IntegerType()), StructField("to", IntegerType())])
+    blocks = _blocks(items, width)
+    block, number = next(blocks), 0
+    for following in blocks:
+        rows = run.store(rows.mapInArrow(_pass(block), rows.schema), f"pass-{number}")
+        block, number = following, number + 1
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _pass(block)(batches):
+            out = []
+            for value, runs in zip(batch.column("text"), batch.column("runs").to_pylist()):
+                value, n = value.as_py() or "", len(normal_words(value.as_py()))
+                places = [m.span() for m in _WORD.finditer(value)] if runs else []
+                spans = [{"from": places[r["from"]][0], "to": places[r["to"] - 1][1]} for r in runs]
+                out.append((n, sum(r["to"] - r["from"] for r in runs), spans))
+            n_words, n_hit, spans = zip(*out) if out else ((), (), ())
+            columns = [pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), batch.column("items")]
+            yield pa.record_batch(
+                [batch.column("document"), *columns, pa.array(spans, _ARROW_RUNS)],
+                ["document", "n_words", "n_hit", "items", "spans"],
+            )
+
     found = StructType(
         [
+            rows.schema["document"],
             StructField("n_words", LongType()),
             StructField("n_hit", LongType()),
             StructField("items", ArrayType(StringType())),
-            StructField("spans", ArrayType(span)),
+            StructField("spans", _RUNS),
         ]
     )
-    kinds = [
-        pa.int64(),
-        pa.int64(),
-        pa.list_(pa.string()),
-        pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())])),
-    ]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = [scan(t.as_py(), map(_automaton, blocks)) for t in batch.column("text")]
-            columns = [pa.array([r[i] for r in results], kind) for i, kind in enumerate(kinds)]
-            yield pa.record_batch([batch.column("document"), *columns], ["document", *found.names])
+    return rows.mapInArrow(finish, found)
 
-    return rows.mapInArrow(run, StructType([rows.schema["document"], *found]))
+
+def _pass(block: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds what one block of items hits to the ``runs`` of words and ``items`` found before."""
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            finder, runs, items = _finder(block), [], []
+            before = zip(batch.column("runs").to_pylist(), batch.column("items").to_pylist())
+            for text, (old_runs, old_items) in zip(batch.column("text"), before):
+                new, found = finder.find(normal_words(text.as_py()))
+                both = merged(new + [(r["from"], r["to"]) for r in old_runs])
+                runs.append([{"from": a, "to": b} for a, b in both])
+                items.append(sorted(found.union(old_items)))
+            columns = [pa.array(runs, _ARROW_RUNS), pa.array(items, pa.list_(pa.string()))]
+            yield pa.record_batch(
+                [batch.column("document"), batch.column("text"), *columns], ["document", "text", "runs", "items"]
+            )
+
+    return look

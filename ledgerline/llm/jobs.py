@@ -164,7 +164,10 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats benchmark items, and which items."""
     found = decontamination.find_benchmark(
-        _table(spark, folder, "documents"), _table(spark, folder, "benchmark"), keep=["doc_id"]
+        _table(spark, folder, "documents"),
+        _table(spark, folder, "benchmark"),
+        RunFolder(spark, "find_benchmark_text"),
+        keep=["doc_id"],
     )
     return found.select(
         "document.doc_id",

@@ -166,15 +166,38 @@ def test_links_count_the_sign_bit():
     assert not linked(60, 61, 62, 63)
 
 
-def test_benchmark_hits(spark, docs):
-    items = [(1, PASSAGE), (2, "One, TWO"), (3, None), (4, "..."), (5, "again and"), (5, PASSAGE + " and a tail")]
-    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    for r in decontamination.find_benchmark(docs, benchmark).collect():
+ITEMS = [(1, PASSAGE), (2, "One, TWO"), (3, None), (4, "..."), (5, "again and"), (5, PASSAGE + " and a tail")]
+ITEMS += [(6, "word " * 23), (7, " ".join(f"w{i % 97}x{i % 89}" for i in range(303, 317))), (None, "the same words again " * 4)]
+
+
+@pytest.mark.parametrize("block", [decontamination.BLOCK_BYTES, 100])
+def test_benchmark_hits(spark, docs, run, monkeypatch, block):
+    """In one pass, and in a pass for every few items."""
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
+    benchmark = spark.createDataFrame(ITEMS, "item_id bigint, text string")
+    items = [("" if i is None else i, t) for i, t in ITEMS]
+    for r in decontamination.find_benchmark(docs, benchmark, run).collect():
         assert (r.n_words, r.n_hit, r["items"]) == brute.benchmark_hits(r.document.text, items)
         for s in r.spans:
             assert brute.benchmark_hits(r.document.text[s["from"] : s.to], items)[1] > 0
 
 
+def test_benchmark_without_words(spark, docs, run):
+    for items in ([], [(1, None), (2, " ... ")]):
+        benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+        found = decontamination.find_benchmark(docs, benchmark, run).collect()
+        assert len(found) == len(ROWS) and not any(r.n_hit or r["items"] or r.spans for r in found)
+
+
+def test_large_benchmark_is_found_once_built():
+    """9 MB of benchmark text in one automaton; every window of a text between others is found."""
+    items = [(str(i), " ".join(f"q{i}w{k}" for k in range(100))) for i in range(9000)]
+    finder = decontamination.Finder(items, 10)
+    words = decontamination.normal_words(items[4321][1])
+    assert finder.find([b"before", *words[3:13], b"after"]) == ([(1, 11)], {"4321"})
+    assert finder.find([b"before", *words[3:12], b"after"]) == ([], set())
+
+
 def test_repeated_passages(spark, run):
     rows = {r[0]: r for r in ROWS}.values()
     table = spark.createDataFrame(list(rows), SCHEMA)
