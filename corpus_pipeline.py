@@ -30,7 +30,9 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without any passage of the benchmark."""
-    found = decontamination.find_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    found = decontamination.find_benchmark(
+        docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), RunFolder(spark, "pipeline-benchmark")
+    )
     return found.where("n_hit = 0").select("document.*")
 
 
