@@ -23,14 +23,34 @@ from pyspark.sql import functions as F
 from ledgerline.sources.workspace import RunFolder
 
 BUCKETS = 1 << 13
-_HIDDEN = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
+_OPENING = re.compile(r"<(?:(!--)|(script|style)\b)?", re.I)
+_CLOSING = {
+    "!--": re.compile("-->"),
+    "script": re.compile(r"</script\s*>", re.I),
+    "style": re.compile(r"</style\s*>", re.I),
+}
 #: Trigrams overlap, so each character counts three times.
 _OVERLAP = 3.0
 
 
 def visible_text(page: str | None) -> str:
-    """The text between the tags of a page."""
-    return markup.unescape(_HIDDEN.sub(" ", page or ""))
+    """The text between the tags of a page, without comments, scripts and styles.
+
+    Where one of these is never closed, only its opening tag is left out. What is
+    known to be missing is not looked for again, so the time is linear.
+    """
+    page, parts, at, closing = page or "", [], 0, dict(_CLOSING)
+    while opening := _OPENING.search(page, at):
+        kind = (opening[1] or opening[2] or "").lower()
+        end = closing[kind].search(page, opening.end()) if kind in closing else None
+        if end is None:
+            closing.pop(kind, None)
+        after = end.end() if end else page.find(">", opening.start()) + 1
+        if not after:
+            break
+        parts.append(page[at : opening.start()])
+        at = after
+    return markup.unescape(" ".join([*parts, page[at:]]))
 
 
 def trigram_counts(text: str | None) -> np.ndarray:
@@ -58,9 +78,19 @@ def text_model(
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
                 sums[languages.index(lang)] += trigram_counts(text.as_py())
+        if sums.any():
+            yield pa.record_batch([pa.array([sums.tobytes()])], ["sums"])
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(languages) * BUCKETS)
+        for batch in batches:
+            for part in batch.column("sums"):
+                sums += np.frombuffer(part.as_py())
         yield pa.record_batch([pa.array([sums.tobytes()])], ["sums"])
 
-    rows = chosen.select("lang", "text").coalesce(parts).mapInArrow(add_up, "sums binary").collect()
+    # Every scan task adds up its own documents; the driver gets ``parts`` sums however many tasks there are.
+    partial = chosen.select("lang", "text").mapInArrow(add_up, "sums binary")
+    rows = partial.repartition(parts).mapInArrow(join_up, "sums binary").collect()
     sums = sum((np.frombuffer(r.sums) for r in rows), np.zeros(len(languages) * BUCKETS))
     sums = sums.reshape(len(languages), BUCKETS) + 0.5
     return np.log(sums / sums.sum(axis=1, keepdims=True))
@@ -105,7 +135,8 @@ def identify_languages(
     rows = pages.select(
         F.col(f"`{key}`").alias("key"),
         host.alias("host"),
-        F.regexp_extract(host, r"([^.]*\.[^.]*)$", 1).alias("domain"),
+        # A host without a dot is its own domain.
+        F.regexp_extract(host, r"([^.]*(?:\.[^.]*)?)$", 1).alias("domain"),
         F.regexp_extract(host, r"([^.]*)$", 1).alias("suffix"),
         _declared(F.col("html")).alias("declared"),
         "html",
@@ -114,7 +145,8 @@ def identify_languages(
     found = rows.mapInArrow(
         read, f"key {kind}, host string, domain string, suffix string, declared string, text array<double>"
     )
-    best = F.array_position("text", F.array_max("text")).cast("int") - 1
+    # Without any trigram all languages stay at zero, and the text has no vote.
+    best = F.when(F.array_min("text") < 0, F.array_position("text", F.array_max("text")).cast("int") - 1)
     read_pages = run.store(found.withColumn("vote", best), "pages")
 
     def counts(*by: str) -> DataFrame:
@@ -150,7 +182,7 @@ def identify_languages(
         )
         return run.store(counts(column).select(column, each.alias(f"{column}_log")), f"{column}-chances")
 
-    own = F.transform(F.array(*map(F.lit, range(len(languages)))), lambda i: (i == F.col("vote")).cast("double"))
+    own = F.transform(F.array(*map(F.lit, range(len(languages)))), lambda i: F.coalesce((i == F.col("vote")).cast("double"), F.lit(0.0)))
     others = F.zip_with("host_votes", own, lambda v, o: v - o)
     fused = (
         read_pages.join(hosts, "host")
@@ -174,7 +206,7 @@ def identify_languages(
         F.col("key").alias(key),
         names[F.array_position("total", F.col("top")).cast("int") - 1].alias("lang"),
         (1 / weight).alias("probability"),
-        names[F.col("vote")].alias("text_lang"),
+        F.get(names, F.col("vote")).alias("text_lang"),
         "declared",
         "host",
     )

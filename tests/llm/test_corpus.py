@@ -294,6 +294,65 @@ def test_page_languages(spark, run):
     assert all(found[i] == ("de" if i < 100 else "en") for i in found if i < 200)
 
 
+def language_shares(pages, logs, strength=5.0):
+    """Probabilities of each page's languages, page by page, from (id, host, declared, text)."""
+    n, votes = len(logs), {}
+    for i, host, declared, text in pages:
+        scores = logs @ languages.trigram_counts(text) / 3
+        votes[i] = int(scores.argmax()) if scores.any() else None
+
+    def count(match, without=None):
+        found = np.zeros(n)
+        for i, host, declared, text in pages:
+            if votes[i] is not None and i != without and match(host, declared):
+                found[votes[i]] += 1
+        return found
+
+    lean = lambda found, prior: (found + strength * prior) / (found.sum() + strength)
+    everywhere, out = count(lambda h, d: True) + 1, {}
+    for i, host, declared, text in pages:
+        suffix, domain = host.split(".")[-1], ".".join(host.split(".")[-2:])
+        in_suffix = count(lambda h, d: h.split(".")[-1] == suffix)
+        prior = lean(in_suffix, everywhere / everywhere.sum())
+        prior = lean(count(lambda h, d: ".".join(h.split(".")[-2:]) == domain), prior)
+        # Its own vote counts in the groups around its host, not in the host's.
+        in_host = count(lambda h, d: h == host, i)
+        prior = (in_host + strength * prior) / (in_host.sum() + strength)
+        declares = count(lambda h, d: d == declared)
+        scores = logs @ languages.trigram_counts(text) / 3 + np.log(prior)
+        scores += np.log((declares + 0.5) / (everywhere + strength)) + np.log((in_suffix + 0.5) / (everywhere + strength))
+        shares = np.exp(scores - scores.max())
+        out[i] = shares / shares.sum()
+    return out
+
+
+def test_page_languages_page_by_page(spark, run):
+    known = {"en": "the house and this water with", "de": "das haus und dieses wasser mit"}
+    documents = spark.createDataFrame([(t, k) for k, t in known.items()], "text string, lang string")
+    hosts = ["localhost", "intranet", "", "a.example.de", "b.example.de", "example.com", "x.y.example.com"]
+    chance = np.random.default_rng(4)
+    pages = []
+    for i in range(120):
+        lang = str(chance.choice(["en", "de"]))
+        text = " ".join(chance.choice(known[lang].split(), chance.integers(0, 4)))
+        pages.append((i, hosts[i % len(hosts)], str(chance.choice(["en", "de", "xx", ""])), text))
+    rows = [(i, f"http://{h}/{i}" if h else None, f'<html lang="{d}"><!-- das --><p>{t}</p>') for i, h, d, t in pages]
+    table = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = languages.identify_languages(table, documents, run, ("en", "de")).collect()
+    expected = language_shares(pages, languages.text_model(documents, ["en", "de"]))
+    assert sorted(r.page_id for r in found) == list(range(120))
+    for r in found:
+        assert r.probability == pytest.approx(expected[r.page_id].max())
+        assert expected[r.page_id][["en", "de"].index(r.lang)] == pytest.approx(r.probability)
+
+
+def test_visible_text():
+    page = "a<!-- x > y -->b<SCRIPT>c<b></script >d<style>e</style>f<i class='g'>h&amp;<!-- i<script>j > k < l"
+    assert languages.visible_text(page).split() == "a b d f h& j > k < l".split()
+    assert len(languages.visible_text("<!-- " * 400_000 + "<" * 400_000)) == 2_400_000
+    assert languages.visible_text("<script> x" * 200_000).count("x") == 200_000
+
+
 def test_empty_tables(spark, run, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
