@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.words import earlier, let
 from ledgerline.sources.workspace import RunFolder
 
 #: kind, pattern, group holding the secret value, least length of that group.
@@ -38,6 +39,10 @@ KINDS = tuple(kind for kind, *_ in PATTERNS)
 OWNED = KINDS.index("owned")
 
 
+def _plus(a: Column, b: Column) -> Column:
+    return a + b
+
+
 def _matches(text: Column, order: int) -> Column:
     """Spans (from, kind, to, value hash) of one pattern, leftmost and non-overlapping.
 
@@ -52,29 +57,41 @@ def _matches(text: Column, order: int) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
 
-    def step(acc: Column, m: Column) -> Column:
-        start = acc["at"] + F.length(m["gap"])
-        end = start + F.coalesce(F.length(m["all"]), F.lit(0))
-        span = F.struct(
-            start.alias("from"),
-            F.lit(order).alias("kind"),
-            end.alias("to"),
-            F.unhex(F.sha2(m["value"], 256)).alias("value"),
-        )
-        return F.struct(
-            end.alias("at"),
-            F.when(F.length(m["value"]) >= least, F.concat(acc["spans"], F.array(span)))
-            .otherwise(acc["spans"])
-            .alias("spans"),
+    def spans(pairs: Column) -> Column:
+        lengths = F.transform(
+            pairs, lambda m: (F.length(m["gap"]) + F.coalesce(F.length(m["all"]), F.lit(0))).cast("long")
         )
 
-    found = F.aggregate(
-        pairs,
-        F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")),
-        step,
-        lambda acc: acc["spans"],
+        def span(m: Column, begin: Column) -> Column:
+            start = begin + F.length(m["gap"])
+            return F.when(
+                F.length(m["value"]) >= least,
+                F.struct(
+                    start.alias("from"),
+                    F.lit(order).alias("kind"),
+                    (start + F.length(m["all"])).alias("to"),
+                    F.unhex(F.sha2(m["value"], 256)).alias("value"),
+                ),
+            )
+
+        return F.array_compact(F.zip_with(pairs, earlier(lengths, _plus, F.lit(0).cast("long")), span))
+
+    return F.when(text.rlike(pattern), let(pairs, spans)).otherwise(none)
+
+
+def _apart(spans: Column) -> Column:
+    """Sorted spans without those of the last kind that touch one of another kind."""
+    none, end = F.lit(0).cast("long"), F.lit((1 << 63) - 1)
+    fixed = lambda s: s["kind"] < OWNED
+    before = earlier(F.transform(spans, lambda s: F.when(fixed(s), s["to"]).otherwise(none)), F.greatest, none)
+    starts = F.transform(spans, lambda s: F.when(fixed(s), s["from"]).otherwise(end))
+    after = F.reverse(earlier(F.reverse(starts), F.least, end))
+    around = F.arrays_zip(spans.alias("span"), before.alias("before"), after.alias("after"))
+    kept = F.filter(
+        around,
+        lambda x: fixed(x["span"]) | ((x["before"] <= x["span"]["from"]) & (x["after"] >= x["span"]["to"])),
     )
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    return F.transform(kept, lambda x: x["span"])
 
 
 def candidate_spans(text: Column) -> Column:
@@ -83,12 +100,9 @@ def candidate_spans(text: Column) -> Column:
     A token of the last kind that touches another span is left out.
     """
     text = F.coalesce(text, F.lit(""))
-    fixed = F.concat(*[_matches(text, i) for i in range(OWNED)])
-    loose = F.filter(
-        _matches(text, OWNED),
-        lambda t: ~F.exists(fixed, lambda s: (s["from"] < t["to"]) & (t["from"] < s["to"])),
-    )
-    return F.sort_array(F.concat(fixed, loose))
+    spans = F.sort_array(F.concat(*[_matches(text, i) for i in range(len(PATTERNS))]))
+    mixed = lambda s: F.exists(s, lambda x: x["kind"] == OWNED) & F.exists(s, lambda x: x["kind"] < OWNED)
+    return let(spans, lambda s: F.when(mixed(s), _apart(s)).otherwise(s))
 
 
 def find_secrets(
@@ -161,34 +175,35 @@ def masked(text: Column, spans: Column) -> Column:
 
     Overlapping spans are replaced once, by the first of them.
     """
-
-    def step(acc: Column, s: Column) -> Column:
-        mark = F.when(s["copied"], F.lit("<example-secret>")).otherwise(F.lit("<secret>"))
-        return F.struct(
-            F.greatest(acc["at"], s["to"]).alias("at"),
-            F.when(
-                s["from"] >= acc["at"],
+    size = 1024
+
+    def cut(pieces: Column, start: Column, end: Column) -> Column:
+        """The code points from ``start`` to ``end`` of a text given in pieces of ``size``."""
+        first, last = (F.floor(x / size).cast("int") for x in (start, end))
+        piece = lambda i: F.coalesce(F.get(pieces, i), F.lit(""))
+        one = F.substring(piece(first), (start % size + 1).cast("int"), (end - start).cast("int"))
+        more = F.concat(
+            F.substring(piece(first), (start % size + 1).cast("int"), F.lit(size)),
+            F.array_join(F.slice(pieces, first + 2, F.greatest(last - first - 1, F.lit(0))), ""),
+            F.substring(piece(last), F.lit(1), (end % size).cast("int")),
+        )
+        return F.when(first == last, one).otherwise(more)
+
+    def replaced(pieces: Column) -> Column:
+        ends = earlier(F.transform(spans, lambda s: s["to"]), F.greatest, F.lit(0).cast("long"))
+        parts = F.zip_with(
+            spans,
+            ends,
+            lambda s, end: F.when(
+                s["from"] >= end,
                 F.concat(
-                    acc["parts"],
-                    F.array(
-                        F.substring(text, acc["at"] + 1, s["from"] - acc["at"]),
-                        mark,
-                    ),
+                    cut(pieces, end, s["from"]),
+                    F.when(s["copied"], F.lit("<example-secret>")).otherwise(F.lit("<secret>")),
                 ),
-            )
-            .otherwise(acc["parts"])
-            .alias("parts"),
+            ),
         )
+        rest = cut(pieces, F.array_max(F.transform(spans, lambda s: s["to"])), F.length(text).cast("long"))
+        return F.concat(F.array_join(parts, ""), rest)
 
-    start = F.struct(
-        F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts")
-    )
-    whole = F.aggregate(
-        spans,
-        start,
-        step,
-        lambda acc: F.concat(
-            F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))
-        ),
-    )
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, let(pieces, replaced)).otherwise(text)

@@ -58,3 +58,39 @@ def repeated_window_words(words: Column, width: int = 3) -> Column:
     return F.when(last < 1, F.lit(0).cast("long")).otherwise(
         let(F.sort_array(F.array_compact(repeated)), covered)
     )
+
+
+def earlier(values: Column, combine: Callable[[Column, Column], Column], start: Column, block: int = 64) -> Column:
+    """At each place of an array, all elements before it combined, beginning with ``start``.
+
+    ``combine`` must be associative, with ``start`` as its neutral value. Blocks, and
+    blocks of blocks, are combined first, so that a place needs few steps even in
+    an array of millions.
+    """
+
+    def total(part: Column) -> Column:
+        return F.aggregate(part, start, lambda a, v: combine(a, v))
+
+    def blocks(v: Column) -> Column:
+        last = F.greatest(F.floor((F.size(v) - 1) / block).cast("int"), F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last), lambda b: total(F.slice(v, b * block + 1, F.lit(block))))
+
+    def within(v: Column, before: Column) -> Column:
+        return F.transform(
+            v,
+            lambda _, i: combine(
+                F.get(before, F.floor(i / block).cast("int")), total(F.slice(v, i - i % block + 1, i % block))
+            ),
+        )
+
+    def over_blocks(small: Column, large: Column) -> Column:
+        first = F.transform(large, lambda _, i: total(F.slice(large, F.lit(1), i)))
+        return let(first, lambda before: within(small, before))
+
+    return let(
+        values,
+        lambda v: let(
+            blocks(v),
+            lambda b: let(let(blocks(b), lambda c: over_blocks(b, c)), lambda before: within(v, before)),
+        ),
+    )

@@ -110,6 +110,18 @@ def test_secrets(docs, run):
         assert base == brute.secret_spans(r.document.text)[0]
 
 
+def test_many_secrets_in_one_text(spark, run):
+    """200,000 made-up secrets between accents and other planes: found and masked in linear time."""
+    part = "é𝒳 token=abcdef1 " + "0a" * 12 + " Zq7xWZq7xWZq7xWZq7xWZ token:Zq7xWZq7xWZq7xWZq7xWZ\n"
+    text = part * 50_000
+    table = spark.createDataFrame([(1, text, "s")], "doc_id bigint, text string, source string")
+    found = secrets.find_secrets(table, run).select("spans", secrets.masked(F.col("document.text"), F.col("spans")).alias("m"))
+    (row,) = found.collect()
+    base = [(s["from"], s.kind, s.to) for s in row.spans if s.kind < secrets.OWNED]
+    assert base == brute.secret_spans(text)[0] and len(row.spans) == 200_000
+    assert row.m == "é𝒳 <secret> <secret> <secret> <secret>\n" * 50_000
+
+
 def test_copied_values_are_told_apart(spark, run):
     rows = [(i, f"token={'copied1' if i < 3 else 'unique9'}", f"s{i}") for i in range(4)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
