@@ -104,9 +104,11 @@ def register_users(
     The outcomes are computed once and stored in the shared folder; the new
     accounts and the counter are derived from the stored outcomes.
     """
-    last_id = I.counter_value(counters, "users")
+    last_id, watch = I.counter_value(counters, "users"), Observation("registered")
     outcomes = materialize(
-        registration_outcomes(users, requests, last_id, strict),
+        registration_outcomes(users, requests, last_id, strict).observe(
+            watch, F.count_if(F.col("outcome") == "ok").alias("rows")
+        ),
         f"{run_dir(requests.sparkSession, 'registrations')}/outcomes",
     )
     accepted = outcomes.filter(F.col("outcome") == "ok")
@@ -118,11 +120,10 @@ def register_users(
         F.lit("customer").alias("role"),
         F.col("received_at").alias("created_at"),
     )
-    n_ok = accepted.count()
     return Applied(
         outcomes=outcomes,
         table=users.unionByName(new_rows),
-        counters=I.advance_counter(counters, "users", last_id + n_ok),
+        counters=I.advance_counter(counters, "users", last_id + watch.get["rows"]),
         added=new_rows,
     )
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.functions import ids as I
@@ -58,6 +58,7 @@ def placement_verdicts(
         F.sum(F.coalesce(F.col("quantity"), F.lit(0))).alias("_units"),
         F.min("quantity").alias("_min_qty"),
         F.count_if(F.col("quantity").isNull()).alias("_null_qty"),
+        F.count(F.lit(1)).alias("_n_lines"),
     )
     u = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user"))
     missing = (
@@ -85,6 +86,7 @@ def placement_verdicts(
             "_flat_total",
             "_min_qty",
             "_null_qty",
+            "_n_lines",
         )
     )
 
@@ -115,9 +117,18 @@ def place_orders(
     """
     work = run_dir(requests.sparkSession, "order_placement")
     lines = materialize(priced_lines(requests, products), f"{work}/lines")
-    verdicts = materialize(placement_verdicts(requests, users, lines), f"{work}/verdicts")
-    accepted = verdicts.filter(F.col("outcome") == "ok")
-    n_ok = accepted.count()
+    ok = F.col("outcome") == "ok"
+    counts = Observation("accepted-orders")
+    verdicts = materialize(
+        placement_verdicts(requests, users, lines).observe(
+            counts,
+            F.count_if(ok).alias("orders"),
+            F.coalesce(F.sum(F.when(ok, F.col("_n_lines"))), F.lit(0)).alias("lines"),
+        ),
+        f"{work}/verdicts",
+    )
+    n_ok, n_lines = counts.get["orders"], counts.get["lines"]
+    accepted = verdicts.filter(ok)
     orders_last = I.counter_value(counters, "orders")
     numbered = materialize(
         I.assign_dense_ids(accepted.select("seq"), ["seq"], orders_last, "order_id", n_rows=n_ok),
@@ -140,7 +151,6 @@ def place_orders(
         F.col("received_at").alias("created_at"),
     )
     accepted_lines = lines.join(numbered, "seq", "inner")
-    n_lines = accepted_lines.count()
     items_last = I.counter_value(counters, "order_items")
     new_items = I.assign_dense_ids(
         accepted_lines, ["seq", "pos"], items_last, "id", n_rows=n_lines

@@ -24,7 +24,9 @@ one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import ids as I
@@ -63,98 +65,74 @@ def settle_admissions(
     ``stock`` is (product_id, available). Every product of ``demand`` must be
     in ``stock``.
 
-    Each round settles at least the earliest open request, so any log ends. It
-    also retires settled lines: a product's lines before its earliest open request can no
-    longer change, so their admitted units are folded into a per-product base
-    and the lines are dropped. Later rounds then work only on the lines that
-    can still matter.
+    Each round settles at least the earliest open request, so any log ends. Every
+    line carries its request's state, so a round is two windows, over the lines
+    of a product and over those of a request, and one stored table. After rounds
+    2, 6, 18 and so on, settled lines are retired: a product's lines before its earliest open
+    request can no longer change, so their admitted units are folded into a
+    per-product base, and later rounds work only on the lines that can still matter.
     """
     spark = demand.sparkSession
     work = run_dir(spark, "stock_admission")
     lines = materialize(demand.join(stock, "product_id", "inner"), f"{work}/lines")
-    edges = I.bucket_edges(lines, "seq", rows_per_bucket=rows_per_bucket)
-    active = I.bucketize(lines, "seq", edges)
+    open_left = lines.count()
+    edges = I.bucket_edges(lines, "seq", rows_per_bucket=rows_per_bucket, n_rows=open_left)
+    active = I.bucketize(lines, "seq", edges).withColumn("state", F.lit(OPEN))
     columns = active.columns
-    state = materialize(
-        lines.select("seq").distinct().withColumn("state", F.lit(OPEN)), f"{work}/state-0"
-    )
-    base = None
-    open_left = state.count()
-    rounds = 0
+    base, retired, rounds, next_retirement = None, [], 0, 2
+    request = Window.partitionBy("seq")
     while open_left > 0:
         rounds += 1
-        marked = active.join(state, "seq").select(
-            *columns,
-            "state",
-            F.when(F.col("state") != REFUSED, F.col("qty")).otherwise(F.lit(0)).alias("_upper"),
-            F.when(F.col("state") == ADMITTED, F.col("qty")).otherwise(F.lit(0)).alias("_lower"),
-        )
         sums = exclusive_prefix_sums(
-            marked,
+            active.select(
+                *columns,
+                F.when(F.col("state") != REFUSED, F.col("qty")).otherwise(F.lit(0)).alias("_upper"),
+                F.when(F.col("state") == ADMITTED, F.col("qty")).otherwise(F.lit(0)).alias("_lower"),
+            ),
             "product_id",
             "seq",
             {"before_upper": "_upper", "before_lower": "_lower"},
             single_bucket=not edges,
         )
+        left = F.col("available")
         if base is not None:
-            settled = F.coalesce(F.col("_base"), F.lit(0))
-            sums = sums.join(base, "product_id", "left").select(
-                *[c for c in sums.columns if c not in ("before_upper", "before_lower")],
-                (F.col("before_upper") + settled).alias("before_upper"),
-                (F.col("before_lower") + settled).alias("before_lower"),
-            )
-        verdict = sums.groupBy("seq").agg(
-            F.max("state").alias("state"),
-            F.bool_and(F.col("qty") + F.col("before_upper") <= F.col("available")).alias("_sure_fit"),
-            F.bool_or(F.col("qty") + F.col("before_lower") > F.col("available")).alias("_sure_miss"),
-        )
-        decided = verdict.select(
-            "seq",
+            sums = sums.join(base, "product_id", "left")
+            left = left - F.coalesce(F.col("_base"), F.lit(0))
+        fits = F.bool_and(F.col("qty") + F.col("before_upper") <= left).over(request)
+        misses = F.bool_or(F.col("qty") + F.col("before_lower") > left).over(request)
+        decided = sums.select(
+            *[c for c in columns if c != "state"],
             F.when(F.col("state") != OPEN, F.col("state"))
-            .when(F.col("_sure_fit"), F.lit(ADMITTED))
-            .when(F.col("_sure_miss"), F.lit(REFUSED))
+            .when(fits, F.lit(ADMITTED))
+            .when(misses, F.lit(REFUSED))
             .otherwise(F.lit(OPEN))
             .alias("state"),
         )
-        # Requests whose lines were all retired keep their settled state.
-        decided = state.join(decided.withColumnRenamed("state", "_now"), "seq", "left").select(
-            "seq", F.coalesce("_now", "state").alias("state")
-        )
-        # The open count is observed while the state is written: no extra job.
+        # The open count is observed while the lines are written: no extra job.
         watch = Observation(f"admission-round-{rounds}")
-        state = materialize(
-            decided.observe(watch, F.count_if(F.col("state") == OPEN).alias("open")),
-            f"{work}/state-{rounds}",
+        active = materialize(
+            decided.observe(watch, F.count_if(F.col("state") == OPEN).alias("open")), f"{work}/round-{rounds}"
         )
         open_before, open_left = open_left, watch.get["open"]
         if open_left >= open_before:
             raise AssertionError("a round of stock admission settled no request")
-        if open_left > 0:
-            current = active.join(state, "seq")
+        if open_left > 0 and rounds == next_retirement:
+            next_retirement *= 3
             # Stored before it is joined, so Spark can split a hot product's lines.
             front = materialize(
-                current.filter(F.col("state") == OPEN)
-                .groupBy("product_id")
-                .agg(F.min("seq").alias("_front")),
+                active.filter(F.col("state") == OPEN).groupBy("product_id").agg(F.min("seq").alias("_front")),
                 f"{work}/front-{rounds}",
             )
-            located = current.join(front, "product_id", "left")
-            retired = located.filter(F.col("_front").isNull() | (F.col("seq") < F.col("_front")))
-            gained = (
-                retired.filter(F.col("state") == ADMITTED)
-                .groupBy("product_id")
-                .agg(F.sum("qty").alias("_base"))
-            )
-            merged = gained if base is None else base.unionByName(gained)
-            base = materialize(
-                merged.groupBy("product_id").agg(F.sum("_base").alias("_base")),
-                f"{work}/base-{rounds}",
-            )
+            located = active.join(front, "product_id", "left")
+            settled = located.filter(F.col("_front").isNull() | (F.col("seq") < F.col("_front")))
+            retired.append(materialize(settled.select("seq", "product_id", "qty", "state"), f"{work}/retired-{rounds}"))
             active = materialize(
-                located.filter(F.col("seq") >= F.col("_front")).select(*columns),
-                f"{work}/active-{rounds}",
+                located.filter(F.col("seq") >= F.col("_front")).select(*columns), f"{work}/active-{rounds}"
             )
-    return state.select("seq", (F.col("state") == ADMITTED).alias("admitted"))
+            units = reduce(DataFrame.unionByName, retired).filter(F.col("state") == ADMITTED)
+            base = materialize(units.groupBy("product_id").agg(F.sum("qty").alias("_base")), f"{work}/base-{rounds}")
+    states = reduce(DataFrame.unionByName, [r.select("seq", "state") for r in [*retired, active]])
+    return states.groupBy("seq").agg((F.max("state") == ADMITTED).alias("admitted"))
 
 
 def check_stock(

@@ -77,8 +77,8 @@ def parse_documents(snapshots: DataFrame) -> DataFrame:
     """``file_name, doc, valid``: each body parsed against the fixed schema.
 
     A valid body is one JSON object and nothing after it. It is read as the only
-    element of an array, where text that follows the object is an error. Array
-    elements that are no objects are left out.
+    element of an array, where text that follows the object is an error. An array
+    element that is no object is NULL.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     read = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(DOCUMENT), strict)
@@ -95,8 +95,8 @@ def parse_documents(snapshots: DataFrame) -> DataFrame:
 
     def rows(table: str) -> Column:
         element = _text_struct(*TABLE_FIELDS[table])
-        objects = F.filter(F.col(f"_doc.{table}"), lambda e: e.rlike(r"^\s*\{"))
-        return F.transform(objects, lambda e: F.from_json(e, element)).alias(table)
+        read = lambda e: F.when(e.rlike(r"^\s*\{"), F.from_json(e, element))
+        return F.transform(F.col(f"_doc.{table}"), read).alias(table)
 
     doc = F.struct(*[rows(t) for t in TABLE_FIELDS], F.col("_doc._counters").alias("_counters"))
     return parsed.select("file_name", doc.alias("doc"), "valid")
@@ -120,7 +120,10 @@ def _typed(field: str, c: Column) -> Column:
 
 
 def table_rows(parsed: DataFrame, table: str) -> DataFrame:
-    """The typed rows of one array of every valid document, tagged with ``file_name``."""
+    """The typed rows of one array of every valid document, tagged with ``file_name``.
+
+    An element that is no object gives a row of NULLs.
+    """
     fields = TABLE_FIELDS[table]
     rows = parsed.filter("valid").select("file_name", F.explode(f"doc.{table}").alias("r"))
     return rows.select("file_name", *[_typed(f, F.col(f"r.{f}")).alias(f) for f in fields])
@@ -130,7 +133,7 @@ def counters(parsed: DataFrame) -> DataFrame:
     """``file_name, table_name, last_id`` from each valid document's ``_counters``."""
     return parsed.filter("valid").select(
         "file_name", F.explode("doc._counters").alias("table_name", "_v")
-    ).select("file_name", "table_name", F.col("_v").try_cast("bigint").alias("last_id"))
+    ).select("file_name", "table_name", _typed("id", F.col("_v")).alias("last_id"))
 
 
 def import_summary(parsed: DataFrame) -> DataFrame:
@@ -140,7 +143,7 @@ def import_summary(parsed: DataFrame) -> DataFrame:
             F.struct(
                 F.lit(t).alias("table_name"),
                 R.size_or_zero(F.col(f"doc.{t}")).cast("bigint").alias("n_rows"),
-                F.col("doc._counters")[t].try_cast("bigint").alias("last_id"),
+                _typed("id", F.col("doc._counters")[t]).alias("last_id"),
             )
             for t in TABLE_FIELDS
         ]
@@ -162,10 +165,10 @@ def document_health(parsed: DataFrame) -> DataFrame:
         return u["email"].isNotNull() & ~u["email"].like("%@%.%")
 
     def negative_price(p):
-        return p["price"].try_cast("double") < 0
+        return _typed("price", p["price"]) < 0
 
     def bad_stock(p):
-        s = p["stock"].try_cast("bigint")
+        s = _typed("stock", p["stock"])
         return s.isNull() | (s < 0)
 
     def bad_status(o):
@@ -205,7 +208,7 @@ def consolidate(parsed: DataFrame) -> Consolidated:
     parsed = materialize(parsed.filter("valid").select("file_name", "doc"), f"{work}/documents").withColumn(
         "valid", F.lit(True)
     )
-    rows = {t: table_rows(parsed, t) for t in TABLE_FIELDS}
+    rows = {t: table_rows(parsed, t).dropna("all", subset=list(TABLE_FIELDS[t])) for t in TABLE_FIELDS}
     # Every table's (file, old id) pairs in one pipeline: one dedupe, one small
     # per-(table, file) count table for the offsets, one numbering window.
     pairs = None

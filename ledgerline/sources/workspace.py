@@ -14,9 +14,11 @@ import tempfile
 import time
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
@@ -58,21 +60,24 @@ def publish(
     schemas: dict | None = None,
     target: str | None = None,
 ) -> dict:
-    """Write each DataFrame of ``outputs`` as Parquet, in order, to ``target`` or a new run folder.
+    """Write each DataFrame of ``outputs`` as Parquet to ``target`` or a new run folder.
 
-    Returns the outputs read back from storage, so later work reuses the
+    They are written side by side, so small outputs do not leave the cluster idle. Returns the outputs read back from storage, so later work reuses the
     stored result instead of recomputing its lineage. An empty ``_SUCCESS``
     file is written last: a folder that has it holds all outputs.
     """
     base = target.rstrip("/") if target else run_dir(spark, job)
-    out = {}
-    for name, df in outputs.items():
+
+    def write(name: str) -> DataFrame:
         path = f"{base}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        outputs[name].write.mode("errorifexists").parquet(path)
         reader = spark.read
         if schemas and name in schemas:
             reader = reader.schema(schemas[name])
-        out[name] = reader.parquet(path)
+        return reader.parquet(path)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        out = dict(zip(outputs, pool.map(inheritable_thread_target(spark)(write), outputs)))
     files, done = hadoop_path(spark, f"{base}/_SUCCESS")
     files.create(done).close()
     return out

@@ -146,3 +146,21 @@ def test_absent_arrays_count_zero_without_ansi(spark, data_root):
         assert_same(P.audit_snapshots(spark, folder), duck(folder, SN.AUDIT_SNAPSHOTS_SQL))
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_odd_elements_and_values(spark):
+    """Elements that are no objects count as rows without values; whole numbers may be written 12.0."""
+    body = {
+        "users": [1, {"id": 2, "email": "nobody"}, None],
+        "products": [{"id": 5, "price": "-25d", "stock": 12.0}, 7, {"id": "6", "price": "-2.5", "stock": "3.5"}],
+        "_counters": {"users": 12.0, "products": "many"},
+    }
+    parsed = SN.parse_documents(spark.createDataFrame([("f", json.dumps(body))], "file_name string, body string"))
+    assert sorted((r.table_name, r.n_rows, r.last_id) for r in SN.import_summary(parsed).collect()) == [
+        ("order_items", 0, None), ("orders", 0, None), ("products", 3, None), ("users", 3, 12),
+    ]
+    products = SN.table_rows(parsed, "products").select("id", "price", "stock").collect()
+    assert list(map(tuple, products)) == [(5, None, 12), (None, None, None), (6, -2.5, None)]
+    assert SN.document_health(parsed).drop("file_name").first() == (3, 1, 3, 1, 2, 0, 0)
+    merged = SN.consolidate(parsed)
+    assert merged.tables["users"].count() == 1 and merged.tables["products"].count() == 2
