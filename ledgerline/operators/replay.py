@@ -54,7 +54,7 @@ def latest_event_before(
             Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
         ).alias("_carried"),
     )
-    within = Window.partitionBy(key, "_b").orderBy("seq", F.col("_is_row")).rowsBetween(
+    within = Window.partitionBy(key, "_b").orderBy("seq", F.desc("_is_row")).rowsBetween(
         Window.unboundedPreceding, -1
     )
     marked = bucketed.withColumn("_within", F.max("ev").over(within)).filter(F.col("_is_row"))
