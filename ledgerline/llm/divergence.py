@@ -186,7 +186,8 @@ def compare_sources(documents: DataFrame, run: RunFolder, least_docs: int = 30,
     parts = F.ceil(F.col("kept") / CHUNK_TERMS)
     dealt = kept.join(languages, "lang").withColumn("chunk", F.pmod(F.xxhash64("term"), parts))
     order = Window.partitionBy("lang", "chunk").orderBy(F.desc("lang_n"), "term")
-    terms = dealt.withColumn("id", F.row_number().over(order) - 1)
+    # Dealt by chunk, or one task would number all terms of a language.
+    terms = dealt.repartition("lang", "chunk").withColumn("id", F.row_number().over(order) - 1)
     used = run.store(counts.join(terms, ["lang", "term"]).drop("docs"), "used")
     chunks = run.store(dealt.groupBy("lang", "chunk").agg(F.count("*").alias("terms")), "chunks")
 
