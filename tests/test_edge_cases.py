@@ -127,7 +127,8 @@ def test_snapshot_documents_are_judged_strictly(spark):
     }
     parsed = S.parse_documents(spark.createDataFrame(list(bodies.items()), "file_name string, body string"))
     assert sorted(r.file_name for r in S.invalid_documents(parsed).collect()) == ["after", "cut", "quotes", "two"]
-    assert [r.id for r in S.table_rows(parsed, "users").collect()] == [2]
+    # An element that is no object is still a row, one without values.
+    assert [r.id for r in S.table_rows(parsed, "users").collect()] == [None, 2]
     rows = [(r.id, r.price, r.stock) for r in S.table_rows(parsed, "products").collect()]
     assert rows == [(1, None, 12), (2, None, None), (3, 25.5, None)]
 
