@@ -141,7 +141,10 @@ def replay_logs(
 
     # Order requests: lines priced and checked as of their seq.
     lines = O.request_lines(order_requests)
-    edges = I.bucket_edges(lines, "seq", rows_per_bucket=rows_per_bucket)
+    # Edges follow lines and price events, so a product repriced very often is dealt out too.
+    edges = I.bucket_edges(
+        lines.select("seq").unionByName(price_events.select("seq")), "seq", rows_per_bucket=rows_per_bucket
+    )
     as_of = latest_event_before(lines, price_events, "product_id", edges)
     t = timeline.select(F.col("id").alias("product_id"), "birth", "death")
     priced = as_of.join(t, "product_id", "left").select(

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import differences, incidents, sales
+from ledgerline.operators import defects, differences, incidents, responses, sales
 from ledgerline.plans.changes import orders_place
-from ledgerline.plans.runs import apply_requests, saved_runs, shop_apply_runs
+from ledgerline.plans.runs import LOGS, apply_requests, saved_runs, shop_apply_runs
 from ledgerline.sources.tables import read_shop, read_table
 from ledgerline.sources.workspace import run_dir
 
@@ -59,3 +59,21 @@ def shop_diff(spark: SparkSession, folder: str, later: str | None = None) -> Dat
         shop_apply_runs(spark, folder, shop_folder)
         later = saved_runs(spark, shop_folder)[-1].state
     return differences.shop_differences(read_shop(spark, folder), read_shop(spark, later))
+
+
+def defects_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The shop's defect counts at the end of each day while its request logs are applied."""
+    run = apply_requests(spark, folder, folder, run_dir(spark, "defects_daily"))
+    return defects.defects_daily(
+        read_shop(spark, folder),
+        *[read_table(spark, folder, log) for log in LOGS],
+        spark.read.parquet(f"{run.state}/answers.parquet"),
+    )
+
+
+def expected_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The status code that each logged request would get from a shop that meets its specification."""
+    logs = ("registrations", "login_attempts", "product_changes", "order_requests", "status_changes", "lookup_keys")
+    return responses.expected_responses(
+        read_shop(spark, folder), *[read_table(spark, folder, log) for log in logs]
+    )
