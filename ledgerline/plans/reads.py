@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import secrets
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline import schema as S
 from ledgerline.operators import reads as Q
+from ledgerline.operators.anonymise import PERSONAL, anonymised
 from ledgerline.operators.recommendations import bought_together
 from ledgerline.sources import export
 from ledgerline.sources.tables import read_shop, read_table
-from ledgerline.sources.workspace import RunFolder, materialize, run_dir
+from ledgerline.sources.workspace import RunFolder, materialize, publish, run_dir
 
 
 def users_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,6 +113,34 @@ def tables_export(spark: SparkSession, folder: str) -> DataFrame:
     return export.export_shop(spark, shop, f"{run_dir(spark, 'tables_export')}/export")
 
 
+def accounts_anonymised(
+    spark: SparkSession, folder: str, secret: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Copy accounts, registrations and logins with invented names, emails and passwords.
+
+    The copy is written to ``target`` (a new run folder by default), one table per name as
+    in ``folder``. Without a ``secret`` a random one is used and forgotten, so nobody can tie new values to old ones.
+    """
+    tables = {name: read_table(spark, folder, name) for name in PERSONAL}
+    copies = anonymised(tables, secret or secrets.token_hex(32))
+    written = publish(
+        spark, "accounts_anonymised", {f"{name}.parquet": copy for name, copy in copies.items()}, target=target
+    )
+    return reduce(
+        DataFrame.unionByName,
+        [
+            written[f"{name}.parquet"].select(
+                F.lit(name).alias("table_name"),
+                F.col(key).alias("id"),
+                F.col("name") if "name" in tables[name].columns else F.lit(None).cast("string").alias("name"),
+                "email",
+                "password",
+            )
+            for name, key in PERSONAL.items()
+        ],
+    )
+
+
 TABLES_EXPORT_SQL = """
 SELECT 'users' AS table_name, count(*) AS rows_written FROM shop_users
 UNION ALL SELECT 'products', count(*) FROM shop_products
