@@ -108,6 +108,7 @@ def run_batches(
     stream: DataFrame,
     checkpoint: str,
     handle: Callable[[DataFrame, int], None],
+    mode: str = "append",
 ) -> None:
     """Run ``handle(batch_df, batch_id)`` over everything available, then stop."""
 
@@ -116,7 +117,8 @@ def run_batches(
             handle(batch, batch_id)
 
     query = (
-        stream.writeStream.foreachBatch(handle_once)
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(handle_once)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
