@@ -1,9 +1,10 @@
 """Alerts on orders that nobody moves on: pending for days without any status change.
 
 Two streams in turn. The first places the logged order requests, which gives them
-their order ids. The second brings stored orders, placed orders and status changes together
+their order ids. The second brings placed orders and status changes together
 in one keyed state per order: the order's steps so far. A row that arrives late finds
-its place among them by seq, so any interleaving of the logs gives the same steps.
+its place among them by seq, so any interleaving of the logs gives the same steps. Changes of a
+stored order bring its row along, so stored orders that never change need no state.
 
 The clock is the latest arrival in the two logs. A pending step that is still an order's last
 waits in a table of its own, and its alert is raised once the clock has passed its
@@ -62,25 +63,33 @@ def follow_order(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator
     if state.exists:
         seqs, times, pending, first = state.get
         history = dict(zip(seqs, zip(times, pending)))
-    before, latest = pending_steps(history, first), None
+    before, latest = None, None
     for rows in batches:
-        for seq, time, pending, begins, logged in zip(*[rows[c].tolist() for c in ("seq", "time", "pending", "begins", "logged")]):
+        if before is None:
+            if first is None and rows["stored"].iloc[0]:
+                first = BEFORE_ALL
+                history[first] = (int(rows["stored_time"].iloc[0]), bool(rows["stored_pending"].iloc[0]))
+            before = pending_steps(history, first)
+        for seq, time, pending, begins in zip(*[rows[c].tolist() for c in ("seq", "time", "pending", "begins")]):
             history[seq] = (time, pending)
             first = seq if begins else first
-            if logged:
-                latest = time if latest is None else max(latest, time)
+            latest = time if latest is None else max(latest, time)
     if pd.isna(order_id):
         order_id, turns = None, []
     else:
         seqs = sorted(history)
         state.update((seqs, [history[s][0] for s in seqs], [history[s][1] for s in seqs], first))
-        turns = [(order_id, False, *s, None) for s in before]
+        turns = [(order_id, False, *s, None) for s in before or []]
         turns += [(order_id, True, *s, None) for s in pending_steps(history, first)]
     # This row carries the clock, and tells that the order was touched.
     turns.append((order_id, None, None, None, None, latest))
     yield pd.DataFrame(turns, columns=columns, dtype=object)
 
 
+def _is_pending(status: str) -> Column:
+    return F.coalesce(F.col(status) == "pending", F.lit(False))
+
+
 def _place(spark: SparkSession, folder: str, requests: DataFrame, log: BatchLog) -> None:
     """Write ``PLACED`` for every order request of the stream; order_id is NULL for refused ones."""
     shop = read_shop(spark, folder)
@@ -124,15 +133,11 @@ def orders_left_pending(
 
     _place(spark, folder, stream(requests, "order_requests"), log)
 
-    def steps(rows: DataFrame, time: str, pending: Column, begins: bool, logged: bool) -> DataFrame:
-        return rows.select(
-            "order_id", "seq", F.unix_micros(time).alias("time"), pending.alias("pending"),
-            F.lit(begins).alias("begins"), F.lit(logged).alias("logged"),
-        )
-
-    pending = F.coalesce(F.col("status") == "pending", F.lit(False))
-    stored = table_stream(spark, folder, "shop_orders").withColumn("order_id", F.col("id")).withColumn(
-        "seq", F.lit(BEFORE_ALL).cast("bigint")
+    orders = read_shop(spark, folder).orders.select(
+        F.col("id").alias("order_id"),
+        F.lit(True).alias("stored"),
+        F.unix_micros("created_at").alias("stored_time"),
+        _is_pending("status").alias("stored_pending"),
     )
     placed = folder_stream(
         spark, f"{root}/placed/batch=*", spark.createDataFrame([], PLACED).schema, max_files_per_trigger
@@ -140,10 +145,18 @@ def orders_left_pending(
     changed = stream(changes, "status_changes").withColumn(
         "order_id", F.when(~R.is_blank("status"), R.parse_id("raw_id"))
     )
+    time = F.unix_micros("received_at").alias("time")
     turns = (
-        steps(stored, "created_at", pending, True, False)
-        .unionByName(steps(placed, "received_at", F.lit(True), True, True))
-        .unionByName(steps(changed, "received_at", pending, False, True))
+        placed.select(
+            "order_id", "seq", time, F.lit(True).alias("pending"), F.lit(True).alias("begins"),
+            F.lit(False).alias("stored"), F.lit(0).cast("bigint").alias("stored_time"), F.lit(False).alias("stored_pending"),
+        )
+        .unionByName(
+            changed.join(orders, "order_id", "left").select(
+                "order_id", "seq", time, _is_pending("status").alias("pending"), F.lit(False).alias("begins"),
+                *[F.coalesce(c, F.lit(0).cast(orders.schema[c].dataType)).alias(c) for c in orders.columns[1:]],
+            )
+        )
         # Rows without an order only move the clock; they are dealt over many groups.
         .withColumn("part", F.when(F.col("order_id").isNull(), F.pmod("seq", F.lit(1024))))
         .groupBy("order_id", "part")
@@ -168,11 +181,14 @@ def orders_left_pending(
         raised, withdrawn = now.join(was, key, "left_anti").select(key), was.join(now, key, "left_anti").select(key)
         waiting = seen.filter(F.col("now") & F.col("until").isNull() & ~overdue(clock)).select(key)
         earlier = log.state("waiting", WAITING, batch_id)
-        if earlier is not None:
-            touched = seen.filter("now IS NULL AND order_id IS NOT NULL").select("order_id")
-            untouched = earlier.join(touched, "order_id", "left_anti").withColumn("until", F.lit(None).cast("bigint"))
-            raised = raised.unionByName(untouched.filter(overdue(clock)).select(key))
-            waiting = waiting.unionByName(untouched.filter(~overdue(clock)).select(key))
+        if earlier is None:
+            earlier = orders.filter("stored_pending").select(
+                "order_id", F.lit(0).cast("bigint").alias("step"), F.col("stored_time").alias("since")
+            )
+        touched = seen.filter("now IS NULL AND order_id IS NOT NULL").select("order_id")
+        untouched = earlier.join(touched, "order_id", "left_anti").withColumn("until", F.lit(None).cast("bigint"))
+        raised = raised.unionByName(untouched.filter(overdue(clock)).select(key))
+        waiting = waiting.unionByName(untouched.filter(~overdue(clock)).select(key))
         log.write_state("waiting", waiting, batch_id)
         alerts = raised.withColumn("raised", F.lit(True)).unionByName(withdrawn.withColumn("raised", F.lit(False)))
         log.write(
