@@ -9,25 +9,33 @@ from ledgerline.sources.workspace import RunFolder
 
 
 def bought_together(
-    products: DataFrame, items: DataFrame, run: RunFolder, top: int = 10
+    products: DataFrame, items: DataFrame, run: RunFolder, top: int = 10, block: int = 1000
 ) -> DataFrame:
     """``product_id, position, other_id, orders``: the products sharing most orders with each.
 
     An order counts once per pair of stored products; ties go to the smaller
-    ``other_id``. The distinct products of every order are stored first. Each
-    pair is then formed once, counted, and only the counts are turned round for
-    the other product. The ranking keeps ``top`` rows per product in each task
-    before it shuffles them.
+    ``other_id``. The distinct products of every order are stored first, dealt into
+    blocks of about ``block``. Blocks are paired, not whole orders, so an order of very many
+    products is spread over many tasks. Each pair is then formed once, counted, and only the
+    counts are turned round for the other product. The ranking keeps ``top`` rows per
+    product in each task before it shuffles them.
     """
+    size = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
     held = run.store(
         items.select("order_id", "product_id")
         .join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
-        .distinct(),
+        .distinct()
+        .withColumn("blocks", F.ceil(size / block))
+        .withColumn("own", F.pmod(F.xxhash64("product_id"), F.col("blocks"))),
         "order_products",
     )
-    other = held.withColumnRenamed("product_id", "other_id")
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    one = held.select("order_id", "product_id", F.col("own").alias("left"), every.alias("right"))
+    other = held.select(
+        "order_id", F.col("product_id").alias("other_id"), F.col("own").alias("right"), every.alias("left")
+    )
     pairs = run.store(
-        held.join(other, "order_id")
+        one.join(other, ["order_id", "left", "right"])
         .filter(F.col("product_id") < F.col("other_id"))
         .groupBy("product_id", "other_id")
         .agg(F.count(F.lit(1)).alias("orders")),
