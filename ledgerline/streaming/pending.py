@@ -2,7 +2,7 @@
 
 Two streams in turn. The first places the logged order requests, which gives them
 their order ids. The second brings placed orders and status changes together
-in one keyed state per order: the order's steps so far. A row that arrives late finds
+in one keyed state per order, a streaming aggregate: the order's steps so far. A row that arrives late finds
 its place among them by seq, so any interleaving of the logs gives the same steps. Changes of a
 stored order bring its row along, so stored orders that never change need no state.
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +35,7 @@ PLACED = "seq bigint, order_id bigint, received_at timestamp"
 ALERTS = "order_id bigint, step bigint, pending_since timestamp, raised boolean"
 WAITING = "order_id bigint, step bigint, since bigint"
 
-#: Steps of one order in its keyed state; times are microseconds.
-HISTORY = "seqs array<bigint>, times array<bigint>, pending array<boolean>, first bigint"
-#: What a micro-batch changes: pending steps of each order it touches, as known before it and now.
+#: What a micro-batch changes: pending steps of each order it touches, as known before it and now. Times are microseconds.
 TURNS = "order_id bigint, now boolean, step bigint, since bigint, until bigint, latest bigint"
 
 DAY = 86_400_000_000
@@ -56,34 +54,37 @@ def pending_steps(history: dict[int, tuple[int, bool]], first: int | None) -> li
     return [(n, time, end) for n, ((time, pending), end) in enumerate(zip(steps, ends)) if pending]
 
 
-def follow_order(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Add a micro-batch's rows to an order's history; its pending steps before and after."""
-    order_id, columns = key[0], ["order_id", "now", "step", "since", "until", "latest"]
-    history, first = {}, None
-    if state.exists:
-        seqs, times, pending, first = state.get
-        history = dict(zip(seqs, zip(times, pending)))
-    before, latest = None, None
-    for rows in batches:
-        if before is None:
-            if first is None and rows["stored"].iloc[0]:
-                first = BEFORE_ALL
-                history[first] = (int(rows["stored_time"].iloc[0]), bool(rows["stored_pending"].iloc[0]))
-            before = pending_steps(history, first)
-        for seq, time, pending, begins in zip(*[rows[c].tolist() for c in ("seq", "time", "pending", "begins")]):
-            history[seq] = (time, pending)
-            first = seq if begins else first
-            latest = time if latest is None else max(latest, time)
-    if pd.isna(order_id):
-        order_id, turns = None, []
-    else:
-        seqs = sorted(history)
-        state.update((seqs, [history[s][0] for s in seqs], [history[s][1] for s in seqs], first))
-        turns = [(order_id, False, *s, None) for s in before or []]
-        turns += [(order_id, True, *s, None) for s in pending_steps(history, first)]
-    # This row carries the clock, and tells that the order was touched.
-    turns.append((order_id, None, None, None, None, latest))
-    yield pd.DataFrame(turns, columns=columns, dtype=object)
+def follow_order(order_id: int, stored: dict | None, steps: list[dict], batch_time: int) -> list[tuple]:
+    """An order's pending steps before the micro-batch of ``batch_time`` and with it, as ``TURNS``."""
+    turns = []
+    for now in (False, True):
+        history, first = {}, None
+        if stored:
+            first = BEFORE_ALL
+            history[first] = (stored["time"], stored["pending"])
+        # Of a request and a change with the same seq, the request counts.
+        for step in sorted(steps, key=lambda s: (s["seq"], s["begins"])):
+            if now or step["batch_time"] != batch_time:
+                history[step["seq"]] = (step["time"], step["pending"])
+                first = step["seq"] if step["begins"] else first
+        turns += [(order_id, now, *s, None) for s in pending_steps(history, first)]
+    return turns
+
+
+def follow_orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``follow_order`` for many orders at a time: a call of Python for each would cost more than its steps."""
+    kinds = pa.schema(
+        [("order_id", pa.int64()), ("now", pa.bool_()), *((c, pa.int64()) for c in ("step", "since", "until", "latest"))]
+    )
+    for batch in batches:
+        turns = []
+        for row in batch.to_pylist():
+            if row["order_id"] is not None:
+                turns += follow_order(row["order_id"], row["stored"], row["steps"], row["batch_time"])
+            # This row carries the clock, and tells that the order was touched.
+            turns.append((row["order_id"], None, None, None, None, row["latest"]))
+        columns = zip(*turns) if turns else [[]] * len(kinds)
+        yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, kinds)], schema=kinds)
 
 
 def _is_pending(status: str) -> Column:
@@ -146,21 +147,33 @@ def orders_left_pending(
         "order_id", F.when(~R.is_blank("status"), R.parse_id("raw_id"))
     )
     time = F.unix_micros("received_at").alias("time")
+    # One value for a whole micro-batch, also when that is replayed.
+    batch_time = F.unix_micros(F.current_timestamp()).alias("batch_time")
     turns = (
         placed.select(
             "order_id", "seq", time, F.lit(True).alias("pending"), F.lit(True).alias("begins"),
-            F.lit(False).alias("stored"), F.lit(0).cast("bigint").alias("stored_time"), F.lit(False).alias("stored_pending"),
+            F.lit(None).cast("struct<time: bigint, pending: boolean>").alias("stored"),
         )
         .unionByName(
             changed.join(orders, "order_id", "left").select(
                 "order_id", "seq", time, _is_pending("status").alias("pending"), F.lit(False).alias("begins"),
-                *[F.coalesce(c, F.lit(0).cast(orders.schema[c].dataType)).alias(c) for c in orders.columns[1:]],
+                F.when(F.col("stored"), F.struct(
+                    F.coalesce("stored_time", F.lit(0)).alias("time"), F.col("stored_pending").alias("pending")
+                )).alias("stored"),
             )
         )
-        # Rows without an order only move the clock; they are dealt over many groups.
+        # Rows without an order only move the clock; they are dealt over many groups and not kept.
         .withColumn("part", F.when(F.col("order_id").isNull(), F.pmod("seq", F.lit(1024))))
+        .withColumn("batch_time", batch_time)
         .groupBy("order_id", "part")
-        .applyInPandasWithState(follow_order, TURNS, HISTORY, "update", "NoTimeout")
+        .agg(
+            F.max("stored").alias("stored"),
+            F.collect_list(
+                F.when(F.col("order_id").isNotNull(), F.struct("seq", "time", "pending", "begins", "batch_time"))
+            ).alias("steps"),
+            F.max("time").alias("latest"),
+        )
+        .select("order_id", "stored", "steps", "latest", batch_time)
     )
     limit = int(days * DAY)
 
@@ -168,7 +181,7 @@ def orders_left_pending(
         return F.coalesce(F.coalesce("until", F.lit(clock).cast("bigint")) - F.col("since") > limit, F.lit(False))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write("turns", batch, batch_id)
+        log.write("turns", batch.mapInArrow(follow_orders, TURNS), batch_id)
         seen = log.written("turns", TURNS, batch_id)
         progress = log.state("clock", "latest bigint", batch_id)
         before = None if progress is None else progress.first()[0]

@@ -2,10 +2,11 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.streaming.pending import ALERTS, ORDERS_LEFT_PENDING_SQL, orders_left_pending, pending_steps
+from ledgerline.streaming.pending import ALERTS, ORDERS_LEFT_PENDING_SQL, follow_orders, orders_left_pending, pending_steps
 
 from helpers import assert_same, duck, scale_dir
 from test_streaming import split_log
@@ -19,6 +20,20 @@ def test_steps_of_one_order():
     assert pending_steps(changes, 12) == [(0, 80, 200), (1, 200, None)]
 
 
+def test_many_orders_are_followed_in_one_batch():
+    """Each order was pending since 10; a change at 60, new in this micro-batch, ends that step."""
+    step = lambda seq, time, pending, batch: {"seq": seq, "time": time, "pending": pending, "begins": seq == 1, "batch_time": batch}
+    orders = [
+        {"order_id": n, "stored": None, "steps": [step(7, 60, False, 200), step(1, 10, True, 100)], "latest": 60, "batch_time": 200}
+        for n in range(2000)
+    ]
+    [turns] = follow_orders(iter([pa.RecordBatch.from_pylist(orders)]))
+    assert [tuple(t.values()) for t in turns.slice(3 * 1234, 3).to_pylist()] == [
+        (1234, False, 0, 10, None, None), (1234, True, 0, 10, 60, None), (1234, None, None, None, None, 60),
+    ]
+    assert turns.num_rows == 3 * len(orders)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_alerts_match_sql(spark, data_root, scale):
     folder = scale_dir(data_root, scale)
