@@ -22,6 +22,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -112,9 +113,16 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
 
     This cuts lineage with one job (``checkpoint()`` computes its input twice
     unless it is cached) and leaves the data on shared storage, so a lost
-    executor costs a re-read, not a recomputation.
+    executor costs a re-read, not a recomputation. Nothing reads the shuffle files behind
+    a stored table again, so Spark removes them after the write, not at some later garbage collection.
     """
-    df.write.mode("errorifexists").parquet(folder)
+    conf = df.sparkSession.conf
+    before = conf.get(_REMOVE_SHUFFLES, "false")
+    conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        df.write.mode("errorifexists").parquet(folder)
+    finally:
+        conf.set(_REMOVE_SHUFFLES, before)
     written = _written.get()
     if written is not None:
         written.append(folder)
