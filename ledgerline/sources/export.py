@@ -23,11 +23,15 @@ _MANIFEST = "_manifest"
 
 
 def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write JSON Lines with every NULL field present and full timestamp precision."""
+    """Write gzipped JSON Lines with every NULL field present and full timestamp precision.
+
+    Field names repeat in every row, so the files are a fraction of the plain text.
+    """
     (
         df.write.mode(mode)
         .option("ignoreNullFields", "false")
         .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("compression", "gzip")
         .json(path)
     )
 

@@ -1,3 +1,5 @@
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,3 +138,15 @@ def test_export_finishes_after_a_stop(spark, data_root, tmp_path):
     assert report["order_items"] == shop.items.count() and report["counters"] == shop.counters.count()
     back = read_export(spark, target, fmt="parquet")
     assert back["orders"].exceptAll(shop.orders).count() == 0 and shop.orders.exceptAll(back["orders"]).count() == 0
+
+
+def test_json_documents_are_stored_compressed(spark, tmp_path):
+    from ledgerline.sources.export import read_json, write_json
+
+    df = spark.range(5000).selectExpr("id AS customer_number", "CAST(NULL AS STRING) AS delivery_note").coalesce(1)
+    write_json(df, str(tmp_path / "docs"))
+    [file] = (tmp_path / "docs").glob("part-*")
+    plain = gzip.decompress(file.read_bytes())
+    assert plain.startswith(b'{"customer_number":0,"delivery_note":null}\n')
+    assert file.stat().st_size < len(plain) / 4
+    assert read_json(spark, str(tmp_path / "docs"), df.schema).exceptAll(df).isEmpty()
