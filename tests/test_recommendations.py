@@ -30,3 +30,15 @@ def test_large_orders_are_paired_in_blocks(spark, block):
         best = sorted((-n, b) for (a, b), n in shared.items() if a == p)[:10]
         wanted += [(p, i, b, -n) for i, (n, b) in enumerate(best, 1)]
     assert found(spark, range(80), [(n, p) for n, held in orders.items() for p in held], block=block) == wanted
+
+
+def test_tasks_follow_from_the_number_of_pairs(spark, monkeypatch):
+    """Ten orders of five products form 100 pairs: ten in each of ten tasks."""
+    stored = {}
+    store = RunFolder.store
+    monkeypatch.setattr(RunFolder, "store", lambda run, df, name: stored.setdefault(name, df) and store(run, df, name))
+    lines = [(order, order + k) for order in range(10) for k in range(5)]
+    assert found(spark, range(20), lines, pairs_per_task=10) == found(spark, range(20), lines)
+    assert "order_id" in stored["order_products"].columns
+    plan = stored["pairs"]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 2 and ", 10" in plan
